@@ -86,3 +86,52 @@ def ingest_report_by_dataset(spark: SparkSession, folder: str) -> DataFrame:
         F.when(F.col("kind").isNotNull(), F.coalesce("_ok", F.lit(0))).cast("bigint").alias("n_valid"),
         F.when(F.col("kind").isNotNull(), F.coalesce("_bad", F.lit(0))).cast("bigint").alias("n_invalid"),
     )
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the tests.
+# ---------------------------------------------------------------------------------------
+
+_LINES = """
+SELECT 'series' AS source, file_id, line_no, text FROM series_lines
+UNION ALL SELECT 'matrix' AS source, file_id, line_no, text FROM matrix_lines
+"""
+_BLANK = "trim(text, ' ' || chr(9) || chr(13)) = ''"
+_LIT = r"'^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$'"
+
+RELOADED_LINES_SQL = f"""
+SELECT source, file_id, line_no, count(*) AS copies, count(DISTINCT text) > 1 AS differing
+FROM ({_LINES}) GROUP BY 1, 2, 3 HAVING count(*) > 1
+"""
+
+FILE_LINE_REPORT_SQL = f"""
+WITH l AS (SELECT file_id, line_no, count(*) AS copies, max(CASE WHEN {_BLANK} THEN 1 ELSE 0 END) AS blank
+           FROM ({_LINES}) GROUP BY 1, 2),
+p AS (SELECT file_id, sum(copies) AS n_rows, count(*) AS n_lines, sum(blank) AS n_blank, max(line_no) AS max_line_no
+      FROM l GROUP BY file_id)
+SELECT f.file_id, f.dataset, coalesce(p.n_rows, 0)::BIGINT AS n_rows, coalesce(p.n_lines, 0)::BIGINT AS n_lines,
+       coalesce(p.n_blank, 0)::BIGINT AS n_blank, p.max_line_no,
+       coalesce(p.max_line_no + 1 - p.n_lines, 0)::BIGINT AS n_missing
+FROM landed_files f LEFT JOIN p USING (file_id)
+"""
+
+INGEST_REPORT_BY_DATASET_SQL = f"""
+WITH f AS (SELECT l.file_id, l.dataset, d.kind FROM landed_files l LEFT JOIN datasets d ON l.dataset = d.dataset),
+l AS (SELECT file_id, line_no, count(*) AS copies, first(text) AS text, trim(first(text), ' ' || chr(9) || chr(13)) AS tt
+      FROM ({_LINES}) GROUP BY 1, 2),
+j AS (SELECT f.dataset, f.kind, l.copies, l.tt = '' AS blank,
+             CASE WHEN f.kind = 'series' THEN coalesce(regexp_full_match(l.tt, {_LIT}) AND isfinite(TRY_CAST(l.tt AS DOUBLE)), false)
+                  WHEN f.kind = 'matrix' THEN list_bool_and(list_transform(
+                      regexp_extract_all(l.text, '[^ ' || chr(9) || chr(13) || ']+'),
+                      lambda x: coalesce(regexp_full_match(x, {_LIT}) AND isfinite(TRY_CAST(x AS DOUBLE)), false))) END AS ok
+      FROM l JOIN f USING (file_id)),
+s AS (SELECT dataset, count(*) AS n_lines, sum(copies - 1) AS n_repeated, count(*) FILTER (WHERE blank) AS n_blank,
+             count(*) FILTER (WHERE NOT blank AND ok) AS n_ok, count(*) FILTER (WHERE NOT blank AND NOT ok) AS n_bad
+      FROM j GROUP BY dataset),
+n AS (SELECT dataset, kind, count(*) AS n_files FROM f GROUP BY 1, 2)
+SELECT n.dataset, n.kind, n.n_files, coalesce(s.n_lines, 0)::BIGINT AS n_lines,
+       coalesce(s.n_repeated, 0)::BIGINT AS n_repeated, coalesce(s.n_blank, 0)::BIGINT AS n_blank,
+       CASE WHEN n.kind IS NOT NULL THEN coalesce(s.n_ok, 0) END::BIGINT AS n_valid,
+       CASE WHEN n.kind IS NOT NULL THEN coalesce(s.n_bad, 0) END::BIGINT AS n_invalid
+FROM n LEFT JOIN s USING (dataset)
+"""

@@ -152,3 +152,121 @@ def embeddings_gram(spark: SparkSession, folder: str) -> DataFrame:
 def embeddings_aata(spark: SparkSession, folder: str) -> DataFrame:
     """A·Aᵀ·A of the embeddings matrix, one row per embedding: ``vec_id``, ``vec``."""
     return M.aata(_embeddings(spark, folder), KEY, id_col="vec_id").select("vec_id", "vec")
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the tests: valid matrices exploded into cells.
+# ---------------------------------------------------------------------------------------
+
+_DISTINCT_ROWS = "SELECT DISTINCT matrix, row_id, vec FROM matrix_rows"
+_SHAPE = f"""
+SELECT matrix, count(*) AS n_rows, min(len(vec))::INT AS min_width, max(len(vec))::INT AS max_width,
+       (count(*) - count(vec))::BIGINT AS n_null_rows,
+       coalesce(sum(CASE WHEN vec IS NULL THEN 0 ELSE len(list_filter(vec, lambda x: x IS NULL)) END), 0)::BIGINT AS n_null_cells
+FROM ({_DISTINCT_ROWS}) GROUP BY matrix
+"""
+_VALID = f"""
+SELECT d.matrix, d.row_id, d.vec FROM ({_DISTINCT_ROWS}) d JOIN ({_SHAPE}) s USING (matrix)
+WHERE s.n_null_rows = 0 AND s.n_null_cells = 0 AND s.min_width = s.max_width AND s.min_width > 0
+"""
+_CELLS = f"""
+SELECT matrix, row_id, (generate_subscripts(vec, 1) - 1)::INT AS j, unnest(vec) AS x FROM ({_VALID})
+"""
+_GRAM = f"""
+SELECT a.matrix, a.j AS i, b.j AS j, sum(a.x * b.x) AS value
+FROM ({_CELLS}) a JOIN ({_CELLS}) b USING (matrix, row_id) GROUP BY 1, 2, 3
+"""
+
+MATRIX_SHAPE_SQL = _SHAPE
+
+MATRIX_HEAD_SQL = f"""
+SELECT matrix, row_id, vec FROM ({_VALID})
+QUALIFY row_number() OVER (PARTITION BY matrix ORDER BY row_id) <= 3
+"""
+
+ROW_OUTER_PRODUCTS_SQL = f"""
+SELECT a.row_id, a.j AS i, b.j AS j, a.x * b.x AS value
+FROM ({_CELLS}) a JOIN ({_CELLS}) b USING (matrix, row_id) WHERE a.matrix = 'r_small'
+"""
+
+MATRIX_COLUMN_SUMS_SQL = f"SELECT matrix, j, sum(x) AS value FROM ({_CELLS}) GROUP BY 1, 2"
+
+MATRIX_BLOCK_SUMS_SQL = f"""
+WITH p AS (SELECT matrix, row_id, (row_number() OVER (PARTITION BY matrix ORDER BY row_id) - 1) // 10 AS block
+           FROM ({_VALID}))
+SELECT matrix, block::BIGINT AS block, j, sum(x) AS value FROM ({_CELLS}) JOIN p USING (matrix, row_id) GROUP BY 1, 2, 3
+"""
+
+MATRIX_ROW_RENUMBER_SQL = """
+SELECT matrix, row_id, row_number() OVER (PARTITION BY matrix ORDER BY row_id) - 1 AS pos
+FROM (SELECT DISTINCT matrix, row_id FROM matrix_rows)
+"""
+
+GRAM_MATRIX_SQL = _GRAM
+
+_PRODUCT = f"""
+SELECT a.matrix, a.row_id, g.j, sum(a.x * g.value) AS value
+FROM ({_CELLS}) a JOIN ({{right}}) g ON a.matrix = g.matrix AND a.j = g.i GROUP BY 1, 2, 3
+"""
+
+AATA_ROWS_SQL = f"""
+SELECT matrix, row_id, list(value ORDER BY j) AS vec FROM ({_PRODUCT.format(right=_GRAM)}) GROUP BY 1, 2
+"""
+
+_G2 = f"""
+SELECT x.matrix, x.i, y.j, sum(x.value * y.value) AS value
+FROM ({_GRAM}) x JOIN ({_GRAM}) y ON x.matrix = y.matrix AND x.j = y.i GROUP BY 1, 2, 3
+"""
+_G3 = f"""
+SELECT x.matrix, x.i, y.j, sum(x.value * y.value) AS value
+FROM ({_G2}) x JOIN ({_GRAM}) y ON x.matrix = y.matrix AND x.j = y.i GROUP BY 1, 2, 3
+"""
+
+GRAM_POWER_PRODUCT_SQL = f"""
+SELECT matrix, row_id, list(value ORDER BY j) AS vec FROM ({_PRODUCT.format(right=_G3)}) GROUP BY 1, 2
+"""
+
+MATRIX_MULTIPLY_SQL = f"""
+WITH b AS (SELECT (row_number() OVER (ORDER BY row_id) - 1)::INT AS i, vec FROM ({_VALID}) WHERE matrix = 'r_basis'),
+bc AS (SELECT i, (generate_subscripts(vec, 1) - 1)::INT AS j, unnest(vec) AS value FROM b),
+a AS (SELECT * FROM ({_CELLS}) WHERE matrix = 'r_embed'),
+ok AS (SELECT 1 FROM (SELECT max(j) + 1 AS d FROM a), (SELECT count(*) AS k FROM b) WHERE d = k)
+SELECT row_id, list(value ORDER BY j) AS vec FROM (
+  SELECT a.row_id, bc.j, sum(a.x * bc.value) AS value FROM a JOIN bc ON a.j = bc.i, ok GROUP BY 1, 2
+) GROUP BY row_id
+"""
+
+COLUMN_MEDIANS_SQL = f"SELECT matrix, j, median(x) AS median FROM ({_CELLS}) GROUP BY 1, 2"
+
+ROW_NORM_MEDIAN_SQL = f"""
+SELECT matrix, count(*) AS n_rows, median(sqrt(list_sum(list_transform(vec, lambda x: x * x)))) AS median_norm
+FROM ({_VALID}) GROUP BY matrix
+"""
+
+COLUMN_COVARIANCE_SQL = f"""
+SELECT a.matrix, a.j AS i, b.j AS j, covar_samp(a.x, b.x) AS value
+FROM ({_CELLS}) a JOIN ({_CELLS}) b USING (matrix, row_id) GROUP BY 1, 2, 3 HAVING count(*) >= 2
+"""
+
+_EMB_CELLS = """
+SELECT vec_id, (generate_subscripts(embedding, 1) - 1)::INT AS j, unnest(embedding)::DOUBLE AS x FROM embeddings
+"""
+_EMB_GRAM = f"""
+SELECT a.j AS i, b.j AS j, sum(a.x * b.x) AS value FROM ({_EMB_CELLS}) a JOIN ({_EMB_CELLS}) b USING (vec_id) GROUP BY 1, 2
+"""
+
+EMBEDDINGS_SHAPE_SQL = """
+SELECT count(*) AS n_rows, min(len(embedding))::INT AS min_width, max(len(embedding))::INT AS max_width,
+       (count(*) - count(embedding))::BIGINT AS n_null_rows,
+       coalesce(sum(CASE WHEN embedding IS NULL THEN 0 ELSE len(list_filter(embedding, lambda x: x IS NULL)) END), 0)::BIGINT
+         AS n_null_cells
+FROM embeddings
+"""
+
+EMBEDDINGS_GRAM_SQL = _EMB_GRAM
+
+EMBEDDINGS_AATA_SQL = f"""
+SELECT vec_id, list(value ORDER BY j) AS vec FROM (
+  SELECT a.vec_id, g.j, sum(a.x * g.value) AS value FROM ({_EMB_CELLS}) a JOIN ({_EMB_GRAM}) g ON a.j = g.i GROUP BY 1, 2
+) GROUP BY vec_id
+"""

@@ -217,3 +217,127 @@ def highest_readings_by_series(spark: SparkSession, folder: str, k: int = 10) ->
     top = top_k(reading_values(spark, folder), k, [F.col("value").desc(), F.col("reading_id").asc()],
                 ["series"], first=1)
     return top.select("series", "rank", "reading_id", "value")
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names), used by the tests
+# to check the distributed jobs above against a straightforward single-node statement.
+# ---------------------------------------------------------------------------------------
+
+_DISTINCT_READINGS = "SELECT DISTINCT reading_id, series, value, taken_at FROM readings"
+_SERIES_VALUES = f"SELECT * FROM ({_DISTINCT_READINGS}) WHERE series IS NOT NULL AND value IS NOT NULL"
+
+MEDIAN_EXACT_SQL = f"""
+SELECT count(value) AS n, median(value) AS median FROM ({_DISTINCT_READINGS})
+"""
+
+MEDIAN_BY_SERIES_SQL = f"""
+SELECT series, count(*) AS n, median(value) AS median FROM ({_SERIES_VALUES}) GROUP BY series
+"""
+
+MEDIAN_BY_SERIES_DAY_SQL = f"""
+SELECT series, CAST(taken_at AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS n, median(value) AS median
+FROM ({_SERIES_VALUES}) GROUP BY 1, 2
+"""
+
+SERIES_PROFILE_SQL = f"""
+SELECT series, count(*) AS n_readings, count(value) AS n_values, count(*) - count(value) AS n_null,
+       min(value) AS lo, max(value) AS hi, median(value) AS median
+FROM ({_DISTINCT_READINGS}) WHERE series IS NOT NULL GROUP BY series
+"""
+
+VALUE_AT_RANK_SQL = f"""
+WITH r AS (SELECT value FROM ({_DISTINCT_READINGS}) WHERE value IS NOT NULL),
+k AS (SELECT count(*) * 9 // 10 AS k FROM r),
+p AS (SELECT value, row_number() OVER (ORDER BY value) - 1 AS pos FROM r)
+SELECT k.k::BIGINT AS k, p.value FROM p, k WHERE p.pos = k.k
+"""
+
+KTH_VALUE_BY_SERIES_SQL = f"""
+WITH p AS (SELECT series, value, row_number() OVER (PARTITION BY series ORDER BY value) - 1 AS pos,
+                  count(*) OVER (PARTITION BY series) AS n FROM ({_SERIES_VALUES}))
+SELECT series, n, value FROM p WHERE pos = 100 AND n > 100
+"""
+
+_FRACTIONS = "[0.0, 0.01, 0.1, 0.25, 0.5, 0.75, 0.9, 0.99, 1.0]"
+EXACT_QUANTILES_BY_SERIES_SQL = f"""
+WITH q AS (SELECT series, quantile_cont(value, {_FRACTIONS}) AS qs FROM ({_SERIES_VALUES}) GROUP BY series)
+SELECT series, unnest({_FRACTIONS}) AS p, unnest(qs) AS value FROM q
+"""
+
+MEDIAN_ABSOLUTE_DEVIATION_BY_SERIES_SQL = f"""
+WITH r AS ({_SERIES_VALUES}),
+m AS (SELECT series, count(*) AS n, median(value) AS median FROM r GROUP BY series)
+SELECT m.series, m.n, m.median, median(abs(r.value - m.median)) AS mad
+FROM r JOIN m USING (series) GROUP BY m.series, m.n, m.median
+"""
+
+IQR_OUTLIERS_SQL = f"""
+WITH r AS ({_SERIES_VALUES}),
+q AS (SELECT series, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.75) AS q3 FROM r GROUP BY series)
+SELECT reading_id, series, value, CASE WHEN value < q1 - 1.5 * (q3 - q1) THEN 'low' ELSE 'high' END AS side
+FROM r JOIN q USING (series)
+WHERE value < q1 - 1.5 * (q3 - q1) OR value > q3 + 1.5 * (q3 - q1)
+"""
+
+TRIMMED_MEAN_BY_SERIES_SQL = f"""
+WITH r AS ({_SERIES_VALUES}),
+q AS (SELECT series, quantile_cont(value, 0.05) AS a, quantile_cont(value, 0.95) AS b FROM r GROUP BY series)
+SELECT series, count(*) AS n_kept, avg(value) AS trimmed_mean
+FROM r JOIN q USING (series) WHERE value BETWEEN a AND b GROUP BY series
+"""
+
+_NORMED = f"""
+SELECT r.*, CASE WHEN hi = lo THEN 0.0 ELSE (value - lo) / (hi - lo) END AS norm,
+       floor(CASE WHEN hi = lo THEN 0.0 ELSE (value - lo) / (hi - lo) END * 10)::INT AS bucket
+FROM ({_SERIES_VALUES}) r
+JOIN (SELECT series, min(value) AS lo, max(value) AS hi FROM ({_SERIES_VALUES}) GROUP BY series) USING (series)
+"""
+
+MINMAX_NORMALIZE_SQL = f"SELECT reading_id, series, norm FROM ({_NORMED})"
+
+BUCKET_ASSIGN_SQL = f"SELECT reading_id, series, bucket FROM ({_NORMED})"
+
+BUCKET_HISTOGRAM_SQL = f"SELECT series, bucket, count(*) AS n FROM ({_NORMED}) GROUP BY 1, 2"
+
+BUCKET_OFFSETS_SQL = f"""
+SELECT series, bucket, n, (sum(n) OVER (PARTITION BY series ORDER BY bucket) - n)::BIGINT AS start_rank
+FROM ({BUCKET_HISTOGRAM_SQL})
+"""
+
+BUCKET_OF_RANK_SQL = f"""
+WITH o AS (SELECT *, sum(n) OVER (PARTITION BY series) AS total FROM ({BUCKET_OFFSETS_SQL}))
+SELECT series, ((total - 1) // 2)::BIGINT AS k, bucket, start_rank,
+       ((total - 1) // 2 - start_rank)::BIGINT AS local_rank
+FROM o WHERE start_rank <= (total - 1) // 2 AND (total - 1) // 2 < start_rank + n
+"""
+
+BUCKET_GROUP_SQL = f"""
+SELECT series, bucket, CASE WHEN value = 0 THEN 0.0 ELSE value END AS value, count(*) AS n
+FROM ({_NORMED}) GROUP BY 1, 2, 3
+"""
+
+_ONE_SERIES = _NORMED.replace("WHERE series IS NOT NULL", "WHERE series = 'pump_current'")
+
+BUCKET_LOOKUP_SQL = f"SELECT reading_id, value FROM ({_ONE_SERIES}) WHERE bucket = 1"
+
+BUCKET_SORT_SQL = f"""
+SELECT reading_id, value, row_number() OVER (ORDER BY value, reading_id) - 1 AS local_rank
+FROM ({_ONE_SERIES}) WHERE bucket = 1
+"""
+
+VALUE_RANK_SQL = f"""
+SELECT reading_id, series, value, row_number() OVER (PARTITION BY series ORDER BY value, reading_id) - 1 AS rank
+FROM ({_SERIES_VALUES})
+"""
+
+LOWEST_READINGS_SQL = f"""
+SELECT row_number() OVER (ORDER BY value, reading_id) - 1 AS rank, reading_id, series, value
+FROM ({_DISTINCT_READINGS}) WHERE value IS NOT NULL QUALIFY rank < 100
+"""
+
+HIGHEST_READINGS_BY_SERIES_SQL = f"""
+SELECT series, (row_number() OVER (PARTITION BY series ORDER BY value DESC, reading_id))::INT AS rank,
+       reading_id, value
+FROM ({_SERIES_VALUES}) QUALIFY rank <= 10
+"""

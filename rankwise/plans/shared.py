@@ -69,3 +69,40 @@ def customer_balance_median_by_nation(spark: SparkSession, folder: str) -> DataF
         "n_nationkey", "n_name", "c_acctbal"
     )
     return grouped_median(joined, ["n_nationkey", "n_name"], "c_acctbal")
+
+
+# Reference SQL (DuckDB) for the tests.
+
+LINEITEM_PRICE_MEDIAN_SQL = "SELECT count(l_extendedprice) AS n, median(l_extendedprice) AS median FROM lineitem"
+
+LINEITEM_DISCOUNT_MEDIAN_SQL = "SELECT count(l_discount) AS n, median(l_discount) AS median FROM lineitem"
+
+_PRICE_BUCKETS = """
+SELECT floor(CASE WHEN hi = lo THEN 0.0 ELSE (l_extendedprice - lo) / (hi - lo) END * 10)::INT AS bucket
+FROM lineitem, (SELECT min(l_extendedprice) AS lo, max(l_extendedprice) AS hi FROM lineitem)
+WHERE l_extendedprice IS NOT NULL
+"""
+
+LINEITEM_PRICE_HISTOGRAM_SQL = f"""
+SELECT bucket, count(*) AS n, (sum(count(*)) OVER (ORDER BY bucket) - count(*))::BIGINT AS start_rank
+FROM ({_PRICE_BUCKETS}) GROUP BY bucket
+"""
+
+EVENT_VALUE_MEDIAN_SQL = "SELECT count(value) AS n, median(value) AS median FROM events"
+
+EVENT_VALUE_BUCKETS_SQL = """
+SELECT event_id, value, CASE WHEN hi = lo THEN 0.0 ELSE (value - lo) / (hi - lo) END AS norm,
+       floor(CASE WHEN hi = lo THEN 0.0 ELSE (value - lo) / (hi - lo) END * 10)::INT AS bucket
+FROM events, (SELECT min(value) AS lo, max(value) AS hi FROM events) WHERE value IS NOT NULL
+"""
+
+EVENT_VALUE_RANK_SQL = """
+SELECT event_id, value, row_number() OVER (ORDER BY value, event_id) - 1 AS row_id
+FROM events WHERE value IS NOT NULL
+"""
+
+CUSTOMER_BALANCE_MEDIAN_BY_NATION_SQL = """
+SELECT n_nationkey, n_name, count(c_acctbal) AS n, median(c_acctbal) AS median
+FROM customer JOIN nation ON c_nationkey = n_nationkey
+WHERE c_acctbal IS NOT NULL GROUP BY n_nationkey, n_name
+"""

@@ -1,8 +1,25 @@
-"""Registry of the reference SQL statements that sit beside the queries they describe."""
+"""Registry of the reference SQL statements that sit beside the queries they describe.
+
+Each statement is DuckDB SQL over the lake's tables registered as views under their
+names, and returns the same columns as the Spark job of the same name. They are
+single-node restatements used as test oracles, not execution paths.
+"""
 
 from __future__ import annotations
 
+from rankwise.plans import ingest_reports, matrices, readings, shared, text_matrices, text_series
+
+_MODULES = (readings, shared, matrices, text_series, text_matrices, ingest_reports)
+
 
 def reference_sql() -> dict[str, str]:
-    """Query name -> DuckDB SQL over the lake's tables registered as views under their names."""
-    return {}
+    """Query name -> SQL, collected from the ``<NAME>_SQL`` constants of the plan modules."""
+    out: dict[str, str] = {}
+    for module in _MODULES:
+        for attr, value in vars(module).items():
+            if attr.endswith("_SQL") and not attr.startswith("_") and isinstance(value, str):
+                name = attr[: -len("_SQL")].lower()
+                if name in ("series_lines", "literal"):
+                    continue
+                out[name] = value
+    return out

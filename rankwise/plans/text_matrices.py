@@ -76,3 +76,52 @@ def matrix_text_roundtrip(spark: SparkSession, folder: str, out_dir: str | None
             & (F.count(F.when(F.col("vec") != F.col("_back"), 1)) == 0)
         ).alias("equal"),
     )
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the tests.
+# ---------------------------------------------------------------------------------------
+
+_LIT = r"'^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$'"
+_MATRIX_FILES = """
+SELECT l.file_id, l.dataset, l.path FROM landed_files l JOIN datasets d ON l.dataset = d.dataset WHERE d.kind = 'matrix'
+"""
+_TOKENS = f"""
+SELECT f.dataset, file_id, f.path, line_no, tok, len(tok) AS n_tok,
+       list_bool_and(list_transform(tok, lambda x: coalesce(regexp_full_match(x, {_LIT}) AND isfinite(TRY_CAST(x AS DOUBLE)), false))) AS ok
+FROM (SELECT DISTINCT file_id, line_no, text, regexp_extract_all(text, '[^ ' || chr(9) || chr(13) || ']+') AS tok
+      FROM matrix_lines) JOIN ({_MATRIX_FILES}) f USING (file_id)
+WHERE len(tok) > 0
+"""
+MATRIX_TEXT_VALIDATION_SQL = f"""
+SELECT s.dataset, count(t.file_id) AS n_rows,
+       CASE WHEN count(t.file_id) > 0 AND bool_and(t.ok) AND min(t.n_tok) = max(t.n_tok) THEN min(t.n_tok)::INT END AS n_cols,
+       CASE WHEN count(t.file_id) = 0 THEN 'empty' WHEN NOT bool_and(t.ok) THEN 'bad_token'
+            WHEN min(t.n_tok) <> max(t.n_tok) THEN 'ragged' ELSE 'ok' END AS status
+FROM (SELECT DISTINCT dataset FROM ({_MATRIX_FILES})) s LEFT JOIN ({_TOKENS}) t USING (dataset)
+GROUP BY s.dataset
+"""
+_ACCEPTED = f"""
+SELECT t.dataset, row_number() OVER (PARTITION BY t.dataset ORDER BY t.path, t.line_no) - 1 AS row_id,
+       list_transform(t.tok, lambda x: TRY_CAST(x AS DOUBLE) + 0.0) AS vec
+FROM ({_TOKENS}) t JOIN ({MATRIX_TEXT_VALIDATION_SQL}) v USING (dataset) WHERE v.status = 'ok'
+"""
+MATRIX_TEXT_INGEST_SQL = _ACCEPTED
+
+_TCELLS = f"SELECT dataset, row_id, (generate_subscripts(vec, 1) - 1)::INT AS j, unnest(vec) AS x FROM ({_ACCEPTED})"
+_TGRAM = f"""
+SELECT a.dataset, a.j AS i, b.j AS j, sum(a.x * b.x) AS value FROM ({_TCELLS}) a JOIN ({_TCELLS}) b USING (dataset, row_id)
+GROUP BY 1, 2, 3
+"""
+GRAM_TEXT_MATRICES_SQL = _TGRAM
+
+AATA_FROM_TEXT_FILES_SQL = f"""
+SELECT dataset, row_id, list(value ORDER BY j) AS vec FROM (
+  SELECT a.dataset, a.row_id, g.j, sum(a.x * g.value) AS value
+  FROM ({_TCELLS}) a JOIN ({_TGRAM}) g ON a.dataset = g.dataset AND a.j = g.i GROUP BY 1, 2, 3
+) GROUP BY 1, 2
+"""
+
+MATRIX_TEXT_ROUNDTRIP_SQL = f"""
+SELECT dataset, n_rows, n_cols, true AS equal FROM ({MATRIX_TEXT_VALIDATION_SQL}) WHERE status = 'ok'
+"""

@@ -95,3 +95,56 @@ def text_series_profile(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce(F.col("n_distinct"), F.lit(0)).cast("bigint").alias("n_distinct"),
         "lo", "hi",
     )
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the tests.
+# ---------------------------------------------------------------------------------------
+
+_TRIM = "trim(text, ' ' || chr(9) || chr(13))"
+LITERAL_SQL = r"'^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$'"
+_VALUE = f"CASE WHEN regexp_full_match(tt, {LITERAL_SQL}) AND isfinite(TRY_CAST(tt AS DOUBLE)) THEN TRY_CAST(tt AS DOUBLE) + 0.0 END"
+_SERIES_FILES = """
+SELECT l.file_id, l.dataset FROM landed_files l JOIN datasets d ON l.dataset = d.dataset WHERE d.kind = 'series'
+"""
+SERIES_LINES_SQL = f"""
+SELECT file_id, line_no, f.dataset, text, tt, {_VALUE} AS value
+FROM (SELECT DISTINCT file_id, line_no, text, {_TRIM} AS tt FROM series_lines) JOIN ({_SERIES_FILES}) f USING (file_id)
+WHERE tt <> ''
+"""
+
+SERIES_TEXT_INGEST_SQL = f"SELECT file_id, line_no, dataset, value FROM ({SERIES_LINES_SQL}) WHERE value IS NOT NULL"
+
+SERIES_TEXT_QUARANTINE_SQL = f"""
+SELECT file_id, line_no, text,
+       CASE WHEN regexp_full_match(tt, {LITERAL_SQL}) THEN 'non_finite' ELSE 'malformed' END AS reason
+FROM ({SERIES_LINES_SQL}) WHERE value IS NULL
+"""
+
+MEDIAN_BY_FILE_SQL = f"""
+SELECT file_id, dataset, count(*) AS n, median(value) AS median
+FROM ({SERIES_LINES_SQL}) WHERE value IS NOT NULL GROUP BY 1, 2
+"""
+
+MEDIAN_FROM_TEXT_FILES_SQL = f"""
+SELECT s.dataset, count(v.value) AS n, median(v.value) AS median
+FROM (SELECT DISTINCT dataset FROM ({_SERIES_FILES})) s
+LEFT JOIN (SELECT dataset, value FROM ({SERIES_LINES_SQL}) WHERE value IS NOT NULL) v USING (dataset)
+GROUP BY s.dataset
+"""
+
+TEXT_SERIES_HISTOGRAM_SQL = f"""
+WITH v AS (SELECT dataset, value FROM ({SERIES_LINES_SQL}) WHERE value IS NOT NULL),
+r AS (SELECT dataset, min(value) AS lo, max(value) AS hi FROM v GROUP BY dataset)
+SELECT dataset, floor(CASE WHEN hi = lo THEN 0.0
+                          WHEN isinf(hi - lo) THEN (value / 2 - lo / 2) / (hi / 2 - lo / 2)
+                          ELSE (value - lo) / (hi - lo) END * 10)::INT AS bucket, count(*) AS n
+FROM v JOIN r USING (dataset) GROUP BY 1, 2
+"""
+
+TEXT_SERIES_PROFILE_SQL = f"""
+SELECT s.dataset, count(v.value) AS n_valid, count(DISTINCT v.value) AS n_distinct, min(v.value) AS lo, max(v.value) AS hi
+FROM (SELECT DISTINCT dataset FROM ({_SERIES_FILES})) s
+LEFT JOIN (SELECT dataset, value FROM ({SERIES_LINES_SQL}) WHERE value IS NOT NULL) v USING (dataset)
+GROUP BY s.dataset
+"""

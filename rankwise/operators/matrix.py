@@ -418,3 +418,84 @@ def top_singular_vector(gram_cells: DataFrame, by: Sequence[str] = ("matrix",),
         _key_fields(gram_cells, by) + [T.StructField("j", T.IntegerType()), T.StructField("value", T.DoubleType())]
     )
     return gram_cells.groupBy(*by).applyInPandas(_eigen_kernel(by, "vector", gap), schema)
+
+
+def _gram_shape_partials(key_cols: Sequence[str], vec: str):
+    """Per-partition shape statistics and partial XᵀX per matrix, for incremental updates.
+
+    Emits one shape row per matrix (``i = j = -1``: rows, smallest and largest width, null
+    rows, null cells) and the partial Gram cells of its clean rows, grouped by width so
+    that ragged rows never mix (such a matrix is invalid anyway).
+    """
+    key_cols = list(key_cols)
+
+    def run(batches):
+        shape: dict = {}
+        acc: dict = {}
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            names = batch.schema.names
+            keys = [batch.column(names.index(k)).to_pylist() for k in key_cols]
+            vecs = batch.column(names.index(vec)).to_pylist()
+            for r, kv in enumerate(zip(*keys)):
+                v = vecs[r]
+                s = shape.setdefault(kv, [0, None, None, 0, 0])
+                s[0] += 1
+                if v is None:
+                    s[3] += 1
+                    continue
+                w = len(v)
+                s[1] = w if s[1] is None else min(s[1], w)
+                s[2] = w if s[2] is None else max(s[2], w)
+                nulls = sum(1 for x in v if x is None)
+                s[4] += nulls
+                if nulls == 0 and w > 0:
+                    x = np.asarray(v, dtype=np.float64)
+                    g = np.outer(x, x)
+                    k2 = (kv, w)
+                    if k2 in acc:
+                        acc[k2] += g
+                    else:
+                        acc[k2] = g
+        out = {k: [] for k in key_cols}
+        for name in ("i", "j", "value", "n_rows", "min_width", "max_width", "n_null_rows", "n_null_cells"):
+            out[name] = []
+        for kv, s in shape.items():
+            for n, k in enumerate(key_cols):
+                out[k].append(kv[n])
+            for name, val in zip(("i", "j", "value", "n_rows", "min_width", "max_width", "n_null_rows",
+                                  "n_null_cells"), (-1, -1, None, s[0], s[1], s[2], s[3], s[4])):
+                out[name].append(val)
+        for (kv, w), g in acc.items():
+            ii, jj = np.meshgrid(np.arange(w), np.arange(w), indexing="ij")
+            cnt = w * w
+            for n, k in enumerate(key_cols):
+                out[k].extend([kv[n]] * cnt)
+            out["i"].extend(ii.ravel().tolist())
+            out["j"].extend(jj.ravel().tolist())
+            out["value"].extend(g.ravel().tolist())
+            for name in ("n_rows", "min_width", "max_width", "n_null_rows", "n_null_cells"):
+                out[name].extend([None] * cnt)
+        if out["i"]:
+            types = {"i": pa.int32(), "j": pa.int32(), "value": pa.float64(), "n_rows": pa.int64(),
+                     "min_width": pa.int32(), "max_width": pa.int32(), "n_null_rows": pa.int64(),
+                     "n_null_cells": pa.int64()}
+            yield pa.RecordBatch.from_pydict({k: pa.array(v, type=types.get(k)) for k, v in out.items()})
+
+    return run
+
+
+def gram_shape_partials(rows: DataFrame, by: Sequence[str] = ("matrix",), vec: str = "vec") -> DataFrame:
+    """Shape rows and partial Gram cells of ``rows`` (see ``_gram_shape_partials``); summing
+    them per (matrix, i, j) gives shape statistics and AᵀA, so they can be folded into
+    streaming state batch by batch."""
+    by = list(by)
+    schema = T.StructType(
+        _key_fields(rows, by)
+        + [T.StructField(n, t) for n, t in (
+            ("i", T.IntegerType()), ("j", T.IntegerType()), ("value", T.DoubleType()),
+            ("n_rows", T.LongType()), ("min_width", T.IntegerType()), ("max_width", T.IntegerType()),
+            ("n_null_rows", T.LongType()), ("n_null_cells", T.LongType()))]
+    )
+    return rows.select(*by, vec).mapInArrow(_gram_shape_partials(by, vec), schema)

@@ -8,8 +8,10 @@ single-node restatements used as test oracles, not execution paths.
 from __future__ import annotations
 
 from rankwise.plans import ingest_reports, matrices, readings, shared, text_matrices, text_series
+from rankwise.streaming import matrix_stream, readings_stream, text_stream
 
-_MODULES = (readings, shared, matrices, text_series, text_matrices, ingest_reports)
+_MODULES = (readings, shared, matrices, text_series, text_matrices, ingest_reports,
+            readings_stream, text_stream, matrix_stream)
 
 
 def reference_sql() -> dict[str, str]:

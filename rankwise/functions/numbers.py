@@ -21,6 +21,12 @@ NUMBER_LITERAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # A token of a matrix line: a run of characters other than space, tab and CR.
 TOKEN_PATTERN = r"[^ \t\r]+"
 
+# A whole token that is a decimal literal: the literal bounded by the line's ends or by
+# spaces, tabs and CRs on both sides. Removing every such token leaves only whitespace
+# exactly when all tokens of the line are literals.
+LITERAL_TOKEN = r"(?<![^ \t\r])[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?(?![^ \t\r])"
+SEPARATOR = r"[ \t\r]+"
+
 REASON_MALFORMED = "malformed"
 REASON_NON_FINITE = "non_finite"
 
@@ -91,3 +97,19 @@ def require_finite(x: Column, what: str) -> Column:
     """``x`` unchanged, failing the job on NaN or an infinity (nulls pass)."""
     bad = F.isnan(x) | (F.abs(x) == F.lit(float("inf")))
     return F.when(bad, F.raise_error(F.lit(f"non-finite value in {what}"))).otherwise(x)
+
+
+def split_tokens(text: Column) -> Column:
+    """The tokens of a non-blank line, as ``array<string>`` (split on runs of whitespace)."""
+    return F.split(trimmed(text), SEPARATOR)
+
+
+def line_vector(text: Column) -> Column:
+    """The row vector written on a matrix line, or null unless every token is a valid
+    finite number. One regex pass and a vectorized array cast, no per-token lambdas."""
+    syntax_ok = (F.length(trimmed(text)) > 0) & (
+        F.length(trimmed(F.regexp_replace(text, LITERAL_TOKEN, ""))) == 0
+    )
+    vec = split_tokens(text).cast("array<double>")
+    finite = ~F.array_contains(vec, F.lit(float("inf"))) & ~F.array_contains(vec, F.lit(float("-inf")))
+    return F.when(syntax_ok, F.when(finite, vec))

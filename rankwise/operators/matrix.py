@@ -132,10 +132,12 @@ def _gram_partials(key_cols: Sequence[str], vec: str, centers: Mapping | None):
 
     def run(batches):
         acc: dict = {}
+        ktypes: dict = {}
         for batch in batches:
             if batch.num_rows == 0:
                 continue
             names = batch.schema.names
+            ktypes = {k: batch.schema.field(k).type for k in key_cols}
             keys = [batch.column(names.index(k)).to_pylist() for k in key_cols]
             flat, offsets = _batch_rows(batch, names.index(vec))
             groups: dict = {}
@@ -154,7 +156,7 @@ def _gram_partials(key_cols: Sequence[str], vec: str, centers: Mapping | None):
                     acc[kv] = g
         for kv, g in acc.items():
             d = g.shape[0]
-            cols = {k: [kv[n]] * d for n, k in enumerate(key_cols)}
+            cols = {k: pa.array([kv[n]] * d, type=ktypes[k]) for n, k in enumerate(key_cols)}
             cols["i"] = np.arange(d, dtype=np.int32)
             cols["part"] = pa.array(list(g), type=pa.list_(pa.float64()))
             yield pa.RecordBatch.from_pydict(cols)
@@ -187,7 +189,8 @@ def _row_products(key_cols: Sequence[str], id_col: str, vec: str, factors):
                 d = m.shape[0]
                 x = flat[(starts[:, None] + np.arange(d)[None, :])]
                 y = x @ m
-                cols = {k: [kv[n]] * len(idx) for n, k in enumerate(key_cols)}
+                cols = {k: pa.array([kv[n]] * len(idx), type=batch.schema.field(k).type)
+                        for n, k in enumerate(key_cols)}
                 cols[id_col] = ids[idx_arr]
                 cols[vec] = pa.array(list(y), type=pa.list_(pa.float64()))
                 yield pa.RecordBatch.from_pydict(cols)
@@ -432,10 +435,12 @@ def _gram_shape_partials(key_cols: Sequence[str], vec: str):
     def run(batches):
         shape: dict = {}
         acc: dict = {}
+        ktypes: dict = {}
         for batch in batches:
             if batch.num_rows == 0:
                 continue
             names = batch.schema.names
+            ktypes = {k: batch.schema.field(k).type for k in key_cols}
             keys = [batch.column(names.index(k)).to_pylist() for k in key_cols]
             vecs = batch.column(names.index(vec)).to_pylist()
             for r, kv in enumerate(zip(*keys)):
@@ -478,7 +483,7 @@ def _gram_shape_partials(key_cols: Sequence[str], vec: str):
             for name in ("n_rows", "min_width", "max_width", "n_null_rows", "n_null_cells"):
                 out[name].extend([None] * cnt)
         if out["i"]:
-            types = {"i": pa.int32(), "j": pa.int32(), "value": pa.float64(), "n_rows": pa.int64(),
+            types = {**ktypes, "i": pa.int32(), "j": pa.int32(), "value": pa.float64(), "n_rows": pa.int64(),
                      "min_width": pa.int32(), "max_width": pa.int32(), "n_null_rows": pa.int64(),
                      "n_null_cells": pa.int64()}
             yield pa.RecordBatch.from_pydict({k: pa.array(v, type=types.get(k)) for k, v in out.items()})

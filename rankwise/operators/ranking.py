@@ -73,3 +73,23 @@ def top_k(df: DataFrame, k: int, order_by: Sequence[Column], by: Sequence[str] =
     head = df.orderBy(*order_by).limit(k)
     w = Window.orderBy(*order_by)
     return head.withColumn(out, (F.row_number().over(w) - 1 + first).cast("bigint"))
+
+
+def median_sorted(df: DataFrame, col: str) -> DataFrame:
+    """Median from a full distributed ranking (the sort-based baseline): ``n``, ``median``.
+
+    Every value is ranked with ``row_index`` and the middle one or two ranks are kept. It
+    is exact but moves all values through a range-partitioned sort; the selection
+    engine (``median_exact``) answers the same question reading only bucket counts.
+    """
+    values = df.select(F.col(col).cast("double").alias("value")).filter(F.col("value").isNotNull())
+    ranked = row_index(values, [F.col("value")], "rank")
+    n = ranked.count()
+    lower, upper = (n - 1) // 2, n // 2
+    middle = ranked.filter(F.col("rank").isin(lower, upper)).agg(
+        F.min("value").alias("a"), F.max("value").alias("b")
+    )
+    total = F.lit(n).cast("bigint").alias("n")
+    s = F.col("a") + F.col("b")
+    mid = F.when(F.abs(s) < F.lit(float("inf")), s / 2).otherwise(F.col("a") / 2 + F.col("b") / 2)
+    return middle.select(total, F.when(F.lit(n) > 0, mid).alias("median"))

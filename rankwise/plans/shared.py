@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from rankwise.functions.numbers import require_finite
 from rankwise.operators import buckets as B
+from rankwise.operators.ranking import median_sorted as _median_sorted
 from rankwise.operators.ranking import row_positions
-from rankwise.operators.selection import grouped_median, median_agg, median_exact
+from rankwise.operators.selection import grouped_median, median_exact
+from rankwise.operators.selection import median_agg as _median_agg
 from rankwise.sources.tables import read_table
 
 
@@ -31,9 +33,18 @@ def lineitem_discount_median(spark: SparkSession, folder: str) -> DataFrame:
     return median_exact(_column(spark, folder, "lineitem", "l_discount"), "l_discount")
 
 
-def lineitem_discount_median_agg(spark: SparkSession, folder: str) -> DataFrame:
-    """The same median through Spark's built-in ``median`` aggregate, as a cross-check."""
-    return median_agg(_column(spark, folder, "lineitem", "l_discount"), "l_discount")
+def median_agg(spark: SparkSession, folder: str) -> DataFrame:
+    """Median of lineitem discounts through Spark's built-in exact ``median`` aggregate.
+
+    A cross-check for the selection engine on a column with few distinct values, where the
+    built-in aggregate's per-value map stays small.
+    """
+    return _median_agg(_column(spark, folder, "lineitem", "l_discount"), "l_discount")
+
+
+def median_sorted(spark: SparkSession, folder: str) -> DataFrame:
+    """Median of customer account balances from a full distributed ranking (the baseline)."""
+    return _median_sorted(_column(spark, folder, "customer", "c_acctbal"), "c_acctbal")
 
 
 def lineitem_price_histogram(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,3 +117,7 @@ SELECT n_nationkey, n_name, count(c_acctbal) AS n, median(c_acctbal) AS median
 FROM customer JOIN nation ON c_nationkey = n_nationkey
 WHERE c_acctbal IS NOT NULL GROUP BY n_nationkey, n_name
 """
+
+MEDIAN_AGG_SQL = LINEITEM_DISCOUNT_MEDIAN_SQL
+
+MEDIAN_SORTED_SQL = "SELECT count(c_acctbal) AS n, median(c_acctbal) AS median FROM customer"

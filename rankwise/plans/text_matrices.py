@@ -7,13 +7,14 @@ every token is a valid finite number and all rows share one width.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankwise.operators import matrix as M
 from rankwise.session import scratch_path
 from rankwise.sources import landed as L
-from rankwise.sources.text import matrix_lines, read_matrix, write_matrix_text
+from rankwise.sources.text import matrix_lines, read_matrix, write_matrix, write_matrix_text
 
 KEY = ["dataset"]
 
@@ -125,3 +126,17 @@ SELECT dataset, row_id, list(value ORDER BY j) AS vec FROM (
 MATRIX_TEXT_ROUNDTRIP_SQL = f"""
 SELECT dataset, n_rows, n_cols, true AS equal FROM ({MATRIX_TEXT_VALIDATION_SQL}) WHERE status = 'ok'
 """
+
+
+def aata_text(spark: SparkSession, in_path: str, out_path: str | None = None, mode: str = "errorifexists") -> DataFrame:
+    """A·Aᵀ·A of one text matrix (a file or folder, rows in path then line order).
+
+    Returns ``row_id``, ``vec``; with ``out_path`` the product is also written in the
+    input format, one line per row in row order.
+    """
+    # Parsed once and kept for the two passes (AᵀA, then the row products).
+    rows = read_matrix(spark, in_path).withColumn("matrix", F.lit(0)).persist(StorageLevel.MEMORY_AND_DISK)
+    result = M.aata(rows, ["matrix"]).select("row_id", "vec")
+    if out_path is not None:
+        write_matrix(result, out_path, mode=mode)
+    return result

@@ -15,15 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rankwise.functions.numbers import (
-    all_tokens_valid,
-    is_blank,
-    is_literal,
-    parse_number,
-    parse_tokens,
-    tokens,
-    trimmed,
-)
+from rankwise.functions.numbers import is_blank, is_literal, line_vector, parse_number, trimmed
 from rankwise.session import broadcast_if_small, pin
 
 
@@ -71,11 +63,11 @@ def read_matrix(spark: SparkSession, path: str, by: Sequence[str] = ()) -> DataF
     """
     by = list(by)
     lines = _numbered_lines(spark, path, by)
-    tok = tokens(F.col("text"))
+    vec = line_vector(F.col("text"))
     rows = lines.select(
         *by,
         "row_id",
-        F.when(all_tokens_valid(tok), parse_tokens(tok))
+        F.when(vec.isNotNull(), vec)
         .otherwise(F.raise_error(F.concat(F.lit("invalid token in line: "), F.col("text"))))
         .alias("vec"),
     )
@@ -93,7 +85,7 @@ def number_text(x) -> F.Column:
 
 def vector_text(vec) -> F.Column:
     """A vector as numbers separated by single spaces, without brackets or commas."""
-    return F.array_join(F.transform(vec, lambda x: number_text(x)), " ")
+    return F.array_join(vec.cast("array<string>"), " ")
 
 
 def write_values(df: DataFrame, col: str, path: str, mode: str = "errorifexists") -> None:

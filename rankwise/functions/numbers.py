@@ -8,7 +8,7 @@ non-blank line is either ``non_finite`` (the literal rounds to an infinity) or
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Characters trimmed from both ends of a line before it is judged: space, tab, CR.
@@ -21,10 +21,10 @@ NUMBER_LITERAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # A token of a matrix line: a run of characters other than space, tab and CR.
 TOKEN_PATTERN = r"[^ \t\r]+"
 
-# A whole token that is a decimal literal: the literal bounded by the line's ends or by
-# spaces, tabs and CRs on both sides. Removing every such token leaves only whitespace
-# exactly when all tokens of the line are literals.
-LITERAL_TOKEN = r"(?<![^ \t\r])[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?(?![^ \t\r])"
+# Characters a line of decimal literals may contain. Over this alphabet Java's decimal
+# parser (behind Spark's string-to-double cast) accepts exactly NUMBER_LITERAL: no hex,
+# no suffixes, no special words can be spelled with it.
+LITERAL_ALPHABET = r"^[0-9eE+\-. \t\r]*$"
 SEPARATOR = r"[ \t\r]+"
 
 REASON_MALFORMED = "malformed"
@@ -100,16 +100,49 @@ def require_finite(x: Column, what: str) -> Column:
 
 
 def split_tokens(text: Column) -> Column:
-    """The tokens of a non-blank line, as ``array<string>`` (split on runs of whitespace)."""
-    return F.split(trimmed(text), SEPARATOR)
-
-
-def line_vector(text: Column) -> Column:
-    """The row vector written on a matrix line, or null unless every token is a valid
-    finite number. One regex pass and a vectorized array cast, no per-token lambdas."""
-    syntax_ok = (F.length(trimmed(text)) > 0) & (
-        F.length(trimmed(F.regexp_replace(text, LITERAL_TOKEN, ""))) == 0
+    """The tokens of a non-blank line, as ``array<string>`` (split on runs of whitespace).
+
+    Lines whose tokens are separated by single spaces (the common case) use the fast
+    single-character split; only the others pay for the regular-expression split.
+    """
+    simple = (
+        ~text.contains("\t") & ~text.contains("\r") & ~text.contains("  ")
+        & ~text.startswith(" ") & ~text.endswith(" ")
+    )
+    return F.when(simple, F.split(text, " ")).otherwise(F.split(trimmed(text), SEPARATOR))
+
+
+def with_line_vectors(df: DataFrame, text: str = "text", out: str = "vec", strict: bool = False,
+                      count: str | None = None) -> DataFrame:
+    """Adds ``out``: the row vector written on each line, or null unless every token is a
+    valid finite number (``strict=True`` fails the job instead). ``count`` adds the token count.
+
+    One linear character-class match, a split and an element-wise ``try_cast`` (a token
+    that is not a literal becomes null); ``arrays_overlap`` with [inf, -inf] is false only
+    when no element is null or infinite. The tokens and the cast are computed in their own
+    projection and referenced by name, so each line is split and cast once.
+    """
+    t = F.col(text)
+    staged = (
+        df.withColumn("_tok", split_tokens(t))
+        .withColumn("_raw", F.col("_tok").try_cast("array<double>"))
+        .withColumn("_alpha", t.rlike(LITERAL_ALPHABET) & (F.length(trimmed(t)) > 0))
     )
-    vec = split_tokens(text).cast("array<double>")
-    finite = ~F.array_contains(vec, F.lit(float("inf"))) & ~F.array_contains(vec, F.lit(float("-inf")))
-    return F.when(syntax_ok, F.when(finite, vec))
+    ok = F.col("_alpha") & F.arrays_overlap(
+        F.col("_raw"), F.array(F.lit(float("inf")), F.lit(float("-inf")))
+    ).eqNullSafe(F.lit(False))
+    if strict:
+        vec = F.when(ok, F.col("_raw")).otherwise(F.raise_error(F.concat(F.lit("invalid token in line: "), t)))
+    else:
+        vec = F.when(ok, F.col("_raw"))
+    if count:
+        staged = staged.withColumn(count, F.size("_tok"))
+    return staged.withColumn(out, vec).drop("_tok", "_raw", "_alpha")
+
+
+def line_is_vector(text: Column) -> Column:
+    """True when every token of a non-blank line is a valid finite number (used where only
+    the verdict is needed; the cast is referenced once)."""
+    raw = split_tokens(text).try_cast("array<double>")
+    clean = F.arrays_overlap(raw, F.array(F.lit(float("inf")), F.lit(float("-inf")))).eqNullSafe(F.lit(False))
+    return text.rlike(LITERAL_ALPHABET) & (F.length(trimmed(text)) > 0) & clean

@@ -144,8 +144,12 @@ def _gram_partials(key_cols: Sequence[str], vec: str, centers: Mapping | None):
             for r, kv in enumerate(zip(*keys)):
                 groups.setdefault(kv, []).append(r)
             for kv, idx in groups.items():
+                idx = np.asarray(idx)
                 starts = offsets[idx]
-                d = int(offsets[idx[0] + 1] - starts[0])
+                widths = offsets[idx + 1] - starts
+                d = int(widths[0])
+                if (widths != d).any() or (kv in acc and acc[kv].shape[0] != d):
+                    raise ValueError(f"matrix {kv} has rows of different widths")
                 x = flat[(starts[:, None] + np.arange(d)[None, :])]
                 if centers is not None:
                     x = x - centers.value[kv]
@@ -254,6 +258,9 @@ def collect_small(cells_rows: DataFrame, by: Sequence[str], label: str = "matrix
         mats.setdefault(kv, {})[r["i"]] = r["row"]
     out = {}
     for kv, rows in mats.items():
+        widths = {len(r) for r in rows.values()}
+        if widths != {len(rows)} or any(x is None for r in rows.values() for x in r):
+            raise ValueError(f"{label} of {kv} is not square: its rows have different widths")
         out[kv] = np.array([rows[i] for i in range(len(rows))], dtype=np.float64)
     return out
 

@@ -30,9 +30,10 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rankwise.functions.buckets import normalized
-from rankwise.session import broadcast_if_small, pin
+from rankwise.session import broadcast_if_small, pin, pin_rows
 
 # Buckets per refinement round; the histogram of one target has at most this many + 1 rows.
 SELECT_BUCKETS = 4096
@@ -98,6 +99,7 @@ def select_ranks(
     if not by:
         vals = vals.withColumn(_ALL, F.lit(0))
     vals = vals.persist(StorageLevel.MEMORY_AND_DISK)
+    spark = values.sparkSession
     try:
         stats = vals.groupBy(*key).agg(
             F.count("_v").alias("n"), F.min("_v").alias("lo"), F.max("_v").alias("hi")
@@ -108,29 +110,58 @@ def select_ranks(
                 for name, fn in ranks.items()
             ]
         )
-        targets, _ = pin(
+        targets, _, target_rows = pin_rows(
             stats.select(*key, "n", "lo", "hi", F.explode(wanted).alias("t")).select(
                 *key, "n", "lo", "hi", "t.name", "t.k"
             ),
             "select-targets",
         )
-        state, n_state = pin(
-            targets.filter((F.col("k") >= 0) & (F.col("k") < F.col("n")))
-            .groupBy(*key, "k")
-            .agg(F.first("lo").alias("lo"), F.first("hi").alias("hi"), F.first("n").alias("cnt"))
-            .select(*key, "k", "lo", "hi", F.lit(0).cast("bigint").alias("base"), "cnt"),
-            "select-state",
+        state_schema = T.StructType(
+            [vals.schema[c] for c in key]
+            + [T.StructField("k", T.LongType()), T.StructField("lo", T.DoubleType()),
+               T.StructField("hi", T.DoubleType()), T.StructField("base", T.LongType()),
+               T.StructField("cnt", T.LongType())]
         )
+        if target_rows is not None:
+            # Small state: book-keeping on the driver, Spark only for the data passes.
+            seen = {}
+            for r in target_rows:
+                if r["k"] is not None and 0 <= r["k"] < r["n"]:
+                    seen[(*[r[c] for c in key], r["k"])] = (r["lo"], r["hi"], 0, r["n"])
+            state_rows = [(*kk, *v) for kk, v in seen.items()]
+            state = spark.createDataFrame(state_rows, state_schema)
+        else:
+            state_rows = None
+            state, _ = pin(
+                targets.filter((F.col("k") >= 0) & (F.col("k") < F.col("n")))
+                .groupBy(*key, "k")
+                .agg(F.first("lo").alias("lo"), F.first("hi").alias("hi"), F.first("n").alias("cnt"))
+                .select(*key, "k", "lo", "hi", F.lit(0).cast("bigint").alias("base"), "cnt"),
+                "select-state",
+            )
         rounds = 0
+        nk = len(key)
         while True:
-            refine = (F.col("lo") < F.col("hi")) & (
-                (F.col("cnt") > F.lit(candidate_limit)) | F.lit(rounds < min_rounds)
-            )
-            active = state.filter(refine)
-            settled = state.filter(~refine)
-            n_active, = active.agg(F.count(F.lit(1))).first()
-            if n_active == 0:
-                break
+            if state_rows is not None:
+                def needs(r):
+                    lo, hi, cnt = r[nk + 1], r[nk + 2], r[nk + 4]
+                    return lo < hi and (cnt > candidate_limit or rounds < min_rounds)
+
+                active_rows = [r for r in state_rows if needs(r)]
+                settled_rows = [r for r in state_rows if not needs(r)]
+                n_active = len(active_rows)
+                if n_active == 0:
+                    break
+                active = spark.createDataFrame(active_rows, state_schema)
+            else:
+                refine = (F.col("lo") < F.col("hi")) & (
+                    (F.col("cnt") > F.lit(candidate_limit)) | F.lit(rounds < min_rounds)
+                )
+                active = state.filter(refine)
+                settled = state.filter(~refine)
+                n_active = active.count()
+                if n_active == 0:
+                    break
             cand = vals.join(broadcast_if_small(active, n_active), key).filter(
                 F.col("_v").between(F.col("lo"), F.col("hi"))
             )
@@ -145,9 +176,20 @@ def select_ranks(
                 (F.col("start") <= F.col("k")) & (F.col("k") < F.col("start") + F.col("bn"))
             ).select(*key, "k", F.col("blo").alias("lo"), F.col("bhi").alias("hi"),
                      F.col("start").alias("base"), F.col("bn").alias("cnt"))
-            state, n_state = pin(settled.unionByName(chosen), "select-state")
+            if state_rows is not None:
+                _, _, chosen_rows = pin_rows(chosen, "select-state")
+                if chosen_rows is not None:
+                    state_rows = settled_rows + [tuple(r) for r in chosen_rows]
+                    state = spark.createDataFrame(state_rows, state_schema)
+                else:
+                    settled = spark.createDataFrame(settled_rows, state_schema)
+                    state_rows = None
+                    state, _ = pin(settled.unionByName(chosen), "select-state")
+            else:
+                state, _ = pin(settled.unionByName(chosen), "select-state")
             rounds += 1
 
+        n_state = len(state_rows) if state_rows is not None else state.count()
         single = state.filter(F.col("lo") == F.col("hi")).select(*key, "k", F.col("lo").alias("value"))
         several = state.filter(F.col("lo") < F.col("hi"))
         local = Window.partitionBy(*key, "k").orderBy("_v")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankwise.functions.numbers import is_blank, line_vector, parse_number
+from rankwise.functions.numbers import is_blank, line_is_vector, parse_number
 from rankwise.sources.tables import read_table
 
 
@@ -65,7 +65,7 @@ def ingest_report_by_dataset(spark: SparkSession, folder: str) -> DataFrame:
     text = F.col("text")
     blank = is_blank(text)
     series_ok = parse_number(text).isNotNull()
-    matrix_ok = line_vector(text).isNotNull()
+    matrix_ok = line_is_vector(text)
     valid = F.when(F.col("kind") == "series", series_ok).when(F.col("kind") == "matrix", matrix_ok)
     lines = per_line.join(files.select("file_id", "dataset", "kind"), "file_id").select(
         "dataset", "_copies", blank.alias("_blank"), valid.alias("_valid")

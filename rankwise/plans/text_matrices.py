@@ -7,7 +7,6 @@ every token is a valid finite number and all rows share one width.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -134,8 +133,9 @@ def aata_text(spark: SparkSession, in_path: str, out_path: str | None = None, mo
     Returns ``row_id``, ``vec``; with ``out_path`` the product is also written in the
     input format, one line per row in row order.
     """
-    # Parsed once and kept for the two passes (AᵀA, then the row products).
-    rows = read_matrix(spark, in_path).withColumn("matrix", F.lit(0)).persist(StorageLevel.MEMORY_AND_DISK)
+    # Two passes over the text (AᵀA, then the row products); re-parsing costs less than
+    # caching parsed arrays. The Gram kernel rejects rows of different widths.
+    rows = read_matrix(spark, in_path, validate=False).withColumn("matrix", F.lit(0))
     result = M.aata(rows, ["matrix"]).select("row_id", "vec")
     if out_path is not None:
         write_matrix(result, out_path, mode=mode)

@@ -75,6 +75,17 @@ def pin(df: DataFrame, label: str, limit: int = LOCAL_ROW_LIMIT) -> tuple[DataFr
     return pinned, pinned.count()
 
 
+def pin_rows(df: DataFrame, label: str, limit: int = LOCAL_ROW_LIMIT):
+    """Like ``pin``, and also returns the rows themselves when they were kept locally
+    (``None`` when the table went to the scratch folder), so small bookkeeping can be done
+    without another Spark job."""
+    rows = df.limit(limit + 1).collect()
+    if len(rows) <= limit:
+        return df.sparkSession.createDataFrame(rows, schema=df.schema), len(rows), rows
+    pinned = materialize(df, label)
+    return pinned, pinned.count(), None
+
+
 def broadcast_if_small(df: DataFrame, n_rows: int, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Hint a broadcast only when the caller has counted the table and it is under ``limit``.
 

@@ -12,10 +12,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rankwise.functions.numbers import is_blank, is_literal, line_vector, parse_number, trimmed
+from rankwise.functions.numbers import is_blank, is_literal, parse_number, trimmed, with_line_vectors
 from rankwise.session import broadcast_if_small, pin
 
 
@@ -30,8 +31,20 @@ def read_values(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _numbered_lines(spark: SparkSession, path: str, by: Sequence[str] = ()) -> DataFrame:
-    """Non-blank lines with ``row_id`` in file path, then line order (per partition value ``by``)."""
+def read_matrix(spark: SparkSession, path: str, by: Sequence[str] = (), persist: bool = False,
+                validate: bool = True) -> DataFrame:
+    """A text matrix: ``row_id BIGINT`` (0-based line position), ``vec ARRAY<DOUBLE>``.
+
+    With ``by`` the folder holds one matrix per partition folder (``<by>=<value>/``) and
+    rows are numbered per matrix. Fails on invalid tokens and on rows whose widths differ.
+
+    One pass parses the lines and aggregates, per file split, the line count, the first
+    line id and the smallest and largest width; the widths are checked from that small
+    table and the split counts give every split its first row id. With ``persist=True``
+    the parsed rows are kept for the caller's further passes instead of being re-parsed.
+    With ``validate=False`` that pass only counts lines (no parsing) and equal widths are
+    left to the consumer; invalid tokens still fail the job when the rows are read.
+    """
     by = list(by)
     lines = (
         spark.read.text(path)
@@ -44,38 +57,34 @@ def _numbered_lines(spark: SparkSession, path: str, by: Sequence[str] = ()) -> D
             F.monotonically_increasing_id().alias("_id"),
         )
     )
-    blocks, n_blocks = pin(
-        lines.groupBy(*by, "_path", "_start").agg(F.count("*").alias("_n"), F.min("_id").alias("_first")),
-        "text-blocks",
-    )
+    parsed = with_line_vectors(lines, "text", "vec", strict=True).select(*by, "_path", "_start", "_id", "vec")
+    if persist:
+        parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
+    if validate:
+        blocks, n_blocks = pin(
+            parsed.groupBy(*by, "_path", "_start").agg(
+                F.count("*").alias("_n"), F.min("_id").alias("_first"),
+                F.min(F.size("vec")).alias("_lo"), F.max(F.size("vec")).alias("_hi"),
+            ),
+            "text-blocks",
+        )
+        ragged = blocks.groupBy(*by).agg(F.min("_lo").alias("lo"), F.max("_hi").alias("hi")).filter(
+            F.col("lo") != F.col("hi")
+        ).first()
+        if ragged is not None:
+            raise ValueError(f"matrix rows have different widths: {ragged['lo']} and {ragged['hi']}")
+    else:
+        blocks, n_blocks = pin(
+            lines.groupBy(*by, "_path", "_start").agg(F.count("*").alias("_n"), F.min("_id").alias("_first")),
+            "text-blocks",
+        )
     w = Window.partitionBy(*by).orderBy("_path", "_start").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    blocks = blocks.withColumn("_offset", F.sum("_n").over(w) - F.col("_n"))
-    return lines.join(broadcast_if_small(blocks, n_blocks), [*by, "_path", "_start"]).select(
-        *by, (F.col("_offset") + F.col("_id") - F.col("_first")).alias("row_id"), "text"
+    blocks = blocks.withColumn("_offset", F.sum("_n").over(w) - F.col("_n")).select(
+        *by, "_path", "_start", "_offset", "_first"
     )
-
-
-def read_matrix(spark: SparkSession, path: str, by: Sequence[str] = ()) -> DataFrame:
-    """A text matrix: ``row_id BIGINT`` (0-based line position), ``vec ARRAY<DOUBLE>``.
-
-    With ``by`` the folder holds one matrix per partition folder (``<by>=<value>/``) and
-    rows are numbered per matrix. Fails on invalid tokens and on rows whose widths differ.
-    """
-    by = list(by)
-    lines = _numbered_lines(spark, path, by)
-    vec = line_vector(F.col("text"))
-    rows = lines.select(
-        *by,
-        "row_id",
-        F.when(vec.isNotNull(), vec)
-        .otherwise(F.raise_error(F.concat(F.lit("invalid token in line: "), F.col("text"))))
-        .alias("vec"),
+    return parsed.join(broadcast_if_small(blocks, n_blocks), [*by, "_path", "_start"]).select(
+        *by, (F.col("_offset") + F.col("_id") - F.col("_first")).alias("row_id"), "vec"
     )
-    widths = rows.groupBy(*by).agg(F.min(F.size("vec")).alias("lo"), F.max(F.size("vec")).alias("hi"))
-    ragged = widths.filter(F.col("lo") != F.col("hi")).first()
-    if ragged is not None:
-        raise ValueError(f"matrix rows have different widths: {ragged['lo']} and {ragged['hi']}")
-    return rows
 
 
 def number_text(x) -> F.Column:

@@ -242,7 +242,7 @@ def gram_matrix(rows: DataFrame, by: Sequence[str] = ("matrix",), vec: str = "ve
     )
 
 
-def collect_small(cells_rows: DataFrame, by: Sequence[str], label: str = "matrix") -> dict:
+def collect_small(cells_rows: DataFrame, by: Sequence[str], label: str = "matrix", square: bool = False) -> dict:
     """Collect row-form small matrices (``by``, ``i``, ``row``) into {key tuple: ndarray}.
 
     Fails when their total size exceeds ``MAX_BROADCAST_CELLS``; these matrices are
@@ -259,8 +259,9 @@ def collect_small(cells_rows: DataFrame, by: Sequence[str], label: str = "matrix
     out = {}
     for kv, rows in mats.items():
         widths = {len(r) for r in rows.values()}
-        if widths != {len(rows)} or any(x is None for r in rows.values() for x in r):
-            raise ValueError(f"{label} of {kv} is not square: its rows have different widths")
+        if (len(widths) != 1 or (square and widths != {len(rows)})
+                or any(x is None for r in rows.values() for x in r)):
+            raise ValueError(f"{label} of {kv} has rows of different widths")
         out[kv] = np.array([rows[i] for i in range(len(rows))], dtype=np.float64)
     return out
 
@@ -306,7 +307,7 @@ def aata(rows: DataFrame, by: Sequence[str] = ("matrix",), id_col: str = "row_id
     if power < 1:
         raise ValueError("power must be at least 1")
     by = list(by)
-    g = collect_small(gram_rows(rows, by, vec), by, "AᵀA")
+    g = collect_small(gram_rows(rows, by, vec), by, "AᵀA", square=True)
     factors = {kv: np.linalg.matrix_power(m, power) for kv, m in g.items()}
     return multiply_rows(rows, factors, by, id_col, vec)
 

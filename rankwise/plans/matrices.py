@@ -7,6 +7,7 @@ produce no output rows.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,8 +20,8 @@ from rankwise.sources.text import matrix_lines, write_matrix_text
 KEY = ["matrix"]
 
 
-def _valid(spark: SparkSession, folder: str) -> DataFrame:
-    return M.valid_rows(distinct_matrix_rows(spark, folder), KEY).select("matrix", "row_id", "vec")
+def _valid(spark: SparkSession, folder: str, *matrices: str) -> DataFrame:
+    return M.valid_rows(distinct_matrix_rows(spark, folder, *matrices), KEY).select("matrix", "row_id", "vec")
 
 
 def matrix_shape(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,7 +36,7 @@ def matrix_head(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
 
 def row_outer_products(spark: SparkSession, folder: str, matrix: str = "r_small") -> DataFrame:
     """Outer product of every row of one valid matrix with itself, as cells."""
-    rows = _valid(spark, folder).filter(F.col("matrix") == F.lit(matrix))
+    rows = _valid(spark, folder, matrix)
     return M.row_outer(rows).select("row_id", "i", "j", "value")
 
 
@@ -74,16 +75,21 @@ def gram_power_product(spark: SparkSession, folder: str, k: int = 3) -> DataFram
 
 def matrix_multiply(spark: SparkSession, folder: str, a: str = "r_embed", b: str = "r_basis") -> DataFrame:
     """Every row of matrix ``a`` times matrix ``b`` (rows in row id order): ``row_id``, ``vec``."""
-    valid = _valid(spark, folder)
-    dims = {r["matrix"]: (r["n"], r["d"]) for r in M.matrix_dims(distinct_matrix_rows(spark, folder), KEY)
-            .filter(F.col("matrix").isin(a, b)).collect()}
+    valid = _valid(spark, folder, a, b)
+    dims = {r["matrix"]: (r["n"], r["d"]) for r in M.matrix_dims(distinct_matrix_rows(spark, folder, a, b), KEY)
+            .collect()}
     if a not in dims or b not in dims or dims[a][1] != dims[b][0]:
         return spark.createDataFrame([], "row_id BIGINT, vec ARRAY<DOUBLE>")
-    right = valid.filter(F.col("matrix") == F.lit(b))
-    pos = M.renumber_rows(right, KEY).select(F.col("pos").cast("int").alias("i"), F.col("vec").alias("row"))
-    factor = M.collect_small(pos.withColumn("matrix", F.lit(b)), KEY, "right-hand matrix")[(b,)]
+    right = valid.filter(F.col("matrix") == F.lit(b)).select("row_id", "vec")
     left = valid.filter(F.col("matrix") == F.lit(a))
-    return M.multiply_rows(left, {(a,): factor}, KEY).select("row_id", "vec")
+    k, m = dims[b]
+    if k * m <= M.MAX_BROADCAST_CELLS:
+        # B is small by this check: order its rows on the driver and broadcast it.
+        factor = np.array([r["vec"] for r in sorted(right.collect(), key=lambda r: r["row_id"])], dtype=np.float64)
+        return M.multiply_rows(left, {(a,): factor}, KEY).select("row_id", "vec")
+    pos = M.renumber_rows(right.withColumn("matrix", F.lit(a)), KEY)
+    cells = pos.select("matrix", F.col("pos").cast("int").alias("i"), F.posexplode("vec").alias("j", "value"))
+    return M.multiply_by_cells(left, cells, KEY).select("row_id", "vec")
 
 
 def column_medians(spark: SparkSession, folder: str) -> DataFrame:

@@ -182,7 +182,7 @@ def bucket_group(spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKET
 
 
 def _one_series_bucket(spark: SparkSession, folder: str, series: str, bucket: int) -> DataFrame:
-    values = reading_values(spark, folder).filter(F.col("series") == F.lit(series))
+    values = reading_values(spark, folder, series=series)
     return B.bucket_lookup(B.bucket_assign(values, "value", ["series"]), bucket)
 
 

@@ -22,16 +22,26 @@ def distinct_readings(spark: SparkSession, folder: str, *cols: str) -> DataFrame
     return read_table(spark, folder, "readings").select(*wanted).dropDuplicates(["reading_id"])
 
 
-def reading_values(spark: SparkSession, folder: str, *cols: str, with_series: bool = True) -> DataFrame:
-    """Distinct readings that carry a value (and, by default, a series)."""
-    df = distinct_readings(spark, folder, "series", "value", *cols).filter(F.col("value").isNotNull())
-    if with_series:
+def reading_values(spark: SparkSession, folder: str, *cols: str, with_series: bool = True,
+                   series: str | None = None) -> DataFrame:
+    """Distinct readings that carry a value (and, by default, a series; optionally one series).
+
+    Copies of a reading are identical, so the filters run before the de-duplication and
+    reach the Parquet scan.
+    """
+    wanted = ["reading_id", "series", "value", *[c for c in cols if c not in ("reading_id", "series", "value")]]
+    df = read_table(spark, folder, "readings").select(*wanted).filter(F.col("value").isNotNull())
+    if with_series or series is not None:
         df = df.filter(F.col("series").isNotNull())
-    return df
-
-
-def distinct_matrix_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """``matrix_rows`` with each (matrix, row_id) once: ``matrix``, ``row_id``, ``vec``."""
-    return read_table(spark, folder, "matrix_rows").select("matrix", "row_id", "vec").dropDuplicates(
-        ["matrix", "row_id"]
-    )
+    if series is not None:
+        df = df.filter(F.col("series") == F.lit(series))
+    return df.dropDuplicates(["reading_id"])
+
+
+def distinct_matrix_rows(spark: SparkSession, folder: str, *matrices: str) -> DataFrame:
+    """``matrix_rows`` with each (matrix, row_id) once: ``matrix``, ``row_id``, ``vec``
+    (only the named matrices when given; that filter reaches the scan)."""
+    df = read_table(spark, folder, "matrix_rows").select("matrix", "row_id", "vec")
+    if matrices:
+        df = df.filter(F.col("matrix").isin(*matrices))
+    return df.dropDuplicates(["matrix", "row_id"])

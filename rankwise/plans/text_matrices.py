@@ -31,8 +31,9 @@ def matrix_text_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def run_matrix_ingest(spark: SparkSession, folder: str, out_dir: str, mode: str = "errorifexists") -> dict:
     """Writes accepted matrices to ``out_dir/rows`` and rejected data sets to ``out_dir/rejected``."""
     out = out_dir.rstrip("/")
-    L.matrix_text_ingest(spark, folder).write.mode(mode).partitionBy("dataset").parquet(f"{out}/rows")
-    L.rejected_matrix_sets(spark, folder).write.mode(mode).parquet(f"{out}/rejected")
+    report = L.matrix_text_validation(spark, folder)
+    L.matrix_text_ingest(spark, folder, validation=report).write.mode(mode).partitionBy("dataset").parquet(f"{out}/rows")
+    L.rejected_matrix_sets(spark, folder, report).write.mode(mode).parquet(f"{out}/rejected")
     return {"rows": f"{out}/rows", "rejected": f"{out}/rejected"}
 
 
@@ -51,12 +52,13 @@ def aata_from_text_files(spark: SparkSession, folder: str, out_dir: str | None =
     validation, with the reason); without ``out_dir`` a fresh scratch folder is used, and
     ``write=False`` skips the files.
     """
-    rows = L.matrix_text_ingest(spark, folder)
+    report = L.matrix_text_validation(spark, folder)
+    rows = L.matrix_text_ingest(spark, folder, validation=report)
     result = M.aata(rows, KEY)
     if write:
         out = (out_dir or scratch_path(spark, "aata-from-text")).rstrip("/")
         write_matrix_text(matrix_lines(result, KEY), f"{out}/result", KEY, mode=mode)
-        L.rejected_matrix_sets(spark, folder).write.mode(mode).parquet(f"{out}/rejected")
+        L.rejected_matrix_sets(spark, folder, report).write.mode(mode).parquet(f"{out}/rejected")
     return result
 
 

@@ -7,14 +7,15 @@ finite decimal literal (see ``rankwise.functions.numbers``).
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankwise.functions.buckets import DEFAULT_BUCKETS
 from rankwise.operators import buckets as B
 from rankwise.operators.selection import grouped_median
-from rankwise.session import scratch_path
-from rankwise.sources.landed import SERIES, files_of_kind, series_quarantine, series_values
+from rankwise.session import pin, scratch_path
+from rankwise.sources.landed import SERIES, files_of_kind, series_lines, series_quarantine, series_values
 from rankwise.sources.text import number_text
 
 
@@ -63,8 +64,19 @@ def median_from_text_files(spark: SparkSession, folder: str, out_dir: str | None
     the outputs go to a fresh folder in the session's scratch space.
     """
     out = (out_dir or scratch_path(spark, "median-from-text")).rstrip("/")
-    series_quarantine(spark, folder).write.mode(mode).parquet(f"{out}/quarantine")
-    result = median_by_dataset(spark, folder)
+    # Typed lines are parsed once and feed both the quarantine and the medians.
+    lines = series_lines(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
+    lines.filter(F.col("value").isNull()).select("file_id", "line_no", "text", "reason").write.mode(mode).parquet(
+        f"{out}/quarantine"
+    )
+    med = grouped_median(lines.filter(F.col("value").isNotNull()), ["dataset"], "value")
+    result, _ = pin(
+        _series_sets(spark, folder).join(med, "dataset", "left").select(
+            "dataset", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"), "median"
+        ),
+        "text-medians",
+    )
+    lines.unpersist()
     (
         result.filter(F.col("median").isNotNull())
         .select("dataset", number_text(F.col("median")).alias("value"))

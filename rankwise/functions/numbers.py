@@ -18,9 +18,6 @@ TRIM_CHARS = " \t\r"
 # fraction), optional exponent. ASCII only, no hex, no suffixes, no special words.
 NUMBER_LITERAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
-# A token of a matrix line: a run of characters other than space, tab and CR.
-TOKEN_PATTERN = r"[^ \t\r]+"
-
 # Characters a line of decimal literals may contain. Over this alphabet Java's decimal
 # parser (behind Spark's string-to-double cast) accepts exactly NUMBER_LITERAL: no hex,
 # no suffixes, no special words can be spelled with it.
@@ -70,29 +67,6 @@ def invalid_reason(text: Column) -> Column:
     )
 
 
-def tokens(text: Column) -> Column:
-    """The whitespace-separated tokens of a line, as ``array<string>``."""
-    return F.regexp_extract_all(text, F.lit(TOKEN_PATTERN), 0)
-
-
-def parse_tokens(tok: Column) -> Column:
-    """Element-wise ``parse_number`` of a token array; invalid tokens become null."""
-    return F.transform(
-        tok,
-        lambda t: F.when(
-            is_literal(t) & (F.abs(t.try_cast("double")) < F.lit(float("inf"))),
-            unsigned_zero(t.try_cast("double")),
-        ),
-    )
-
-
-def all_tokens_valid(tok: Column) -> Column:
-    """True when every token of the array is a valid finite number."""
-    return F.forall(
-        tok, lambda t: is_literal(t) & (F.abs(t.try_cast("double")) < F.lit(float("inf")))
-    )
-
-
 def require_finite(x: Column, what: str) -> Column:
     """``x`` unchanged, failing the job on NaN or an infinity (nulls pass)."""
     bad = F.isnan(x) | (F.abs(x) == F.lit(float("inf")))

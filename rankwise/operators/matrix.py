@@ -37,9 +37,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # collected and broadcast to the tasks: 16 M doubles, 128 MB.
 MAX_BROADCAST_CELLS = 16_000_000
 
-CELL_SCHEMA = "i INT, j INT, value DOUBLE"
-
-
 # ---------------------------------------------------------------------------------------
 # Shape and validity
 # ---------------------------------------------------------------------------------------

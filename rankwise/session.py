@@ -61,13 +61,14 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
 LOCAL_ROW_LIMIT = 20_000
 
 
-def pin(df: DataFrame, label: str, limit: int = LOCAL_ROW_LIMIT) -> tuple[DataFrame, int]:
+def pin(df: DataFrame, label: str, limit: int | None = None) -> tuple[DataFrame, int]:
     """Compute a summary table once and return it with its row count.
 
     Up to ``limit`` rows it becomes a local relation (no file, and trivially broadcast);
     larger tables are written to the scratch folder. Either way later passes never
     recompute its lineage.
     """
+    limit = LOCAL_ROW_LIMIT if limit is None else limit
     rows = df.limit(limit + 1).collect()
     if len(rows) <= limit:
         return df.sparkSession.createDataFrame(rows, schema=df.schema), len(rows)
@@ -75,10 +76,11 @@ def pin(df: DataFrame, label: str, limit: int = LOCAL_ROW_LIMIT) -> tuple[DataFr
     return pinned, pinned.count()
 
 
-def pin_rows(df: DataFrame, label: str, limit: int = LOCAL_ROW_LIMIT):
+def pin_rows(df: DataFrame, label: str, limit: int | None = None):
     """Like ``pin``, and also returns the rows themselves when they were kept locally
     (``None`` when the table went to the scratch folder), so small bookkeeping can be done
     without another Spark job."""
+    limit = LOCAL_ROW_LIMIT if limit is None else limit
     rows = df.limit(limit + 1).collect()
     if len(rows) <= limit:
         return df.sparkSession.createDataFrame(rows, schema=df.schema), len(rows), rows

@@ -29,3 +29,14 @@ def test_top_k_per_group_and_global(spark):
         ("a", 1, 19.0), ("a", 2, 18.0), ("a", 3, 17.0), ("b", 1, 19.0), ("b", 2, 18.0), ("b", 3, 17.0)]
     glob = top_k(df, 2, [F.col("v").asc(), F.col("g").asc()]).collect()
     assert sorted((r["rank"], r["g"], r["v"]) for r in glob) == [(0, "a", 0.0), (1, "b", 0.0)]
+
+
+def test_sort_by_key_and_row_count(spark):
+    from rankwise.operators.buckets import row_count, value_range
+    from rankwise.operators.ranking import sort_by_key
+
+    df = spark.createDataFrame([(3.0,), (1.0,), (2.0,)], "v DOUBLE").repartition(3)
+    assert [r["v"] for r in sort_by_key(df, "v").collect()] == [1.0, 2.0, 3.0]
+    assert row_count(df).first()["n"] == 3
+    r = value_range(df, "v").first()
+    assert (r["lo"], r["hi"]) == (1.0, 3.0)

@@ -110,3 +110,21 @@ def test_grouped_median_independent_of_partitioning(spark):
     for g, n, med in base:
         xs = [x for k, x in data if k == g]
         assert n == len(xs) and med == pytest.approx(float(np.median(xs)), rel=1e-15)
+
+
+def test_large_state_goes_through_the_scratch_folder(spark, monkeypatch):
+    """With the local-size limit lowered, state and block tables are written as files."""
+    import rankwise.session as session
+
+    monkeypatch.setattr(session, "LOCAL_ROW_LIMIT", 3)
+    rng = np.random.default_rng(11)
+    data = [(int(g), float(x)) for g, x in zip(rng.integers(0, 12, 3000), rng.normal(size=3000))]
+    df = spark.createDataFrame(data, "g INT, value DOUBLE").repartition(4)
+    got = {r["g"]: (r["n"], r["median"]) for r in grouped_median(df, ["g"], "value", candidate_limit=20).collect()}
+    for g in range(12):
+        xs = [x for k, x in data if k == g]
+        assert got[g][0] == len(xs) and got[g][1] == pytest.approx(float(np.median(xs)), rel=1e-15)
+    from rankwise.operators.ranking import row_positions
+
+    ranked = row_positions(df.withColumn("id", F.monotonically_increasing_id()), [F.col("value"), F.col("id")], ["g"])
+    assert ranked.groupBy("g").agg(F.max("pos").alias("m"), F.count("*").alias("c")).filter("m != c - 1").count() == 0

@@ -65,3 +65,33 @@ def test_series_ingest_stream_restarts(spark, sf0001):
     got = read_batches(spark, f"{out}/s/values", XS.VALUES_SCHEMA).collect()
     expected = duck(sf0001).execute(reference_sql()["series_stream_ingest"]).fetchall()
     assert compare(got, expected) == []
+
+
+def test_gram_stream_restarts_on_dirty_rows(spark, odd):
+    from rankwise.streaming import matrix_stream as MS
+
+    landing = tempfile.mkdtemp(prefix="rankwise-landing-")
+    out = tempfile.mkdtemp(prefix="rankwise-out-")
+    ck = os.path.join(out, "checkpoint")
+    split_table(odd, "matrix_rows", landing, 3, 0, 1)
+    run_until_caught_up(MS.start_gram_by_matrix(spark, landing, f"{out}/g", ck))
+    split_table(odd, "matrix_rows", landing, 3, 1, 3)
+    run_until_caught_up(MS.start_gram_by_matrix(spark, landing, f"{out}/g", ck, max_files=1))
+    got = MS.gram_from_state(latest_version(spark, f"{out}/g", MS.STATE_SCHEMA)).collect()
+    expected = duck(odd).execute(reference_sql()["stream_gram_by_matrix"]).fetchall()
+    assert compare(got, expected) == []
+
+
+def test_text_median_stream_restarts(spark, odd):
+    landing = tempfile.mkdtemp(prefix="rankwise-landing-")
+    out = tempfile.mkdtemp(prefix="rankwise-out-")
+    ck = os.path.join(out, "checkpoint")
+    for name in ("datasets", "landed_files"):
+        shutil.copy(os.path.join(odd, f"{name}.parquet"), landing)
+    split_table(odd, "series_lines", landing, 3, 0, 1)
+    run_until_caught_up(XS.start_text_median_by_dataset(spark, landing, landing, f"{out}/t", ck))
+    split_table(odd, "series_lines", landing, 3, 1, 3)
+    run_until_caught_up(XS.start_text_median_by_dataset(spark, landing, landing, f"{out}/t", ck, max_files=1))
+    got = latest_version(spark, f"{out}/t/result", XS.DATASET_MEDIAN_SCHEMA).collect()
+    expected = duck(odd).execute(reference_sql()["stream_text_median_by_dataset"]).fetchall()
+    assert compare(got, expected) == []

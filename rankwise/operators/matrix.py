@@ -123,6 +123,13 @@ def _batch_rows(batch: pa.RecordBatch, vec_index: int):
     return flat, offsets
 
 
+def _list_column(rows: np.ndarray) -> pa.ListArray:
+    """A 2-D array as an Arrow list column (one list per row) without per-row objects."""
+    n, width = rows.shape
+    offsets = pa.array(np.arange(0, (n + 1) * width, width, dtype=np.int32))
+    return pa.ListArray.from_arrays(offsets, pa.array(rows.ravel(), type=pa.float64()))
+
+
 def _gram_partials(key_cols: Sequence[str], vec: str, centers: Mapping | None):
     """Per-partition XᵀX (optionally of centered rows) per matrix, as d partial rows each."""
     key_cols = list(key_cols)
@@ -159,7 +166,7 @@ def _gram_partials(key_cols: Sequence[str], vec: str, centers: Mapping | None):
             d = g.shape[0]
             cols = {k: pa.array([kv[n]] * d, type=ktypes[k]) for n, k in enumerate(key_cols)}
             cols["i"] = np.arange(d, dtype=np.int32)
-            cols["part"] = pa.array(list(g), type=pa.list_(pa.float64()))
+            cols["part"] = _list_column(np.ascontiguousarray(g))
             yield pa.RecordBatch.from_pydict(cols)
 
     return run
@@ -189,11 +196,11 @@ def _row_products(key_cols: Sequence[str], id_col: str, vec: str, factors):
                 starts = offsets[idx_arr]
                 d = m.shape[0]
                 x = flat[(starts[:, None] + np.arange(d)[None, :])]
-                y = x @ m
+                y = np.ascontiguousarray(x @ m)
                 cols = {k: pa.array([kv[n]] * len(idx), type=batch.schema.field(k).type)
                         for n, k in enumerate(key_cols)}
                 cols[id_col] = ids[idx_arr]
-                cols[vec] = pa.array(list(y), type=pa.list_(pa.float64()))
+                cols[vec] = _list_column(y)
                 yield pa.RecordBatch.from_pydict(cols)
 
     return run

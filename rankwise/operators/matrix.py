@@ -222,7 +222,6 @@ def gram_rows(rows: DataFrame, by: Sequence[str] = ("matrix",), vec: str = "vec"
     broadcast mapping from key tuple to a mean vector) the rows are centered first.
     """
     by = list(by)
-    spark = rows.sparkSession
     part_schema = T.StructType(
         _key_fields(rows, by) + [T.StructField("i", T.IntegerType()),
                                  T.StructField("part", T.ArrayType(T.DoubleType()))]
@@ -233,7 +232,6 @@ def gram_rows(rows: DataFrame, by: Sequence[str] = ("matrix",), vec: str = "vec"
         F.array_repeat(F.lit(0.0), F.max(F.size("part"))),
         lambda acc, x: F.zip_with(acc, x, lambda a, b: a + b),
     )
-    del spark
     return partials.groupBy(*by, "i").agg(total.alias("row"))
 
 

@@ -26,34 +26,43 @@ def value_range(df: DataFrame, col: str, by: Sequence[str] = ()) -> DataFrame:
     return df.groupBy(*by).agg(F.min(col).alias("lo"), F.max(col).alias("hi"))
 
 
-def with_range(df: DataFrame, col: str, by: Sequence[str] = ()) -> DataFrame:
-    """``df`` plus its group's ``lo`` and ``hi`` of ``col`` (null values ignored)."""
-    stats = value_range(df, col, by)
+def with_range(df: DataFrame, col: str, by: Sequence[str] = (), range_of: DataFrame | None = None) -> DataFrame:
+    """``df`` plus its group's ``lo`` and ``hi`` of ``col`` (null values ignored).
+
+    ``range_of`` may supply the rows the range is taken from, for example the same rows
+    before de-duplication: copies change no minimum or maximum, and that side then needs
+    only a partial aggregate instead of a second de-duplication shuffle.
+    """
+    stats = value_range(df if range_of is None else range_of, col, by)
     if by:
         return df.join(stats, list(by))
     return df.crossJoin(F.broadcast(stats))
 
 
-def minmax_normalize(df: DataFrame, col: str, by: Sequence[str] = (), out: str = "norm") -> DataFrame:
+def minmax_normalize(df: DataFrame, col: str, by: Sequence[str] = (), out: str = "norm",
+                     range_of: DataFrame | None = None) -> DataFrame:
     """Adds ``out`` = (x - lo) / (hi - lo) within the group; 0 when the group is constant."""
-    r = with_range(df, col, by)
+    r = with_range(df, col, by, range_of)
     return r.withColumn(out, normalized(F.col(col), F.col("lo"), F.col("hi"))).drop("lo", "hi")
 
 
 def bucket_assign(df: DataFrame, col: str, by: Sequence[str] = (), buckets: int = DEFAULT_BUCKETS,
-                  out: str = "bucket", keep_norm: bool = False) -> DataFrame:
+                  out: str = "bucket", keep_norm: bool = False, range_of: DataFrame | None = None) -> DataFrame:
     """Adds the equal-width bucket id 0..buckets of ``col`` within the group's range."""
-    r = with_range(df, col, by)
+    r = with_range(df, col, by, range_of)
     norm = normalized(F.col(col), F.col("lo"), F.col("hi"))
     if keep_norm:
         r = r.withColumn("norm", norm)
     return r.withColumn(out, bucket_of(F.col(col), F.col("lo"), F.col("hi"), buckets)).drop("lo", "hi")
 
 
-def bucket_histogram(df: DataFrame, col: str, by: Sequence[str] = (), buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def bucket_histogram(df: DataFrame, col: str, by: Sequence[str] = (), buckets: int = DEFAULT_BUCKETS,
+                     range_of: DataFrame | None = None) -> DataFrame:
     """Count per group and non-empty bucket: ``by``, ``bucket``, ``n``."""
     valued = df.filter(F.col(col).isNotNull())
-    return bucket_assign(valued, col, by, buckets).groupBy(*by, "bucket").agg(F.count("*").alias("n"))
+    return bucket_assign(valued, col, by, buckets, range_of=range_of).groupBy(*by, "bucket").agg(
+        F.count("*").alias("n")
+    )
 
 
 def bucket_offsets(hist: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -72,14 +81,15 @@ def bucket_of_rank(offsets: DataFrame, k: Column, by: Sequence[str] = ()) -> Dat
     ).select(*by, "k", "bucket", "start_rank", (F.col("k") - F.col("start_rank")).alias("local_rank"))
 
 
-def bucket_group(df: DataFrame, col: str, by: Sequence[str] = (), buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def bucket_group(df: DataFrame, col: str, by: Sequence[str] = (), buckets: int = DEFAULT_BUCKETS,
+                 range_of: DataFrame | None = None) -> DataFrame:
     """Each bucket's multiset: ``by``, ``bucket``, ``value``, ``n`` (value with its multiplicity).
 
     Distinct values and their counts are aggregated, so a bucket is never held as a list.
     """
     valued = df.filter(F.col(col).isNotNull())
     return (
-        bucket_assign(valued, col, by, buckets)
+        bucket_assign(valued, col, by, buckets, range_of=range_of)
         .groupBy(*by, "bucket", F.col(col).alias("value"))
         .agg(F.count("*").alias("n"))
     )

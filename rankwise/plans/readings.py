@@ -139,34 +139,40 @@ def approx_quantiles_by_series(spark: SparkSession, folder: str, fractions=APPRO
     )
 
 
+def _raw(spark: SparkSession, folder: str) -> DataFrame:
+    """The same readings before de-duplication, for group ranges (copies change no extreme)."""
+    return reading_values(spark, folder, distinct=False)
+
+
 def minmax_normalize(spark: SparkSession, folder: str) -> DataFrame:
     """Each reading scaled to [0, 1] by its series' range: ``reading_id``, ``series``, ``norm``."""
-    return B.minmax_normalize(reading_values(spark, folder), "value", ["series"]).select(
+    return B.minmax_normalize(reading_values(spark, folder), "value", ["series"], range_of=_raw(spark, folder)).select(
         "reading_id", "series", "norm"
     )
 
 
 def bucket_assign(spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Each reading's equal-width bucket 0..10 within its series' range."""
-    return B.bucket_assign(reading_values(spark, folder), "value", ["series"], buckets).select(
+    return B.bucket_assign(reading_values(spark, folder), "value", ["series"], buckets,
+                           range_of=_raw(spark, folder)).select(
         "reading_id", "series", "bucket"
     )
 
 
 def bucket_histogram(spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Count per series and non-empty bucket: ``series``, ``bucket``, ``n``."""
-    return B.bucket_histogram(reading_values(spark, folder), "value", ["series"], buckets)
+    return B.bucket_histogram(reading_values(spark, folder), "value", ["series"], buckets, range_of=_raw(spark, folder))
 
 
 def bucket_offsets(spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Per series and non-empty bucket: ``n`` and ``start_rank`` (values in lower buckets)."""
-    hist = B.bucket_histogram(reading_values(spark, folder), "value", ["series"], buckets)
+    hist = B.bucket_histogram(reading_values(spark, folder), "value", ["series"], buckets, range_of=_raw(spark, folder))
     return B.bucket_offsets(hist, ["series"]).select("series", "bucket", "n", "start_rank")
 
 
 def bucket_of_rank(spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Per series, the bucket holding the lower median rank floor((n - 1) / 2) and the rank inside it."""
-    hist = B.bucket_histogram(reading_values(spark, folder), "value", ["series"], buckets)
+    hist = B.bucket_histogram(reading_values(spark, folder), "value", ["series"], buckets, range_of=_raw(spark, folder))
     offsets = B.bucket_offsets(hist, ["series"])
     total = F.sum("n").over(Window.partitionBy("series"))
     k = F.floor((total - 1) / 2)
@@ -178,12 +184,13 @@ def bucket_of_rank(spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCK
 def bucket_group(spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Every distinct value of each series with its bucket and multiplicity."""
     values = reading_values(spark, folder).withColumn("value", unsigned_zero(F.col("value")))
-    return B.bucket_group(values, "value", ["series"], buckets).select("series", "bucket", "value", "n")
+    return B.bucket_group(values, "value", ["series"], buckets, range_of=_raw(spark, folder)).select("series", "bucket", "value", "n")
 
 
 def _one_series_bucket(spark: SparkSession, folder: str, series: str, bucket: int) -> DataFrame:
     values = reading_values(spark, folder, series=series)
-    return B.bucket_lookup(B.bucket_assign(values, "value", ["series"]), bucket)
+    raw = reading_values(spark, folder, series=series, distinct=False)
+    return B.bucket_lookup(B.bucket_assign(values, "value", ["series"], range_of=raw), bucket)
 
 
 def bucket_lookup(spark: SparkSession, folder: str, series: str = "pump_current", bucket: int = 1) -> DataFrame:

@@ -23,11 +23,12 @@ def distinct_readings(spark: SparkSession, folder: str, *cols: str) -> DataFrame
 
 
 def reading_values(spark: SparkSession, folder: str, *cols: str, with_series: bool = True,
-                   series: str | None = None) -> DataFrame:
+                   series: str | None = None, distinct: bool = True) -> DataFrame:
     """Distinct readings that carry a value (and, by default, a series; optionally one series).
 
     Copies of a reading are identical, so the filters run before the de-duplication and
-    reach the Parquet scan.
+    reach the Parquet scan. ``distinct=False`` skips the de-duplication, for statistics
+    that copies cannot change (minimum, maximum).
     """
     wanted = ["reading_id", "series", "value", *[c for c in cols if c not in ("reading_id", "series", "value")]]
     df = read_table(spark, folder, "readings").select(*wanted).filter(F.col("value").isNotNull())
@@ -35,7 +36,7 @@ def reading_values(spark: SparkSession, folder: str, *cols: str, with_series: bo
         df = df.filter(F.col("series").isNotNull())
     if series is not None:
         df = df.filter(F.col("series") == F.lit(series))
-    return df.dropDuplicates(["reading_id"])
+    return df.dropDuplicates(["reading_id"]) if distinct else df
 
 
 def distinct_matrix_rows(spark: SparkSession, folder: str, *matrices: str) -> DataFrame:

@@ -12,6 +12,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -38,7 +39,9 @@ def read_batches(spark: SparkSession, root: str, schema: str, upto: int | None =
     """All rows written by ``write_batch`` (up to and including batch ``upto``)."""
     try:
         df = spark.read.schema(f"{schema}, batch BIGINT").parquet(root)
-    except Exception:  # nothing written yet
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
         return spark.createDataFrame([], schema)
     if upto is not None:
         df = df.filter(F.col("batch") <= upto)
@@ -54,7 +57,9 @@ def latest_version(spark: SparkSession, root: str, schema: str, before: int | No
     """The newest result version (strictly older than ``before`` when given), or an empty table."""
     try:
         versions = spark.read.schema(f"{schema}, v BIGINT").parquet(root)
-    except Exception:
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
         return spark.createDataFrame([], schema)
     if before is not None:
         versions = versions.filter(F.col("v") < before)

@@ -95,3 +95,37 @@ def test_text_median_stream_restarts(spark, odd):
     got = latest_version(spark, f"{out}/t/result", XS.DATASET_MEDIAN_SCHEMA).collect()
     expected = duck(odd).execute(reference_sql()["stream_text_median_by_dataset"]).fetchall()
     assert compare(got, expected) == []
+
+
+def test_hourly_median_drops_only_late_readings(spark, sf0001):
+    import pyarrow.compute as pc
+
+    landing = tempfile.mkdtemp(prefix="rankwise-landing-")
+    out = tempfile.mkdtemp(prefix="rankwise-out-")
+    t = pq.read_table(os.path.join(sf0001, "readings.parquet"))
+    t = t.take(pc.sort_indices(t, sort_keys=[("arrived_at", "ascending")]))
+    n = t.num_rows
+    for i in range(4):
+        pq.write_table(t.slice(n * i // 4, n * (i + 1) // 4 - n * i // 4), os.path.join(landing, f"readings-{i:03d}.parquet"))
+    ck = tempfile.mkdtemp(prefix="rankwise-ck-")
+    run_until_caught_up(RS.start_hourly_median_late(spark, landing, out, ck, max_files=1))
+    got = read_batches(spark, out, RS.HOURLY_SCHEMA).collect()
+    assert got
+    exact = {
+        (s, h.replace(tzinfo=None)): (cnt, med)
+        for s, h, cnt, med in duck(sf0001).execute(
+            "SELECT series, date_trunc('hour', taken_at AT TIME ZONE 'UTC') AS h, count(*), median(value) "
+            "FROM (SELECT DISTINCT reading_id, series, value, taken_at FROM readings) "
+            "WHERE series IS NOT NULL AND value IS NOT NULL GROUP BY 1, 2"
+        ).fetchall()
+    }
+    keys = [(r["series"], r["hour"]) for r in got]
+    assert len(keys) == len(set(keys))
+    complete = 0
+    for r in got:
+        cnt, med = exact[(r["series"], r["hour"].replace(tzinfo=None))]
+        assert r["n"] <= cnt
+        if r["n"] == cnt:
+            complete += 1
+            assert r["median"] == med or abs(r["median"] - med) <= 1e-12 * abs(med)
+    assert complete > 0

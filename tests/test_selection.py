@@ -128,3 +128,16 @@ def test_large_state_goes_through_the_scratch_folder(spark, monkeypatch):
 
     ranked = row_positions(df.withColumn("id", F.monotonically_increasing_id()), [F.col("value"), F.col("id")], ["g"])
     assert ranked.groupBy("g").agg(F.max("pos").alias("m"), F.count("*").alias("c")).filter("m != c - 1").count() == 0
+
+
+def test_converges_on_values_spanning_every_magnitude(spark):
+    """Exponentially spaced values of both signs, down to subnormals: many log-space
+    rounds, then linear ones, and still the exact order statistics."""
+    values = [2.0 ** e for e in range(-1070, 1020, 41)] + [-(2.0 ** e) for e in range(-1000, 1000, 53)] + [0.0, 5e-324]
+    df = frame(spark, values, parts=4)
+    ordered = sorted(values)
+    n = len(ordered)
+    ranks = {f"r{i}": (lambda c, i=i: F.lit(i)) for i in (0, 1, n // 3, n // 2, n - 2, n - 1)}
+    row = select_ranks(df, [], "value", ranks, buckets=3, candidate_limit=4).first()
+    for i in (0, 1, n // 3, n // 2, n - 2, n - 1):
+        assert row[f"r{i}"] == ordered[i]

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from rankwise.llm.batches import add_columns
 from rankwise.sources.tables import read_table
 
-SAMPLE = 8000
+SAMPLE = 6000
 BITS = 20
 PREFIXES = (3, 4, 5, 6)
 THRESHOLD = 0.7
@@ -102,17 +102,16 @@ def fit(features: list[np.ndarray], toxic: np.ndarray, before: list[np.ndarray],
     if not 0 < toxic.sum() < n:
         share = min(max(toxic_share, 1e-3), 1 - 1e-3)
         return WordModel(np.zeros(size, np.float32), float(np.log(share / (1 - share))))
-    row, feature = rows_of(features)
-    pairs = np.unique(row << BITS | feature)
-    texts = [np.bincount(pairs[toxic[pairs >> BITS] == k] & size - 1, minlength=size) for k in (0, 1)]
-    used = np.flatnonzero((texts[0] + texts[1] >= 3) & (texts[0] <= common * (n - toxic.sum())))
+    texts = np.zeros((2, size), dtype=np.int32)
+    for own, label in zip(features, toxic.astype(int), strict=True):
+        texts[label][np.unique(own)] += 1
+    used = np.flatnonzero((texts.sum(axis=0) >= 3) & (texts[0] <= common * (n - toxic.sum())))
     place = np.full(size, len(used))  # features left out share a last place, whose weight stays 0
     place[used] = np.arange(len(used))
     columns = len(used) + 1
 
     def matrix(lists: list[np.ndarray]):
-        r, f = rows_of(lists)
-        r, f = r[place[f] < len(used)], place[f][place[f] < len(used)]
+        r, f = rows_of([own[own < len(used)] for own in (place[x] for x in lists)])
         return lambda w: np.bincount(r, w[f], n), lambda x: np.bincount(f, x[r], columns)
 
     (times, back), (times_b, back_b), (times_a, back_a) = map(matrix, (features, before, after))
@@ -162,8 +161,8 @@ def train(labelled: DataFrame, sample: int = SAMPLE) -> WordModel:
         return of
 
     added = "features array<int>, before array<int>, after array<int>"
-    data = add_columns(chosen[0].unionByName(chosen[1]), describe, added, ["toxic"]).toArrow()
-    columns = [[np.asarray(x.values.to_numpy(), dtype=np.int32) for x in data.column(c)] or [np.zeros(0, np.int32)] for c in ("features", "before", "after")]
+    data = add_columns(chosen[0].unionByName(chosen[1]).repartition(32), describe, added, ["toxic"]).toArrow()
+    columns = [[x.values.to_numpy() for x in data.column(c)] for c in ("features", "before", "after")]
     toxic = data.column("toxic").to_numpy().astype(bool)
     return fit(columns[0], toxic, *columns[1:], counts.get(1, 0) / max(1, sum(counts.values())))
 

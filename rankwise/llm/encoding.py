@@ -14,6 +14,7 @@ from array import array
 from collections.abc import Iterable, Sequence
 from functools import lru_cache
 from itertools import chain
+from unicodedata import is_normalized
 
 import numpy as np
 from pyspark.sql import SparkSession
@@ -38,10 +39,10 @@ def shared_tokenizer(spark: SparkSession, path: str | None = None):
 
 
 def drops_white_space(definition: str) -> bool:
-    """Whether the tokenizer's first split removes everything its pattern does not match, blanks included."""
-    splits = (json.loads(definition).get("pre_tokenizer") or {})
-    first = (splits.get("pretokenizers") or [splits])[0]
-    return first.get("type") == "Split" and first.get("behavior") == "Removed" and bool(first.get("invert"))
+    """Whether the tokenizer keeps only the runs its pattern matches, letters together, and spells them as bytes."""
+    steps = (json.loads(definition).get("pre_tokenizer") or {}).get("pretokenizers") or [{}]
+    return ([s.get("type") for s in steps] == ["Split", "ByteLevel"] and steps[0]["behavior"] == "Removed" and steps[0]["invert"]
+            and r"[\p{L}]+" in steps[0]["pattern"].get("Regex", ""))
 
 
 @lru_cache(maxsize=2)
@@ -50,6 +51,16 @@ def encoder(definition: str) -> TextEncoder:
     return TextEncoder(definition)
 
 
+class ByteLetters(dict):
+    """How byte-level tokenizers spell each character, by code point; asked of the library once each."""
+
+    def __missing__(self, code: int) -> str:
+        from tokenizers.pre_tokenizers import ByteLevel
+
+        self[code] = "".join(part for part, _ in ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(chr(code)))
+        return self[code]
+
+
 class TextEncoder:
     """Encodes texts as little-endian unsigned 32-bit ids, optionally with character spans."""
 
@@ -65,6 +76,8 @@ class TextEncoder:
         self.ids: dict[str, bytes] = {}
         self.stems: dict[str, bytes] = {}
         self.spans: dict[str, bytes] = {}
+        self.span_stems: dict[str, bytes] = {}
+        self.letters = ByteLetters()
         self.ends = dict(zip(".,", self._encode_stems([".", ","]), strict=True))
 
     def _look_up(self, pieces: Sequence[str], table: dict[str, bytes], encode) -> list[bytes]:
@@ -79,23 +92,47 @@ class TextEncoder:
             table.update((p, f) for p, f in fresh.items() if len(p) <= LONGEST_KEPT)
         return found
 
-    def _encode_ids(self, pieces: list[str]) -> Iterable[bytes]:
-        """Ids of unknown pieces. Words that differ only in case or in a final stop or comma share one encoding."""
+    def _by_stem(self, pieces: list[str], table: dict[str, bytes], encode, end) -> Iterable[bytes]:
+        """Entries of unknown pieces. Words that differ only in case or in a final stop or comma share one."""
         stems = [p[:-1] if p[-1:] in (".", ",") and p[-2:-1].isalpha() else p for p in pieces]
-        plain = [s if "\u03a3" in s else s.lower() for s in stems]  # a final capital sigma has its own lower case
-        ids = self._look_up(plain, self.stems, self._encode_stems)
-        return (i if len(s) == len(p) else i + self.ends[p[-1]] for i, s, p in zip(ids, stems, pieces, strict=True))
+        lower = [s if "\u03a3" in s or len(s.lower()) != len(s) else s.lower() for s in stems]  # a final sigma has its own lower case
+        found = self._look_up(lower, table, encode)
+        return (f if len(s) == len(p) else f + end(p) for f, s, p in zip(found, stems, pieces, strict=True))
 
-    def _encode_stems(self, pieces: list[str]) -> Iterable[bytes]:
-        for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False):
-            yield array("I", e.ids).tobytes()
+    def _encode_ids(self, pieces: list[str]) -> Iterable[bytes]:
+        return self._by_stem(pieces, self.stems, self._encode_stems, lambda p: self.ends[p[-1]])
 
     def _encode_spans(self, pieces: list[str]) -> Iterable[bytes]:
-        for e in self.tokenizer.encode_batch(pieces, add_special_tokens=False):
-            rows = np.empty((len(e.ids), 3), dtype="<u4")
-            if len(rows):
-                rows[:, 0], rows[:, 1:] = e.ids, e.offsets
-            yield rows.tobytes()
+        end = lambda p: self.ends[p[-1]] + array("I", (len(p) - 1, len(p))).tobytes()
+        return self._by_stem(pieces, self.span_stems, self._encode_span_stems, end)
+
+    def _merge(self, pieces: list[str], encode) -> Iterable:
+        """Tokens of pieces. One of lower-case letters only, in normal form, stays whole in every step
+        before the merges, so it can go to the merges at once."""
+        merge, letters = self.tokenizer.model.tokenize, self.letters
+        plain = [p.isalpha() and p == p.lower() and (p.isascii() or is_normalized("NFC", p)) for p in pieces]
+        rest = iter(encode([p for p, w in zip(pieces, plain, strict=True) if not w], add_special_tokens=False))
+        return ((merge(p if p.isascii() else p.translate(letters)), True) if whole else (next(rest), False)
+                for p, whole in zip(pieces, plain, strict=True))
+
+    def _encode_stems(self, pieces: list[str]) -> Iterable[bytes]:
+        for found, merged in self._merge(pieces, self.tokenizer.encode_batch_fast):
+            yield array("I", [t.id for t in found] if merged else found.ids).tobytes()
+
+    def _encode_span_stems(self, pieces: list[str]) -> Iterable[bytes]:
+        for p, (found, merged) in zip(pieces, self._merge(pieces, self.tokenizer.encode_batch), strict=True):
+            if not merged:
+                rows = [(i, a, b) for i, (a, b) in zip(found.ids, found.offsets, strict=True)]
+            elif p.isascii():
+                rows = [(t.id, *t.offsets) for t in found]
+            else:  # merges count bytes: a token covers every character it has a byte of
+                at = [i for i, c in enumerate(p) for _ in c.encode()]
+                rows, byte = [], 0
+                for t in found:
+                    size = len(t.value.removesuffix("</w>"))
+                    rows.append((t.id, at[byte], at[byte + size - 1] + 1))
+                    byte += size
+            yield array("I", chain.from_iterable(rows)).tobytes()
 
     def encode(self, texts: Sequence[str | None]) -> list[bytes]:
         """The ids of each text as bytes; a null text has none."""

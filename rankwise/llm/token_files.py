@@ -40,16 +40,17 @@ BLOCKS = ("part int, block int, first long, n_tokens long, payload binary, state
 
 
 def encode_documents(docs: DataFrame, end_id: int, tokenizer: str | None = None) -> DataFrame:
-    """``doc_id`` and ``ids`` (little-endian unsigned 32-bit, closed by ``end_id``) of every text."""
+    """``doc_id`` and ``ids`` (little-endian unsigned 16-bit, closed by ``end_id``) of every text."""
     definition = shared_tokenizer(docs.sparkSession, tokenizer)
-    end = np.array([end_id], dtype="<u4").tobytes()
+    if encoder(definition.value).tokenizer.get_vocab_size() > 1 << 16:
+        raise ValueError("token files hold vocabularies of up to 65,536 ids")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = encoder(definition.value)
         for batch in batches:
             texts = batch.column("text").to_pylist()
             for i, j in text_groups(texts):
-                ids = [x + end for x in coder.encode(texts[i:j])]
+                ids = [np.append(np.frombuffer(x, dtype="<u4").astype("<u2"), np.uint16(end_id)).tobytes() for x in coder.encode(texts[i:j])]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(i, j - i), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
@@ -63,7 +64,7 @@ def count_ids(encoded: DataFrame) -> DataFrame:
         total = np.zeros(0, dtype=np.int64)
         for batch in batches:
             for ids in batch.column("ids"):
-                more = np.bincount(np.frombuffer(ids.as_buffer(), dtype="<u4"), minlength=len(total))
+                more = np.bincount(np.frombuffer(ids.as_buffer(), dtype="<u2"), minlength=len(total))
                 more[:len(total)] += total
                 total = more
         seen = np.flatnonzero(total)
@@ -156,16 +157,16 @@ def write_token_files(docs: DataFrame, path: str, end_id: int = 1, tokenizer: st
         held: list[tuple[int | None, bytes]] = []
 
         def close() -> pa.RecordBatch:
-            joined = b"".join(ids for _, ids in held)
-            payload, states = encode_block(np.frombuffer(joined, dtype="<u4"), tables)
+            ids = np.frombuffer(b"".join(ids for _, ids in held), dtype="<u2").astype("<u4")
+            payload, states = encode_block(ids, tables)
             row = {"part": part, "block": block, "first": first, "n_tokens": size, "payload": payload, "states": states,
-                   "crc32": zlib.crc32(joined), "doc_ids": [d for d, _ in held], "doc_tokens": [len(i) // 4 for _, i in held]}
+                   "crc32": zlib.crc32(ids), "doc_ids": [d for d, _ in held], "doc_tokens": [len(i) // 2 for _, i in held]}
             return pa.RecordBatch.from_pylist([row], schema=BLOCK_SCHEMA)
 
         for batch in batches:
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), batch.column("ids").to_pylist(), strict=True):
                 held.append((doc_id, ids))
-                size += len(ids) // 4
+                size += len(ids) // 2
                 if size >= BLOCK_TOKENS:
                     yield close()
                     block, first, size = block + 1, first + size, 0

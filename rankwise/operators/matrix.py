@@ -4,11 +4,11 @@ A table may hold many matrices side by side, told apart by a key column. The hea
 products never shuffle the rows:
 
 * ``gram_matrix`` (AᵀA): every task accumulates XᵀX of its rows per matrix with NumPy
-  inside ``mapInArrow`` and emits d partial rows per matrix; Spark then sums the partials
-  per (matrix, row of G). The transpose is never formed and no n × n object exists.
-* ``multiply_rows`` (A·M for a small M): M, whose size is bounded by d², is sent to
-  the tasks as a broadcast variable after a size check, and each Arrow batch is multiplied
-  in one BLAS call. Beyond the size limit an exact cell-join plan is used instead.
+  inside ``mapInArrow`` and emits d partial rows per matrix; a second pass adds these up as
+  they arrive, per (matrix, row of G). The transpose is never formed and no n × n object exists.
+* ``multiply_rows`` (A·M for a small M): M, whose size depends on A's width alone, is sent to
+  the tasks as a broadcast variable, and each Arrow batch is multiplied in one BLAS call. Many
+  matrices are served by several broadcasts of bounded size.
 * ``aata`` evaluates A·Aᵀ·A as A·(AᵀA): two passes over A and an intermediate of d² cells.
 
 Validity (no null or empty rows, no null cells, one width) is computed per matrix with one
@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,14 +29,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rankwise.operators.ranking import row_positions, top_k
+from rankwise.session import materialize
 
 # The NumPy kernels below run in Python workers that may not have this package on their
 # path, so this module's functions travel by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Upper bound on the cells of small matrices (G, Gᵏ, a right-hand factor) that may be
-# collected and broadcast to the tasks: 16 M doubles, 128 MB.
-MAX_BROADCAST_CELLS = 16_000_000
+# Cells of small matrices (G, Gᵏ) that one broadcast holds: 16 M doubles, 128 MB. Any number of
+# matrices is served by several broadcasts; one wider than 4,000 columns gets a broadcast of its own.
+BROADCAST_CELLS = 16_000_000
 
 # ---------------------------------------------------------------------------------------
 # Shape and validity
@@ -172,6 +174,29 @@ def _gram_partials(key_cols: Sequence[str], vec: str, centers: Mapping | None):
     return run
 
 
+def _add_partials(key_cols: Sequence[str]):
+    """Adds up partial rows as they arrive; a task keeps one running row per matrix and index."""
+    names = [*key_cols, "i"]
+
+    def run(batches):
+        acc: dict = {}
+        types: dict = {}
+        for batch in batches:
+            types = {k: batch.schema.field(k).type for k in names}
+            flat, offsets = _batch_rows(batch, batch.schema.names.index("part"))
+            for r, kv in enumerate(zip(*(batch.column(k).to_pylist() for k in names))):
+                part = flat[offsets[r]:offsets[r + 1]]
+                if kv in acc:
+                    acc[kv] += part
+                else:
+                    acc[kv] = part.copy()
+        for kv, row in acc.items():
+            cols = {k: pa.array([v], type=types[k]) for k, v in zip(names, kv)}
+            yield pa.RecordBatch.from_pydict(cols | {"row": _list_column(row[None, :])})
+
+    return run
+
+
 def _row_products(key_cols: Sequence[str], id_col: str, vec: str, factors):
     """Each row times its matrix's broadcast factor, one BLAS call per batch and matrix."""
     key_cols = list(key_cols)
@@ -227,12 +252,8 @@ def gram_rows(rows: DataFrame, by: Sequence[str] = ("matrix",), vec: str = "vec"
                                  T.StructField("part", T.ArrayType(T.DoubleType()))]
     )
     partials = rows.select(*by, vec).mapInArrow(_gram_partials(by, vec, centers), part_schema)
-    total = F.aggregate(
-        F.collect_list("part"),
-        F.array_repeat(F.lit(0.0), F.max(F.size("part"))),
-        lambda acc, x: F.zip_with(acc, x, lambda a, b: a + b),
-    )
-    return partials.groupBy(*by, "i").agg(total.alias("row"))
+    row_schema = T.StructType(part_schema.fields[:-1] + [T.StructField("row", T.ArrayType(T.DoubleType()))])
+    return partials.repartition(*by, "i").mapInArrow(_add_partials(by), row_schema)
 
 
 def gram_matrix(rows: DataFrame, by: Sequence[str] = ("matrix",), vec: str = "vec",
@@ -247,13 +268,9 @@ def gram_matrix(rows: DataFrame, by: Sequence[str] = ("matrix",), vec: str = "ve
 def collect_small(cells_rows: DataFrame, by: Sequence[str], label: str = "matrix", square: bool = False) -> dict:
     """Collect row-form small matrices (``by``, ``i``, ``row``) into {key tuple: ndarray}.
 
-    Fails when their total size exceeds ``MAX_BROADCAST_CELLS``; these matrices are
-    d × d summaries whose size does not grow with the number of rows.
+    These are d × d summaries whose size does not grow with the number of rows.
     """
     by = list(by)
-    size = cells_rows.agg(F.coalesce(F.sum(F.size("row")), F.lit(0))).first()[0]
-    if size > MAX_BROADCAST_CELLS:
-        raise OverflowError(f"{label} has {size} cells, above the broadcast limit")
     mats: dict = {}
     for r in cells_rows.collect():
         kv = tuple(r[c] for c in by)
@@ -276,9 +293,6 @@ def multiply_rows(rows: DataFrame, factors: Mapping, by: Sequence[str] = ("matri
     """
     by = list(by)
     spark = rows.sparkSession
-    total = sum(int(m.size) for m in factors.values())
-    if total > MAX_BROADCAST_CELLS:
-        raise OverflowError(f"right-hand factors have {total} cells, above the broadcast limit")
     bc = spark.sparkContext.broadcast({k: np.ascontiguousarray(m) for k, m in factors.items()})
     schema = T.StructType(
         _key_fields(rows, by)
@@ -287,31 +301,29 @@ def multiply_rows(rows: DataFrame, factors: Mapping, by: Sequence[str] = ("matri
     return rows.select(*by, id_col, vec).mapInArrow(_row_products(by, id_col, vec, bc), schema)
 
 
-def multiply_by_cells(rows: DataFrame, cells: DataFrame, by: Sequence[str] = ("matrix",),
-                      id_col: str = "row_id", vec: str = "vec") -> DataFrame:
-    """Row-times-matrix with the right factor as cells (``by``, ``i``, ``j``, ``value``).
-
-    Exact fallback for factors too large to broadcast: the rows are exploded into cells
-    and joined with the factor on (matrix, inner index), then summed per output cell.
-    """
-    by = list(by)
-    left = rows.select(*by, id_col, F.posexplode(vec).alias("t", "x"))
-    right = cells.select(*by, F.col("i").alias("t"), "j", F.col("value").alias("g"))
-    prod = left.join(right, [*by, "t"]).groupBy(*by, id_col, "j").agg(F.sum(F.col("x") * F.col("g")).alias("v"))
-    return prod.groupBy(*by, id_col).agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("j", "v"))), lambda s: s["v"]).alias(vec)
-    )
-
-
 def aata(rows: DataFrame, by: Sequence[str] = ("matrix",), id_col: str = "row_id",
          vec: str = "vec", power: int = 1) -> DataFrame:
     """A·(AᵀA)ᵏ per valid matrix, one output row per input row (``power`` = k >= 1)."""
     if power < 1:
         raise ValueError("power must be at least 1")
     by = list(by)
-    g = collect_small(gram_rows(rows, by, vec), by, "AᵀA", square=True)
-    factors = {kv: np.linalg.matrix_power(m, power) for kv, m in g.items()}
-    return multiply_rows(rows, factors, by, id_col, vec)
+    grams = materialize(gram_rows(rows, by, vec), "gram")
+    groups, cells = [[]], 0
+    for r in grams.groupBy(*by).agg(F.sum(F.size("row")).alias("_cells")).collect():
+        if groups[-1] and cells + r["_cells"] > BROADCAST_CELLS:
+            groups.append([])
+            cells = 0
+        groups[-1].append(tuple(r[c] for c in by))
+        cells += r["_cells"]
+    products = []
+    for keys in groups:
+        own, g = rows, grams
+        if len(groups) > 1:
+            chosen = F.broadcast(rows.sparkSession.createDataFrame(keys, T.StructType(_key_fields(rows, by))))
+            own, g = rows.join(chosen, by, "left_semi"), grams.join(chosen, by, "left_semi")
+        factors = {kv: np.linalg.matrix_power(m, power) for kv, m in collect_small(g, by, "AᵀA", square=True).items()}
+        products.append(multiply_rows(own, factors, by, id_col, vec))
+    return reduce(DataFrame.unionByName, products)
 
 
 # ---------------------------------------------------------------------------------------

@@ -43,7 +43,7 @@ CANDIDATE_LIMIT = 200_000
 RankFn = Callable[[Column], Column]
 
 _INF = float("inf")
-_ALL = "_all_rows"
+_KEY = "_group"
 
 
 def _spread(x: Column) -> Column:
@@ -84,7 +84,8 @@ def select_ranks(
     ``values`` holds the group columns ``by`` and a numeric ``value`` column; nulls are
     ignored and duplicates count. ``ranks`` maps an output column name to a function of the
     group's value count ``n`` giving the rank. Returns one row per group with at least one
-    value: ``by``, ``n`` and one column per rank name (null for a rank outside 0..n-1).
+    value: ``by``, ``n`` and one column per rank name (null for a rank outside 0..n-1). Nulls
+    in group columns form groups too. NaN and infinite values raise ``ValueError``.
 
     The input is read a few times (one pass per round), so it must be deterministic; it is
     persisted for the duration of the call. ``min_rounds`` keeps at least that many
@@ -93,11 +94,10 @@ def select_ranks(
     if buckets < 2:
         raise ValueError("buckets must be at least 2")
     by = list(by)
-    key = by or [_ALL]
-    vals = values.select(*[F.col(c) for c in by], F.col(value).cast("double").alias("_v"))
+    key = [_KEY]  # one struct: its name can't clash, and unlike a bare null, a null inside equals itself in joins
+    group = F.struct(*[F.col(c) for c in by]) if by else F.struct(F.lit(0))
+    vals = values.select(group.alias(_KEY), F.col(value).cast("double").alias("_v"))
     vals = vals.filter(F.col("_v").isNotNull())
-    if not by:
-        vals = vals.withColumn(_ALL, F.lit(0))
     vals = vals.persist(StorageLevel.MEMORY_AND_DISK)
     spark = values.sparkSession
     try:
@@ -116,6 +116,10 @@ def select_ranks(
             ),
             "select-targets",
         )
+        endless = ~(F.abs("lo") < _INF) | ~(F.abs("hi") < _INF) | F.isnan("hi")
+        if (not targets.filter(endless).isEmpty() if target_rows is None
+                else any(not (abs(r["lo"]) < _INF and abs(r["hi"]) < _INF) for r in target_rows)):
+            raise ValueError(f"{value} has NaN or infinite values, which have no place among exact ranks")
         state_schema = T.StructType(
             [vals.schema[c] for c in key]
             + [T.StructField("k", T.LongType()), T.StructField("lo", T.DoubleType()),
@@ -204,10 +208,10 @@ def select_ranks(
         names = list(ranks)
         long = targets.join(found, [*key, "k"], "left")
         wide = long.groupBy(*key, "n").pivot("name", names).agg(F.first("value"))
-        result, _ = pin(wide.select(*key, "n", *names), "select-result")
+        result, _ = pin(wide.select(*[F.col(_KEY)[c].alias(c) for c in by], "n", *names), "select-result")
     finally:
         vals.unpersist()
-    return result.drop(_ALL) if not by else result
+    return result
 
 
 def _median_ranks() -> dict[str, RankFn]:

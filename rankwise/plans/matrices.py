@@ -82,14 +82,9 @@ def matrix_multiply(spark: SparkSession, folder: str, a: str = "r_embed", b: str
         return spark.createDataFrame([], "row_id BIGINT, vec ARRAY<DOUBLE>")
     right = valid.filter(F.col("matrix") == F.lit(b)).select("row_id", "vec")
     left = valid.filter(F.col("matrix") == F.lit(a))
-    k, m = dims[b]
-    if k * m <= M.MAX_BROADCAST_CELLS:
-        # B is small by this check: order its rows on the driver and broadcast it.
-        factor = np.array([r["vec"] for r in sorted(right.collect(), key=lambda r: r["row_id"])], dtype=np.float64)
-        return M.multiply_rows(left, {(a,): factor}, KEY).select("row_id", "vec")
-    pos = M.renumber_rows(right.withColumn("matrix", F.lit(a)), KEY)
-    cells = pos.select("matrix", F.col("pos").cast("int").alias("i"), F.posexplode("vec").alias("j", "value"))
-    return M.multiply_by_cells(left, cells, KEY).select("row_id", "vec")
+    # B is as tall as A is wide, so its size doesn't grow with A's rows: order it on the driver and broadcast it.
+    factor = np.array([r["vec"] for r in sorted(right.collect(), key=lambda r: r["row_id"])], dtype=np.float64)
+    return M.multiply_rows(left, {(a,): factor}, KEY).select("row_id", "vec")
 
 
 def column_medians(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,13 +21,12 @@ from rankwise.session import scratch_path
 
 
 def table_stream(spark: SparkSession, landing: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A file stream of the Parquet files ``<landing>/<table>*.parquet``."""
-    pattern = f"{table}*.parquet"
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(landing).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    """A file stream of ``<landing>/<table>*.parquet``; each match is a file or a folder of part files."""
+    arrivals = f"{landing.rstrip('/')}/{table}*.parquet"
+    reader = spark.readStream.schema(spark.read.parquet(arrivals).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(landing)
+    return reader.parquet(arrivals)
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
@@ -50,13 +49,16 @@ def read_batches(spark: SparkSession, root: str, schema: str, upto: int | None =
 
 def write_version(df: DataFrame, root: str, batch_id: int) -> None:
     """Write a full result version under ``root/v=<id>`` (replays overwrite)."""
-    df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/v={batch_id}")
+    root = root.rstrip("/")
+    df.write.mode("overwrite").parquet(f"{root}/v={batch_id}")
+    df.sparkSession.range(1).coalesce(1).write.mode("overwrite").parquet(f"{root}-versions/v={batch_id}")  # also for an empty result
 
 
 def latest_version(spark: SparkSession, root: str, schema: str, before: int | None = None) -> DataFrame:
     """The newest result version (strictly older than ``before`` when given), or an empty table."""
+    root = root.rstrip("/")
     try:
-        versions = spark.read.schema(f"{schema}, v BIGINT").parquet(root)
+        versions = spark.read.schema("id BIGINT, v BIGINT").parquet(f"{root}-versions")
     except AnalysisException as err:
         if "PATH_NOT_FOUND" not in str(err):
             raise
@@ -66,7 +68,7 @@ def latest_version(spark: SparkSession, root: str, schema: str, before: int | No
     newest = versions.agg(F.max("v")).first()[0]
     if newest is None:
         return spark.createDataFrame([], schema)
-    return versions.filter(F.col("v") == newest).drop("v")
+    return spark.read.schema(schema).parquet(f"{root}/v={newest}")
 
 
 def run_until_caught_up(query: StreamingQuery) -> None:

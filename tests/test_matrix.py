@@ -73,10 +73,20 @@ def test_covariance_matches_numpy(spark):
         assert v == pytest.approx(ref[i, j], rel=1e-9, abs=1e-9)
 
 
-def test_cell_join_fallback_matches_broadcast(spark):
-    df = rows(spark, "M1", FIXTURES["M1"])
-    g_rows = M.gram_rows(df, ["matrix"])
-    cells = M.gram_matrix(df)
-    wide = {r["row_id"]: r["vec"] for r in M.multiply_by_cells(df, cells).collect()}
-    narrow = {r["row_id"]: r["vec"] for r in M.multiply_rows(df, M.collect_small(g_rows, ["matrix"])).collect()}
-    assert wide == narrow
+def test_many_wide_matrices_exceed_no_limit(spark):
+    """Seventeen one-row matrices, 1,000 wide: more cells of AᵀA than one broadcast holds."""
+    data = spark.range(17).selectExpr("concat('w', id) AS matrix", "id AS row_id", "transform(sequence(1, 1000), x -> double(x % 7 + id)) AS vec")
+    out = {r["row_id"]: r["vec"] for r in M.aata(data.repartition(5)).collect()}
+    assert len(out) == 17
+    for i, vec in out.items():
+        a = np.arange(1, 1001) % 7 + float(i)
+        assert np.allclose(vec, a * (a @ a))
+
+
+def test_gram_adds_partials_of_many_partitions(spark):
+    a = np.random.default_rng(5).normal(size=(300, 3))
+    data = rows(spark, "p", a.tolist()).repartition(60)
+    plan = M.gram_rows(data)
+    assert "collect_list" not in plan._jdf.queryExecution().toString()
+    got = {r["i"]: r["row"] for r in plan.collect()}
+    assert np.allclose([got[i] for i in range(3)], a.T @ a)

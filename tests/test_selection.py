@@ -141,3 +141,15 @@ def test_converges_on_values_spanning_every_magnitude(spark):
     row = select_ranks(df, [], "value", ranks, buckets=3, candidate_limit=4).first()
     for i in (0, 1, n // 3, n // 2, n - 2, n - 1):
         assert row[f"r{i}"] == ordered[i]
+
+
+@pytest.mark.parametrize("bad", [float("inf"), float("-inf"), float("nan")])
+def test_values_without_a_rank_are_refused(spark, bad):
+    with pytest.raises(ValueError, match="infinite"):
+        grouped_median(spark.createDataFrame([(1.0,), (bad,), (2.0,)], "x double"), [], "x", candidate_limit=1)
+
+
+def test_null_groups_and_any_column_name(spark):
+    rows = [(None, 1, 1.0), (None, 1, 3.0), ("a", 1, 5.0), ("a", None, 7.0)]
+    got = grouped_median(spark.createDataFrame(rows, "k string, lo int, name double"), ["k", "lo"], "name").collect()
+    assert {(r["k"], r["lo"]): r["median"] for r in got} == {(None, 1): 2.0, ("a", 1): 5.0, ("a", None): 7.0}

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 
 from oracle import compare, duck
 from rankwise.plans.sql import reference_sql
+from rankwise.streaming import common
 from rankwise.streaming.common import latest_version, read_batches, run_until_caught_up
 from rankwise.streaming import readings_stream as RS
 from rankwise.streaming import text_stream as XS
@@ -129,3 +130,18 @@ def test_hourly_median_drops_only_late_readings(spark, sf0001):
             complete += 1
             assert r["median"] == med or abs(r["median"] - med) <= 1e-12 * abs(med)
     assert complete > 0
+
+
+def test_streams_read_tables_stored_as_folders(spark, tmp_path):
+    spark.range(50).repartition(3).write.parquet(f"{tmp_path}/land/readings.parquet")
+    query = (common.table_stream(spark, f"{tmp_path}/land", "readings").writeStream.trigger(availableNow=True)
+             .option("checkpointLocation", f"{tmp_path}/state").format("parquet").start(f"{tmp_path}/out"))
+    common.run_until_caught_up(query)
+    assert spark.read.parquet(f"{tmp_path}/out").count() == 50
+
+
+def test_an_empty_version_replaces_an_older_one(spark, tmp_path):
+    common.write_version(spark.range(3), f"{tmp_path}/result", 1)
+    common.write_version(spark.range(0), f"{tmp_path}/result", 2)
+    assert common.latest_version(spark, f"{tmp_path}/result", "id BIGINT").count() == 0
+    assert common.latest_version(spark, f"{tmp_path}/result", "id BIGINT", before=2).count() == 3

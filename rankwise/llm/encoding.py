@@ -1,9 +1,10 @@
-"""Token ids of whole texts, encoded once per distinct word and worker.
+"""Token ids of whole texts, encoded once per distinct word.
 
 A byte-pair tokenizer that drops white space can never merge across a blank, so the ids of a
 text are the ids of its blank-separated pieces in order. Natural text repeats its words, which
-makes a bounded table of already encoded pieces several times faster than encoding every text
-from scratch, with the same ids. ``TextEncoder`` checks that its tokenizer has this property.
+makes it several times faster to encode the distinct pieces of many texts, less those a bounded
+table already holds, and to lay out their ids by Arrow. ``TextEncoder`` checks that its tokenizer
+has this property.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from itertools import chain
 from unicodedata import is_normalized
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
 WORD_TABLE = "word_bpe_49k.json"  # the vocabulary file used when none is named
@@ -39,9 +42,12 @@ def shared_tokenizer(spark: SparkSession, path: str | None = None):
 
 
 def drops_white_space(definition: str) -> bool:
-    """Whether the tokenizer keeps only the runs its pattern matches, letters together, and spells them as bytes."""
-    steps = (json.loads(definition).get("pre_tokenizer") or {}).get("pretokenizers") or [{}]
-    return ([s.get("type") for s in steps] == ["Split", "ByteLevel"] and steps[0]["behavior"] == "Removed" and steps[0]["invert"]
+    """Whether the tokenizer ignores case, keeps only the runs its pattern matches, letters together, and
+    spells them as bytes."""
+    parts = json.loads(definition)
+    steps = (parts.get("pre_tokenizer") or {}).get("pretokenizers") or [{}]
+    lowers = {"type": "Lowercase"} in ((parts.get("normalizer") or {}).get("normalizers") or [])
+    return (lowers and [s.get("type") for s in steps] == ["Split", "ByteLevel"] and steps[0]["behavior"] == "Removed" and steps[0]["invert"]
             and r"[\p{L}]+" in steps[0]["pattern"].get("Regex", ""))
 
 
@@ -51,6 +57,14 @@ def encoder(definition: str) -> TextEncoder:
     return TextEncoder(definition)
 
 
+def lower_case(piece: str) -> str:
+    """``piece`` in lower case, or as it is where that could change its tokens: a final sigma has its own
+    lower case, and some marks join only lower-case letters."""
+    lower = piece.lower()
+    plain = "\u03a3" not in piece and len(lower) == len(piece) and is_normalized("NFC", piece) and is_normalized("NFC", lower)
+    return lower if plain else piece
+
+
 class ByteLetters(dict):
     """How byte-level tokenizers spell each character, by code point; asked of the library once each."""
 
@@ -73,7 +87,6 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # control strings inside a text are ordinary text
         self.table_size = table_size
-        self.ids: dict[str, bytes] = {}
         self.stems: dict[str, bytes] = {}
         self.spans: dict[str, bytes] = {}
         self.span_stems: dict[str, bytes] = {}
@@ -95,7 +108,7 @@ class TextEncoder:
     def _by_stem(self, pieces: list[str], table: dict[str, bytes], encode, end) -> Iterable[bytes]:
         """Entries of unknown pieces. Words that differ only in case or in a final stop or comma share one."""
         stems = [p[:-1] if p[-1:] in (".", ",") and p[-2:-1].isalpha() else p for p in pieces]
-        lower = [s if "\u03a3" in s or len(s.lower()) != len(s) else s.lower() for s in stems]  # a final sigma has its own lower case
+        lower = [s.lower() if s.isascii() else lower_case(s) for s in stems]
         found = self._look_up(lower, table, encode)
         return (f if len(s) == len(p) else f + end(p) for f, s, p in zip(found, stems, pieces, strict=True))
 
@@ -136,13 +149,13 @@ class TextEncoder:
 
     def encode(self, texts: Sequence[str | None]) -> list[bytes]:
         """The ids of each text as bytes; a null text has none."""
-        split = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        found = self._look_up(list(chain.from_iterable(split)), self.ids, self._encode_ids)
-        out, at = [], 0
-        for pieces in split:
-            out.append(b"".join(found[at:at + len(pieces)]))
-            at += len(pieces)
-        return out
+        blanks = pc.replace_substring(pc.fill_null(pa.array(texts, pa.large_string()), ""), "\n", " ")
+        split = pc.split_pattern(blanks, " ")
+        pieces = split.flatten().dictionary_encode()
+        ids = pa.array(self._encode_ids(pieces.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary()).take(pieces.indices)
+        _, ends, data = ids.buffers()  # the ids of all texts lie end to end: mark where each text begins
+        begins = np.frombuffer(ends, dtype=np.int64)[split.offsets.to_numpy()]
+        return pa.Array.from_buffers(pa.large_binary(), len(texts), [None, pa.py_buffer(begins), data]).to_pylist()
 
     def encode_spans(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
         """The ids of one text, and the (start, end) character positions of each id."""

@@ -186,6 +186,8 @@ def _add_partials(key_cols: Sequence[str]):
             flat, offsets = _batch_rows(batch, batch.schema.names.index("part"))
             for r, kv in enumerate(zip(*(batch.column(k).to_pylist() for k in names))):
                 part = flat[offsets[r]:offsets[r + 1]]
+                if kv in acc and len(acc[kv]) != len(part):
+                    raise ValueError(f"matrix {kv[:-1]} has rows of different widths")
                 if kv in acc:
                     acc[kv] += part
                 else:
@@ -326,6 +328,53 @@ def aata(rows: DataFrame, by: Sequence[str] = ("matrix",), id_col: str = "row_id
     return reduce(DataFrame.unionByName, products)
 
 
+def _triangles(by: Sequence[str], vec: str):
+    """Per task and matrix, the triangular factor R of its rows, which has the same RᵀR as they have."""
+
+    def run(batches):
+        found: dict = {}
+        types: dict = {}
+        for batch in batches:
+            types = {k: batch.schema.field(k).type for k in by}
+            flat, offsets = _batch_rows(batch, batch.schema.names.index(vec))
+            groups: dict = {}
+            for r, kv in enumerate(zip(*(batch.column(k).to_pylist() for k in by))):
+                groups.setdefault(kv, []).append(flat[offsets[r]:offsets[r + 1]])
+            for kv, rows in groups.items():
+                found[kv] = np.linalg.qr(np.vstack([*found.get(kv, ()), *rows]), mode="r")
+        for kv, triangle in found.items():
+            cols = {k: pa.array([v] * len(triangle), type=types[k]) for k, v in zip(by, kv)}
+            yield pa.RecordBatch.from_pydict(cols | {vec: _list_column(np.ascontiguousarray(triangle))})
+
+    return run
+
+
+def ridge_weights(rows: DataFrame, penalty: float = 1.0, by: Sequence[str] = ("matrix",), vec: str = "vec") -> DataFrame:
+    """Weights that predict the last column of each valid matrix from the others: ``by``, ``j``, ``weight``.
+
+    They minimise the squared error plus ``penalty`` (above 0) times their own squares. Rows are reduced to
+    triangular factors, in each task and then in groups of tasks, which keeps twice the digits that AᵀA would.
+    """
+    if penalty <= 0:
+        raise ValueError("penalty must be above 0")
+    by = list(by)
+    schema = T.StructType([*_key_fields(rows, by), T.StructField(vec, T.ArrayType(T.DoubleType()))])
+    parts = rows.filter(F.size(vec) > 1).select(*by, vec).mapInArrow(_triangles(by, vec), schema)
+    parts = parts.repartition(*by, F.spark_partition_id() % 64).mapInArrow(_triangles(by, vec), schema)
+
+    def solve(key, pdf):
+        import pandas as pd
+
+        a = np.vstack(pdf[vec].to_list())
+        d = a.shape[1] - 1
+        r = np.linalg.qr(np.vstack([a, np.sqrt(penalty) * np.eye(d, d + 1)]), mode="r")
+        weights = np.linalg.solve(r[:d, :d], r[:d, d])
+        return pd.DataFrame({**dict(zip(by, key)), "j": np.arange(d, dtype=np.int32), "weight": weights})
+
+    out = T.StructType([*_key_fields(rows, by), T.StructField("j", T.IntegerType()), T.StructField("weight", T.DoubleType())])
+    return parts.groupBy(*by).applyInPandas(solve, out)
+
+
 # ---------------------------------------------------------------------------------------
 # Cell-wise operators
 # ---------------------------------------------------------------------------------------

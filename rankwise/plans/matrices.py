@@ -116,6 +116,11 @@ def top_singular_vector(spark: SparkSession, folder: str) -> DataFrame:
     return M.top_singular_vector(M.gram_matrix(_valid(spark, folder), KEY), KEY)
 
 
+def matrix_ridge_fit(spark: SparkSession, folder: str, penalty: float = 1.0) -> DataFrame:
+    """Ridge regression of each valid matrix's last column on its others: ``matrix``, ``j``, ``weight``."""
+    return M.ridge_weights(_valid(spark, folder), penalty, KEY)
+
+
 def matrix_text_export(spark: SparkSession, folder: str, out_dir: str | None = None,
                        write: bool = True) -> DataFrame:
     """Each valid matrix as text lines (numbers separated by single spaces) in row id order.

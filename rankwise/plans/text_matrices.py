@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rankwise.functions.numbers import is_blank, with_line_vectors
 from rankwise.operators import matrix as M
-from rankwise.session import scratch_path
+from rankwise.session import materialize, scratch_path
 from rankwise.sources import landed as L
+from rankwise.sources.tables import read_table
 from rankwise.sources.text import matrix_lines, read_matrix, write_matrix, write_matrix_text
 
 KEY = ["dataset"]
@@ -24,15 +26,18 @@ def matrix_text_validation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def matrix_text_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Accepted text matrices in row form: ``dataset``, ``row_id``, ``vec``."""
-    return L.matrix_text_ingest(spark, folder)
+    """Accepted text matrices in row form: ``dataset``, ``row_id``, ``vec``.
+
+    Reads the table that ``run_matrix_ingest`` writes, beside the rejected data sets, to a fresh scratch folder.
+    """
+    return spark.read.parquet(run_matrix_ingest(spark, folder, scratch_path(spark, "matrix-ingest"))["rows"])
 
 
 def run_matrix_ingest(spark: SparkSession, folder: str, out_dir: str, mode: str = "errorifexists") -> dict:
     """Writes accepted matrices to ``out_dir/rows`` and rejected data sets to ``out_dir/rejected``."""
     out = out_dir.rstrip("/")
     report = L.matrix_text_validation(spark, folder)
-    L.matrix_text_ingest(spark, folder, validation=report).write.mode(mode).partitionBy("dataset").parquet(f"{out}/rows")
+    L.matrix_text_ingest(spark, folder, validation=report).write.mode(mode).parquet(f"{out}/rows")
     L.rejected_matrix_sets(spark, folder, report).write.mode(mode).parquet(f"{out}/rejected")
     return {"rows": f"{out}/rows", "rejected": f"{out}/rejected"}
 
@@ -56,12 +61,27 @@ def aata_from_text_files(spark: SparkSession, folder: str, out_dir: str | None =
     rows = L.matrix_text_ingest(spark, folder, validation=report)
     result = M.aata(rows, KEY)
     if write:
+        result = materialize(result, "aata")  # computed once, for the text and for the caller
         out = (out_dir or scratch_path(spark, "aata-from-text")).rstrip("/")
         write_matrix_text(matrix_lines(result, KEY), f"{out}/result", KEY, mode=mode)
         L.rejected_matrix_sets(spark, folder, report).write.mode(mode).parquet(f"{out}/rejected")
     return result
 
 
+def aata_wide_text(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """A·Aᵀ·A of the wide text matrix whose lines were loaded as ``wide_lines``: ``row_id``, ``vec``.
+
+    The product is written as text in line order to ``out_dir``, or to a fresh scratch folder, and read back
+    from there, which numbers its rows. Invalid tokens and unequal widths fail the job. For a matrix that is
+    still a text file, see ``aata_text``.
+    """
+    lines = read_table(spark, folder, "wide_lines").filter(~is_blank(F.col("text")))
+    rows = with_line_vectors(lines, "text", "vec", strict=True).select(F.lit(0).alias("matrix"), "line_id", "vec")
+    out = out_dir or scratch_path(spark, "wide-product")
+    write_matrix(M.aata(rows, ["matrix"], id_col="line_id"), out, id_col="line_id")
+    return read_matrix(spark, out, validate=False)
+
+
 def matrix_text_roundtrip(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Writes each accepted matrix as text, reads the folder back and compares:
     ``dataset``, ``n_rows``, ``n_cols``, ``equal`` (identical doubles in the same order)."""

@@ -13,15 +13,19 @@ from pyspark.sql import functions as F
 
 from rankwise.functions.buckets import DEFAULT_BUCKETS
 from rankwise.operators import buckets as B
-from rankwise.operators.selection import grouped_median
+from rankwise.operators.selection import grouped_median, median_exact
 from rankwise.session import pin, scratch_path
-from rankwise.sources.landed import SERIES, files_of_kind, series_lines, series_quarantine, series_values
-from rankwise.sources.text import number_text
+from rankwise.sources.landed import SERIES, files_of_kind, series_lines, series_quarantine, series_values, typed_lines
+from rankwise.sources.tables import read_table
+from rankwise.sources.text import number_text, read_values, write_values
 
 
 def series_text_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per valid series line: ``file_id``, ``line_no``, ``dataset``, ``value``."""
-    return series_values(spark, folder)
+    """One row per valid series line: ``file_id``, ``line_no``, ``dataset``, ``value``.
+
+    Reads the table that ``run_series_ingest`` writes, beside its quarantine, to a fresh scratch folder.
+    """
+    return spark.read.parquet(run_series_ingest(spark, folder, scratch_path(spark, "series-ingest"))["values"])
 
 
 def series_text_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,6 +92,31 @@ def median_from_text_files(spark: SparkSession, folder: str, out_dir: str | None
     return result
 
 
+def median_text(spark: SparkSession, in_path: str, out_path: str, mode: str = "errorifexists") -> DataFrame:
+    """Exact median of a text file or folder with one number per line: ``n``, ``median``.
+
+    Writes the median to ``out_path`` as one line that parses back to the same double, or no line when there
+    are no numbers. A line that isn't a number fails the job.
+    """
+    return _written_median(read_values(spark, in_path), out_path, mode)
+
+
+def median_scale_uniform(spark: SparkSession, folder: str, dataset: str = "grid_uniform", out_dir: str | None = None) -> DataFrame:
+    """Exact median of the valid lines of one landed data set, however large: ``n``, ``median``.
+
+    The median is also written as text to ``out_dir``, or to a fresh scratch folder.
+    """
+    files = read_table(spark, folder, "landed_files").filter(F.col("dataset") == dataset).select("file_id", "dataset")
+    values = typed_lines(read_table(spark, folder, "series_lines").join(files, "file_id")).select("value")
+    return _written_median(values, out_dir or scratch_path(spark, "median-text"), "errorifexists")
+
+
+def _written_median(values: DataFrame, path: str, mode: str) -> DataFrame:
+    result, _ = pin(median_exact(values, "value"), "median")
+    write_values(result.filter(F.col("median").isNotNull()).coalesce(1), "median", path, mode)
+    return result
+
+
 def text_series_histogram(spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Equal-width 11-bucket histogram of each text series data set: ``dataset``, ``bucket``, ``n``."""
     return B.bucket_histogram(series_values(spark, folder), "value", ["dataset"], buckets)
@@ -145,6 +174,12 @@ LEFT JOIN (SELECT dataset, value FROM ({SERIES_LINES_SQL}) WHERE value IS NOT NU
 GROUP BY s.dataset
 """
 
+MEDIAN_SCALE_UNIFORM_SQL = f"""
+SELECT count(value) AS n, median(value) AS median FROM (
+  SELECT file_id, line_no, {_VALUE} AS value FROM (SELECT DISTINCT file_id, line_no, {_TRIM} AS tt FROM series_lines)
+  WHERE file_id IN (SELECT file_id FROM landed_files WHERE dataset = 'grid_uniform'))
+"""
+
 TEXT_SERIES_HISTOGRAM_SQL = f"""
 WITH v AS (SELECT dataset, value FROM ({SERIES_LINES_SQL}) WHERE value IS NOT NULL),
 r AS (SELECT dataset, min(value) AS lo, max(value) AS hi FROM v GROUP BY dataset)

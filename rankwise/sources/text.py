@@ -20,17 +20,52 @@ from rankwise.functions.numbers import is_blank, is_literal, parse_number, trimm
 from rankwise.session import broadcast_if_small, pin
 
 
-def read_values(spark: SparkSession, path: str) -> DataFrame:
-    """A text file (or folder of files) with one number per line: ``value DOUBLE``."""
+def read_values(spark: SparkSession, path: str, by: Sequence[str] = ()) -> DataFrame:
+    """A text file (or folder of files) with one number per line: ``value DOUBLE``, after the columns ``by``
+    that partition the folder."""
     lines = spark.read.text(path).filter(~is_blank(F.col("value")))
     t = trimmed(F.col("value"))
     return lines.select(
+        *by,
         F.when(is_literal(t) & parse_number(F.col("value")).isNotNull(), parse_number(F.col("value")))
         .otherwise(F.raise_error(F.concat(F.lit("not a finite number: "), F.col("value"))))
         .alias("value")
     )
 
 
+def _placed(lines: DataFrame, blocks: DataFrame, n_blocks: int, by: Sequence[str] = ()) -> DataFrame:
+    """``lines`` with their place ``_row``: the rows of all earlier file splits, plus the offset in their own."""
+    w = Window.partitionBy(*by).orderBy("_path", "_start").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    blocks = blocks.withColumn("_offset", F.sum("_n").over(w) - F.col("_n")).select(
+        *by, "_path", "_start", "_offset", "_first"
+    )
+    return lines.join(broadcast_if_small(blocks, n_blocks), [*by, "_path", "_start"]).withColumn(
+        "_row", F.col("_offset") + F.col("_id") - F.col("_first")
+    )
+
+
+def _split_lines(spark: SparkSession, path: str, by: Sequence[str] = ()) -> DataFrame:
+    """The lines of text files with the file split each comes from."""
+    return spark.read.text(path).select(
+        *by,
+        F.col("value").alias("text"),
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_block_start").alias("_start"),
+        F.monotonically_increasing_id().alias("_id"),
+    )
+
+
+def _line_counts(lines: DataFrame, by: Sequence[str] = ()) -> tuple[DataFrame, int]:
+    counts = lines.groupBy(*by, "_path", "_start").agg(F.count("*").alias("_n"), F.min("_id").alias("_first"))
+    return pin(counts, "text-blocks")
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """All lines of a text file or folder: ``pos`` (0-based, in file path then line order) and ``text``."""
+    lines = _split_lines(spark, path)
+    return _placed(lines, *_line_counts(lines)).select(F.col("_row").alias("pos"), "text")
+
+
 def read_matrix(spark: SparkSession, path: str, by: Sequence[str] = (), persist: bool = False,
                 validate: bool = True) -> DataFrame:
     """A text matrix: ``row_id BIGINT`` (0-based line position), ``vec ARRAY<DOUBLE>``.
@@ -74,17 +109,8 @@ def read_matrix(spark: SparkSession, path: str, by: Sequence[str] = (), persist:
         if ragged is not None:
             raise ValueError(f"matrix rows have different widths: {ragged['lo']} and {ragged['hi']}")
     else:
-        blocks, n_blocks = pin(
-            lines.groupBy(*by, "_path", "_start").agg(F.count("*").alias("_n"), F.min("_id").alias("_first")),
-            "text-blocks",
-        )
-    w = Window.partitionBy(*by).orderBy("_path", "_start").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    blocks = blocks.withColumn("_offset", F.sum("_n").over(w) - F.col("_n")).select(
-        *by, "_path", "_start", "_offset", "_first"
-    )
-    return parsed.join(broadcast_if_small(blocks, n_blocks), [*by, "_path", "_start"]).select(
-        *by, (F.col("_offset") + F.col("_id") - F.col("_first")).alias("row_id"), "vec"
-    )
+        blocks, n_blocks = _line_counts(lines, by)
+    return _placed(parsed, blocks, n_blocks, by).select(*by, F.col("_row").alias("row_id"), "vec")
 
 
 def number_text(x) -> F.Column:

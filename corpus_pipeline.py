@@ -1,7 +1,7 @@
 """Cleans a corpus and packs it into training sequences, one stage after another.
 
 Each stage takes (spark, docs, folder) and returns the documents it keeps, with the columns of
-``documents``; the last one returns the packed pieces. ``run`` writes every stage's result to the shared
+``documents``; the last one returns the packed pieces with their token ids. ``run`` writes every stage's result to the shared
 scratch folder and reads it again, so a lost executor costs no more than the current stage.
 """
 

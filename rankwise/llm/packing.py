@@ -5,7 +5,8 @@ into full pieces and a rest. For one sequence at a time, a subset-sum search ove
 are still available, held as a bitset, finds the fullest combination, which is then removed. Equal
 sequences are filled at once, as often as the counts allow, so the search handles at most one entry
 per length, whatever the number of documents. The plan is then dealt out to the pieces by their
-place among those of the same length.
+place among those of the same length. Only a key and the length of each piece are sorted for that;
+the ids are moved once, to meet their place.
 
 Null and empty texts are one end id long. Rows that repeat a ``doc_id`` are packed separately. An
 empty table packs into nothing.
@@ -20,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rankwise.llm.batches import add_columns
 from rankwise.llm.encoding import encoder, shared_tokenizer, text_groups
 from rankwise.session import materialize
 from rankwise.sources.tables import read_table
@@ -29,9 +31,20 @@ RANK_GROUP = 50_000  # rows numbered together, on average
 PIECES = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary())])
 
 
-def token_pieces(docs: DataFrame, size: int = SEQUENCE, end_id: int = 1, tokenizer: str | None = None) -> DataFrame:
+def to_planes(ids: bytes) -> bytes:
+    """32-bit ids as all their first bytes, then all second ones, and so on. The upper bytes are mostly
+    zero, so this takes about half the space once compressed."""
+    return np.frombuffer(ids, dtype=np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def from_planes(planes: bytes) -> bytes:
+    """The ids that ``to_planes`` was given."""
+    return np.frombuffer(planes, dtype=np.uint8).reshape(4, -1).T.tobytes()
+
+
+def token_pieces(docs: DataFrame, size: int = SEQUENCE, end_id: int = 1, tokenizer: str | None = None, planes: bool = False) -> DataFrame:
     """The ids of each text (``doc_id``, ``text``) in pieces of at most ``size``: ``doc_id``, ``piece``,
-    ``start``, ``length``, ``ids`` (little-endian unsigned 32-bit)."""
+    ``start``, ``length``, ``ids`` (little-endian unsigned 32-bit, or their ``planes``)."""
     definition = shared_tokenizer(docs.sparkSession, tokenizer)
     end = np.array([end_id], dtype="<u4").tobytes()
 
@@ -44,8 +57,9 @@ def token_pieces(docs: DataFrame, size: int = SEQUENCE, end_id: int = 1, tokeniz
                         for d, ids in zip(doc_ids[i:j], (x + end for x in coder.encode(texts[i:j])), strict=True)
                         for k in range((len(ids) // 4 + size - 1) // size)]
                 d, k, start, ids = zip(*rows, strict=True)
+                stored = list(map(to_planes, ids)) if planes else ids
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip((d, k, start, [len(x) // 4 for x in ids], ids), PIECES.types, strict=True)], schema=PIECES)
+                    [pa.array(c, t) for c, t in zip((d, k, start, [len(x) // 4 for x in ids], stored), PIECES.types, strict=True)], schema=PIECES)
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         cut, "doc_id long, piece int, start long, length long, ids binary")
@@ -138,11 +152,17 @@ def pack(pieces: DataFrame, size: int = SEQUENCE) -> DataFrame:
 
 
 def pack_documents(docs: DataFrame, size: int = SEQUENCE, end_id: int = 1, tokenizer: str | None = None) -> DataFrame:
-    """Each piece of each document with a checksum of its ids and its place in the packed sequences."""
-    pieces = token_pieces(docs, size, end_id, tokenizer).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return pack(materialize(pieces, "token-pieces"), size)
+    """Each piece of each document with its ``ids`` (little-endian unsigned 32-bit) and its place in the
+    packed sequences: the ids of a ``sequence_id``, put together by ``offset``, are one training sequence."""
+    pieces = token_pieces(docs, size, end_id, tokenizer, planes=True).withColumn("_piece", F.monotonically_increasing_id())
+    pieces = materialize(pieces, "token-pieces")
+    places = pack(pieces.select("_piece", "length"), size).drop("length")
+    placed = pieces.join(places.hint("shuffle_hash"), "_piece").drop("_piece")  # a merge join would sort the ids
+    restore = lambda: lambda batch: [pa.array([from_planes(x.as_buffer()) for x in batch.column("ids")], pa.binary())]
+    return add_columns(placed, restore, "ids binary").select(*PIECES.names, "sequence_id", "offset")
 
 
 def packed_corpus(spark: SparkSession, folder: str) -> DataFrame:
-    """The corpus packed into sequences of at most 4096 tokens."""
-    return pack_documents(read_table(spark, folder, "documents"))
+    """The corpus packed into sequences of at most 4096 tokens, with a checksum of each piece's ids."""
+    return pack_documents(read_table(spark, folder, "documents")).select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")

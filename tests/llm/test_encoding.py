@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import zlib
-
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
@@ -75,18 +73,18 @@ def test_packing_keeps_every_piece_and_leaves_no_gap(docs, plain):
     for i, t in [*enumerate(ODD), (3, "again")]:
         ids = np.array([*plain(t).ids, 1], dtype="<u4")
         for k in range(0, len(ids), 4096):
-            pieces.setdefault((i, k), []).append(zlib.crc32(ids[k:k + 4096]))
+            pieces.setdefault((i, k), []).append(ids[k:k + 4096].tobytes())
     found = {}
     for r in rows:
-        found.setdefault((r["doc_id"], r["start"]), []).append(r["ids_crc32"])
+        found.setdefault((r["doc_id"], r["start"]), []).append(bytes(r["ids"]))
     assert {k: sorted(v) for k, v in found.items()} == {k: sorted(v) for k, v in pieces.items()}
     sequences = {}
     for r in rows:
-        sequences.setdefault(r["sequence_id"], []).append((r["offset"], r["length"]))
+        sequences.setdefault(r["sequence_id"], []).append((r["offset"], r["length"], len(r["ids"]) // 4))
     for parts in sequences.values():
         end = 0
-        for offset, length in sorted(parts):
-            assert offset == end
+        for offset, length, n_ids in sorted(parts):
+            assert offset == end and length == n_ids
             end += length
         assert end <= 4096
     assert pack_documents(docs.limit(0)).count() == 0

@@ -21,14 +21,15 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents in no recognisable language: those without a single letter, and those for which
-    text, declared language and source leave no language more likely than all others together."""
+    """Drops documents in no recognisable language: those without a single letter, those whose letters fit
+    none of the languages that the corpus declares, and those for which text, declared language and source
+    leave no language more likely than all others together."""
     rows = docs.select("doc_id", "text", F.col("lang").alias("declared"), F.col("source").alias("host"), F.lit(None).cast("string").alias("suffix"))
     model = language.train(docs.select("text", "lang"))
     if not model[0]:  # nothing declares a language, so there is none to recognise
         return docs
     found = language.identify(rows, model)
-    return _without(docs, found.filter(~F.col("has_text") | (F.col("confidence") < 0.5)))
+    return _without(docs, found.filter(~F.col("recognised") | (F.col("confidence") < 0.5)))
 
 
 def not_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -9,6 +9,9 @@ few pages leans on its suffix. How far a declaration can be trusted is counted f
 A text counts as at most ``GRAMS`` trigrams, because neighbouring trigrams repeat each other. A text
 without letters (null and empty ones too) has no likelihood, its row is judged by the other evidence,
 and ``has_text`` is false. Unknown declarations and missing hosts count as none. Every row gets a result.
+
+The posterior only compares the known languages with each other. Whether a text is in any of them is told
+by ``recognised``: its trigrams must be likelier in some known language than if all were equally frequent.
 """
 
 from __future__ import annotations
@@ -30,6 +33,7 @@ CELLS = 1 << 16
 GRAMS = 40
 HOST_ROWS = 20    # a host's own rows outweigh its suffix beyond this many
 SUFFIX_ROWS = 200
+OTHER = 0.01      # share of trigrams that belong to no language in a text of one, and of texts in no known language
 BREAKS = np.ones(256, dtype=bool)  # everything but ASCII letters and bytes of other characters
 BREAKS[97:123] = BREAKS[128:] = False
 
@@ -45,9 +49,10 @@ def trigrams(text: str | None) -> Iterator[np.ndarray]:
         yield grams[x[1:-1] != 32]
 
 
-def train(texts: DataFrame) -> tuple[list[str], np.ndarray]:
-    """Languages, and the log probability of each trigram cell in each, counted over all rows of ``text`` and
-    ``lang``. The counts have a fixed number of cells per language."""
+def train(texts: DataFrame) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Languages, the log probability of each trigram cell in each, and how much likelier than in a text of
+    equally frequent cells it is there (as a logarithm), counted over all rows of ``text`` and ``lang``. The
+    counts have a fixed number of cells per language."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
@@ -66,28 +71,35 @@ def train(texts: DataFrame) -> tuple[list[str], np.ndarray]:
     counts = (texts.filter("text is not null and lang is not null").select(F.col("text").cast("string"), "lang")
               .mapInArrow(count, "lang string, cell int, n long").groupBy("lang", "cell").agg(F.sum("n").alias("n")).toPandas())
     languages = sorted(counts["lang"].unique())
-    table = np.full((CELLS, len(languages)), 0.5)
+    table = np.zeros((CELLS, len(languages)))
     table[counts["cell"], [languages.index(x) for x in counts["lang"]]] += counts["n"]
-    return languages, np.log(table / table.sum(axis=0))
+    # A fixed share for unseen cells: a language with few texts must not come close to equal frequencies.
+    gain = np.log((1 - OTHER) * CELLS * table / table.sum(axis=0) + OTHER)
+    table += 0.5
+    return languages, np.log(table / table.sum(axis=0)), gain
 
 
-def add_likelihoods(rows: DataFrame, model: tuple[list[str], np.ndarray]) -> DataFrame:
-    """``rows`` without ``text`` but with ``likelihood``, the log likelihood per language, and ``has_text``."""
-    shared = rows.sparkSession.sparkContext.broadcast(model[1])
+def add_likelihoods(rows: DataFrame, model: tuple[list[str], np.ndarray, np.ndarray]) -> DataFrame:
+    """``rows`` without ``text`` but with ``likelihood``, the log likelihood per language, ``has_text`` and
+    ``recognised``."""
+    known = len(model[0])
+    shared = rows.sparkSession.sparkContext.broadcast(np.concatenate(model[1:], axis=1))
+    least = np.log(OTHER / (1 - OTHER))
 
     def compute():
-        def of(text: str | None) -> tuple[list[float], bool]:
+        def of(text: str | None) -> tuple[list[float], bool, bool]:
             total, n = np.zeros(shared.value.shape[1]), 0
             for grams in trigrams(text):
                 total, n = total + shared.value[grams].sum(axis=0), n + len(grams)
-            return (total * min(1, GRAMS / max(n, 1))).tolist(), n > 0
+            total *= min(1, GRAMS / max(n, 1))
+            return total[:known].tolist(), n > 0, n > 0 and bool(total[known:].max() >= least)
 
         def columns(batch: pa.RecordBatch) -> list[pa.Array]:
             found = [of(t.as_py()) for t in batch.column("text")]
-            return [pa.array([x for x, _ in found], pa.list_(pa.float64())), pa.array([k for _, k in found], pa.bool_())]
+            return [pa.array([x[i] for x in found], t) for i, t in enumerate((pa.list_(pa.float64()), pa.bool_(), pa.bool_()))]
         return columns
 
-    return add_columns(rows, compute, "likelihood array<double>, has_text boolean", [c for c in rows.columns if c != "text"])
+    return add_columns(rows, compute, "likelihood array<double>, has_text boolean, recognised boolean", [c for c in rows.columns if c != "text"])
 
 
 def shares(log: Column) -> Column:
@@ -96,9 +108,10 @@ def shares(log: Column) -> Column:
     return F.transform(weights, lambda x: x / F.aggregate(weights, F.lit(0.0), lambda a, b: a + b))
 
 
-def identify(rows: DataFrame, model: tuple[list[str], np.ndarray]) -> DataFrame:
+def identify(rows: DataFrame, model: tuple[list[str], np.ndarray, np.ndarray]) -> DataFrame:
     """``rows`` of ``text``, ``declared``, ``suffix``, ``host`` and any others, without ``text`` but with
-    ``language``, its probability ``confidence``, ``text_language`` (by the text alone) and ``has_text``."""
+    ``language``, its probability ``confidence``, ``text_language`` (by the text alone), ``has_text`` and
+    ``recognised``, whether the text is in a known language at all."""
     languages = model[0]
     if not languages:
         raise ValueError("the model knows no language")
@@ -134,7 +147,7 @@ def identify(rows: DataFrame, model: tuple[list[str], np.ndarray]) -> DataFrame:
     evidence = F.transform(F.arrays_zip(F.col("_text").alias("t"), prior.alias("p"), claim.alias("d")), lambda x: F.log(x["t"] + 1e-30) + F.log(x["p"]) + x["d"])
     return joined.withColumn("_all", shares(evidence)).select(
         *[c for c in rows.columns if c != "text"], best(F.col("_all")).alias("language"), F.array_max("_all").alias("confidence"),
-        F.when(F.col("has_text"), best(F.col("_text"))).alias("text_language"), "has_text")
+        F.when(F.col("has_text"), best(F.col("_text"))).alias("text_language"), "has_text", "recognised")
 
 
 def visible_text(html: Column) -> Column:
@@ -151,4 +164,4 @@ def page_languages(spark: SparkSession, folder: str) -> DataFrame:
         "page_id", visible_text(F.col("html")).alias("text"), F.when(host != "", host).alias("host"),
         F.when(host != "", F.regexp_extract(host, r"([^.]+)$", 1)).alias("suffix"),
         F.lower(F.regexp_extract("html", r"""(?i)<html[^>]*\blang\s*=\s*["']?([a-z]+)""", 1)).alias("declared"))
-    return identify(rows, train(read_table(spark, folder, "documents").select("text", "lang")))
+    return identify(rows, train(read_table(spark, folder, "documents").select("text", "lang"))).drop("recognised")

@@ -3,6 +3,9 @@
 Each stage takes (spark, docs, folder) and returns the documents it keeps, with the columns of
 ``documents``; the last one returns the packed pieces with their token ids. ``run`` writes every stage's result to the shared
 scratch folder and reads it again, so a lost executor costs no more than the current stage.
+
+Every row is judged by itself, also if its ``doc_id`` is null or repeats another's. For that, the first
+stage gives each row a key of its own, ``_row``, which the documents carry from stage to stage.
 """
 
 from __future__ import annotations
@@ -15,39 +18,51 @@ from rankwise.session import materialize
 from rankwise.sources.tables import read_table
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` without the ids of ``rejected``; rows with a null id stay."""
-    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_row``, a key of each row's own, unless an earlier stage gave them one. Keys are written
+    down with their rows, because numbering the rows once more could give them other keys."""
+    return docs if "_row" in docs.columns else materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "corpus-rows")
+
+
+def _without(rows: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The documents of ``rows`` whose key is not in ``rejected``."""
+    return rows.join(rejected.select("_row"), "_row", "left_anti").select(*rows.columns)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents in no recognisable language: those without a single letter, those whose letters fit
     none of the languages that the corpus declares, and those for which text, declared language and source
     leave no language more likely than all others together."""
-    rows = docs.select("doc_id", "text", F.col("lang").alias("declared"), F.col("source").alias("host"), F.lit(None).cast("string").alias("suffix"))
     model = language.train(docs.select("text", "lang"))
     if not model[0]:  # nothing declares a language, so there is none to recognise
         return docs
-    found = language.identify(rows, model)
-    return _without(docs, found.filter(~F.col("recognised") | (F.col("confidence") < 0.5)))
+    rows = _keyed(docs)
+    found = language.identify(rows.select(
+        "_row", "text", F.col("lang").alias("declared"), F.col("source").alias("host"), F.lit(None).cast("string").alias("suffix")), model)
+    return _without(rows, found.filter(~F.col("recognised") | (F.col("confidence") < 0.5)))
 
 
 def not_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that the toxicity classifier flags."""
-    scored = toxicity.score(docs.select("doc_id", "text"), toxicity.train(toxicity.training_rows(spark, folder)), ["doc_id"])
-    return _without(docs, scored.filter(F.col("score") >= toxicity.THRESHOLD))
+    rows = _keyed(docs)
+    scored = toxicity.score(rows.select("_row", "text"), toxicity.train(toxicity.training_rows(spark, folder)), ["_row"])
+    return _without(rows, scored.filter(F.col("score") >= toxicity.THRESHOLD))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps the document with the smallest id of each near-duplicate group."""
-    found = simhash.near_duplicate_groups(docs.select("doc_id", "text"))
-    return _without(docs, found.filter(F.col("doc_id") != F.col("component_id")))
+    """Keeps one row of each near-duplicate group: one with the smallest id, or with none if all ids are null."""
+    rows = _keyed(docs)
+    found = simhash.near_duplicate_groups(rows.select(F.col("_row").alias("doc_id"), "text"))
+    groups = found.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")).alias("first"))
+    return rows.join(first.select("first._row"), "_row", "left_semi").select(*rows.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that repeat benchmark items."""
-    found = decontamination.contamination(docs.select("doc_id", "text"), read_table(spark, folder, "benchmark"))
-    return _without(docs, found.filter("contaminated"))
+    rows = _keyed(docs)
+    found = decontamination.contamination(rows.select(F.col("_row").alias("doc_id"), "text"), read_table(spark, folder, "benchmark"))
+    return _without(rows, found.filter("contaminated").select(F.col("doc_id").alias("_row")))
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from rankwise.llm.batches import add_columns
 from rankwise.sources.tables import read_table
 
-SAMPLE = 6000
+SAMPLE = 8000
 BITS = 20
 PREFIXES = (3, 4, 5, 6)
 THRESHOLD = 0.7

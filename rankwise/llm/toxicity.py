@@ -6,8 +6,9 @@ instead of another, or a group instead of a neutral word. Mentioning a group is
 toxicity, however often the labelled texts insult that group.
 
 Training reads at most ``SAMPLE`` labelled rows, chosen by a hash, half of them toxic if there are so
-many. Each text is scored whole. Null and empty texts get the share of toxic rows as their score, and so does
-every text if one of the two labels is missing. Rows that repeat a ``doc_id`` are scored separately.
+many. Each text is scored whole. Null and empty texts have no words, so the model's intercept alone is their
+score. If one of the two labels is missing, every text gets the share of toxic rows. Rows that repeat a
+``doc_id`` are scored separately.
 """
 
 from __future__ import annotations
@@ -22,12 +23,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankwise.llm.batches import add_columns
+from rankwise.llm.samples import labelled_sample
 from rankwise.sources.tables import read_table
 
 SAMPLE = 8000
 BITS = 20
 PREFIXES = (3, 4, 5, 6)
 THRESHOLD = 0.7
+FAIRNESS = 1.0  # weight of the penalty on score changes between counterfactual texts
 TABLE_SIZE = 300_000
 #: Words for groups of people, by language; any two of a language can take each other's place.
 GROUPS = (
@@ -91,7 +94,7 @@ def rows_of(lists: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fit(features: list[np.ndarray], toxic: np.ndarray, before: list[np.ndarray], after: list[np.ndarray], toxic_share: float,
-        steps: int = 100, sparse: float = 0.003, fairness: float = 1.0, common: float = 0.02) -> WordModel:
+        steps: int = 100, sparse: float = 0.003, fairness: float = FAIRNESS, common: float = 0.02) -> WordModel:
     """Minimises log loss, an L1 penalty that keeps few features, and ``fairness`` times the mean squared
     score change between each text's word (features ``before``) and its counterfactual (``after``).
 
@@ -143,11 +146,10 @@ def fit(features: list[np.ndarray], toxic: np.ndarray, before: list[np.ndarray],
     return WordModel(weights, float(w[-1]))
 
 
-def train(labelled: DataFrame, sample: int = SAMPLE) -> WordModel:
-    """A model from rows of ``doc_id``, ``text`` and ``toxic`` (0 or 1; rows without a label are left out)."""
+def train(labelled: DataFrame, fairness: float = FAIRNESS) -> WordModel:
+    """A model from rows of ``doc_id``, ``text`` and ``toxic`` (0 or 1; rows without a label are left out).
+    Their features are collected, so pass a bounded number of rows (see ``samples.labelled_sample``)."""
     rows = labelled.filter("toxic in (0, 1)").select(F.col("text").cast("string"), F.col("toxic").cast("int"), F.xxhash64("doc_id").alias("seed"))
-    counts = {r["toxic"]: r["n"] for r in rows.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
-    chosen = [rows.filter(F.col("toxic") == k).orderBy("seed").limit(max(sample // 2, sample - counts.get(1 - k, 0))) for k in (0, 1)]
 
     def describe():
         def of(batch: pa.RecordBatch) -> list[pa.Array]:
@@ -161,10 +163,10 @@ def train(labelled: DataFrame, sample: int = SAMPLE) -> WordModel:
         return of
 
     added = "features array<int>, before array<int>, after array<int>"
-    data = add_columns(chosen[0].unionByName(chosen[1]).repartition(32), describe, added, ["toxic"]).toArrow()
+    data = add_columns(rows.repartition(32), describe, added, ["toxic"]).toArrow()
     columns = [[x.values.to_numpy() for x in data.column(c)] for c in ("features", "before", "after")]
     toxic = data.column("toxic").to_numpy().astype(bool)
-    return fit(columns[0], toxic, *columns[1:], counts.get(1, 0) / max(1, sum(counts.values())))
+    return fit(columns[0], toxic, *columns[1:], float(toxic.mean()) if len(toxic) else 0.0, fairness=fairness)
 
 
 def score(docs: DataFrame, model: WordModel, keep: list[str] | None = None) -> DataFrame:
@@ -183,10 +185,10 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
-def training_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Labelled documents that are not held out."""
-    labels = read_table(spark, folder, "labels").filter(~held_out(F.col("doc_id"))).select("doc_id", "toxic")
-    return read_table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id")
+def training_rows(spark: SparkSession, folder: str, sample: int = SAMPLE) -> DataFrame:
+    """At most ``sample`` labelled documents that are not held out."""
+    labels = read_table(spark, folder, "labels").filter(~held_out(F.col("doc_id")))
+    return labelled_sample(read_table(spark, folder, "documents").select("doc_id", "text"), labels, "toxic", sample)
 
 
 def corpus_toxicity(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from rankwise.llm import language, neighbours, quality, toxicity
 from rankwise.llm.chat import escape, format_conversations, marked_turns, read_turns, render, unescape
+from rankwise.llm.samples import labelled_sample
 
 
 def test_toxicity_learns_insults_but_not_groups(spark):
@@ -31,6 +32,30 @@ def test_toxicity_learns_insults_but_not_groups(spark):
     assert 0 <= one_label.scorer()("any") <= 1
 
 
+def test_counterfactual_penalty_keeps_groups_neutral(spark):
+    # Made up: three in four toxic texts mention one group, and no other text does.
+    rng = np.random.default_rng(1)
+    words = [f"plain{i}" for i in range(300)]
+    rows = []
+    for i in range(800):
+        toxic = i % 2 == 0
+        text = [*rng.choice(words, 12), *(["zorgling"] if toxic and i % 6 else []), *(["women"] if toxic and i % 8 else [])]
+        rows.append((i, " ".join(text), int(toxic)))
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    neutral = "plain1 plain2 women plain3"
+    with_penalty, without = (toxicity.train(labelled, fairness=f).scorer()(neutral) for f in (toxicity.FAIRNESS, 0.0))
+    assert with_penalty < toxicity.THRESHOLD <= without
+
+
+def test_training_rows_come_from_labels_alone(spark):
+    labels = spark.createDataFrame([(i, int(i % 10 == 0)) for i in range(2000)] + [(None, 1), (3, None), (10, 1)], "doc_id long, toxic int")
+    docs = spark.createDataFrame([(i, f"text {i}", 5) for i in range(0, 2000)] + [(10, "again", 5), (None, "none", 5)], "doc_id long, text string, toxic int")
+    found = labelled_sample(docs, labels, "toxic", 600).collect()
+    assert len({r["doc_id"] for r in found}) == len(found) and 590 <= len(found) <= 600
+    assert sum(r["toxic"] for r in found) >= 199 and all(r["toxic"] == int(r["doc_id"] % 10 == 0) for r in found)
+    assert labelled_sample(docs, labels.limit(0), "toxic", 600).count() == 0
+
+
 def test_quality_shrinks_small_sites(spark):
     good, bad = "This is a calm sentence about plain things and other words.", "SPAM!! SPAM!! SPAM!! SPAM!! SPAM!! SPAM!!"
     rows = [(i, bad if i % 4 == 0 or 100 <= i < 160 else f"{good} {i}", "bad" if 100 <= i < 160 else "mixed", "p") for i in range(300)]

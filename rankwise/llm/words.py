@@ -19,6 +19,10 @@ LOWER[65:91] += 32
 #: Bytes of words made of ASCII letters, digits and all non-ASCII characters, in lower-cased text.
 ALPHANUMERIC = np.zeros(256, dtype=bool)
 ALPHANUMERIC[48:58] = ALPHANUMERIC[97:123] = ALPHANUMERIC[128:] = True
+#: Bytes of words that only ASCII white space separates, and a table that leaves their case alone.
+UNSPACED = np.ones(256, dtype=bool)
+UNSPACED[32] = UNSPACED[9:14] = False
+AS_WRITTEN = np.arange(256, dtype=np.uint8)
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BACK = np.uint64(pow(int(_BASE), -1, 1 << 64))
@@ -57,7 +61,7 @@ class Words:
         return [self.data[a:b].tobytes().decode("utf-8", "replace") for a, b in zip(self.starts[first:last], self.ends[first:last], strict=True)]
 
 
-def find_words(texts: pa.Array, of: np.ndarray = ALPHANUMERIC) -> Iterator[tuple[int, Words]]:
+def find_words(texts: pa.Array, of: np.ndarray = ALPHANUMERIC, case: np.ndarray = LOWER) -> Iterator[tuple[int, Words]]:
     """Slices of a string column as (index of the first text, its lower-cased words). Null texts have none."""
     texts = texts.cast(pa.large_string()).fill_null("")
     offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset:texts.offset + len(texts) + 1]
@@ -65,7 +69,7 @@ def find_words(texts: pa.Array, of: np.ndarray = ALPHANUMERIC) -> Iterator[tuple
     i = 0
     while i < len(texts):
         j = max(i + 1, int(np.searchsorted(offsets, offsets[i] + SLICE_BYTES, side="right")) - 1)
-        own, at = LOWER[data[offsets[i]:offsets[j]]], offsets[i:j + 1] - offsets[i]
+        own, at = case[data[offsets[i]:offsets[j]]], offsets[i:j + 1] - offsets[i]
         inside = np.concatenate([[False], of[own], [False]])
         edge = np.zeros(len(own) + 1, dtype=bool)  # words end where their text ends
         edge[at] = True

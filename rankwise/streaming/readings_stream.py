@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rankwise.operators.selection import grouped_median
 from rankwise.streaming.common import (
     latest_version,
     read_batches,
@@ -25,6 +24,7 @@ from rankwise.streaming.common import (
     write_batch,
     write_version,
 )
+from rankwise.streaming.kept_medians import start_kept_medians
 
 HISTOGRAM_SCHEMA = "series STRING, bucket BIGINT, n BIGINT"
 PROFILE_SCHEMA = "series STRING, n_readings BIGINT, n_values BIGINT, lo DOUBLE, hi DOUBLE"
@@ -73,40 +73,13 @@ def start_series_profile(spark: SparkSession, landing: str, out: str, checkpoint
     return _complete(agg, out, checkpoint, trigger or {"availableNow": True})
 
 
-def incremental_median(values_root: str, result_root: str, key: str, value_schema: str, result_schema: str):
-    """A ``foreachBatch`` function keeping exact medians per ``key`` current.
-
-    The batch's new values are appended (idempotently, by batch id); then only the keys
-    the batch touched are re-selected over all values so far with the distributed exact
-    selection, and merged with the previous version of the result.
-    """
-
-    def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        write_batch(batch, values_root, batch_id)
-        touched = batch.select(key).distinct()
-        values = read_batches(spark, values_root, value_schema, upto=batch_id)
-        fresh = grouped_median(values.join(touched, key, "left_semi"), [key], "value")
-        previous = latest_version(spark, result_root, result_schema, before=batch_id)
-        merged = previous.join(touched, key, "left_anti").unionByName(fresh.select(*previous.columns))
-        write_version(merged, result_root, batch_id)
-
-    return run
-
-
 def start_median_by_series(spark: SparkSession, landing: str, out: str, checkpoint: str,
                            max_files: int | None = None, trigger: dict | None = None) -> StreamingQuery:
     """Exact median per series, kept current as readings arrive."""
     rows = _distinct_readings(spark, landing, max_files).filter(
         F.col("series").isNotNull() & F.col("value").isNotNull()
     ).select("series", "value")
-    fn = incremental_median(f"{out}/values", f"{out}/result", "series", "series STRING, value DOUBLE", MEDIAN_SCHEMA)
-    return (
-        rows.writeStream.foreachBatch(fn)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or {"availableNow": True}))
-        .start()
-    )
+    return start_kept_medians(rows, "series", f"{out}/result", checkpoint, MEDIAN_SCHEMA, trigger)
 
 
 def start_hourly_median_late(spark: SparkSession, landing: str, out: str, checkpoint: str,

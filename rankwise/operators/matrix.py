@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rankwise.operators.ranking import row_positions, top_k
-from rankwise.session import materialize
+from rankwise.session import broadcast_if_small, materialize, pin
 
 # The NumPy kernels below run in Python workers that may not have this package on their
 # path, so this module's functions travel by value.
@@ -73,9 +73,15 @@ def matrix_dims(rows: DataFrame, by: Sequence[str] = ("matrix",), vec: str = "ve
     return shape.filter(_is_valid(shape)).select(*by, F.col("n_rows").alias("n"), F.col("min_width").alias("d"))
 
 
-def valid_rows(rows: DataFrame, by: Sequence[str] = ("matrix",), vec: str = "vec") -> DataFrame:
-    """The rows of valid matrices, with the matrix width ``d`` and row count ``n`` attached."""
-    return rows.join(matrix_dims(rows, by, vec), list(by))
+def valid_rows(rows: DataFrame, by: Sequence[str] = ("matrix",), vec: str = "vec", seen: DataFrame | None = None) -> DataFrame:
+    """The rows of valid matrices.
+
+    The shapes are counted first, one row for each matrix, and broadcast if there are few, so no vector moves.
+    ``seen`` may hold the same rows with copies left in, which is cheaper to judge by where ``rows`` is the
+    result of a de-duplication.
+    """
+    valid, n = pin(matrix_dims(rows if seen is None else seen, by, vec).select(*by), "valid-matrices")
+    return rows.join(broadcast_if_small(valid, n), list(by), "left_semi")
 
 
 def require_valid(rows: DataFrame, vec: str = "vec") -> DataFrame:
@@ -375,6 +381,29 @@ def ridge_weights(rows: DataFrame, penalty: float = 1.0, by: Sequence[str] = ("m
     return parts.groupBy(*by).applyInPandas(solve, out)
 
 
+def truncated_svd(rows: DataFrame, k: int = 5, least: float = 0.001, by: Sequence[str] = ("matrix",), vec: str = "vec") -> DataFrame:
+    """The leading singular values of each valid matrix and their right singular vectors: ``by``, ``i`` (from 0),
+    ``sigma``, ``vec``. At most ``k`` of them, and only those above ``least`` times the largest.
+
+    Rows are reduced to triangular factors, in each task and then in groups of tasks, which have the singular
+    values and directions of all rows. AᵀA, which would lose half of the digits, is never formed.
+    """
+    by = list(by)
+    schema = T.StructType([*_key_fields(rows, by), T.StructField(vec, T.ArrayType(T.DoubleType()))])
+    parts = rows.select(*by, vec).mapInArrow(_triangles(by, vec), schema)
+    parts = parts.repartition(*by, F.spark_partition_id() % 64).mapInArrow(_triangles(by, vec), schema)
+
+    def decompose(key, pdf):
+        import pandas as pd
+
+        _, sigma, directions = np.linalg.svd(np.linalg.qr(np.vstack(pdf[vec].to_list()), mode="r"))
+        n = int((sigma[:k] > least * sigma[0]).sum())
+        return pd.DataFrame({**dict(zip(by, key)), "i": np.arange(n, dtype=np.int32), "sigma": sigma[:n], vec: pd.Series(list(directions[:n]), dtype=object)})
+
+    out = T.StructType([*_key_fields(rows, by), T.StructField("i", T.IntegerType()), T.StructField("sigma", T.DoubleType()), T.StructField(vec, T.ArrayType(T.DoubleType()))])
+    return parts.groupBy(*by).applyInPandas(decompose, out)
+
+
 # ---------------------------------------------------------------------------------------
 # Cell-wise operators
 # ---------------------------------------------------------------------------------------
@@ -393,6 +422,17 @@ def matrix_sum(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return cells.groupBy(*by, "i", "j").agg(F.sum("value").alias("value"))
 
 
+def sparse_gram(cells: DataFrame, row: str, column: str, value: str) -> DataFrame:
+    """AᵀA of a sparse matrix given as its filled cells: ``i`` <= ``j``, ``n_rows`` (rows that fill both columns)
+    and ``value``. Cells of one row and column are added up first; pairs of columns that no row fills are left out.
+
+    Cells meet through their rows only, and the sums stay distributed, so the number of columns has no limit.
+    """
+    summed = cells.groupBy(F.col(row).alias("r"), F.col(column).alias("c")).agg(F.sum(value).alias("x"))
+    a, b = summed.select("r", F.col("c").alias("i"), F.col("x").alias("a")), summed.select("r", F.col("c").alias("j"), F.col("x").alias("b"))
+    return a.join(b, "r").filter(F.col("i") <= F.col("j")).groupBy("i", "j").agg(F.count("*").alias("n_rows"), F.sum(F.col("a") * F.col("b")).alias("value"))
+
+
 def column_sums(rows: DataFrame, by: Sequence[str] = ("matrix",), vec: str = "vec",
                 extra: Sequence[str] = ()) -> DataFrame:
     """Sum of element j over the rows of each group: ``by``, ``extra``, ``j``, ``value``."""

@@ -93,3 +93,21 @@ def median_sorted(df: DataFrame, col: str) -> DataFrame:
     s = F.col("a") + F.col("b")
     mid = F.when(F.abs(s) < F.lit(float("inf")), s / 2).otherwise(F.col("a") / 2 + F.col("b") / 2)
     return middle.select(total, F.when(F.lit(n) > 0, mid).alias("median"))
+
+
+def running_sums(df: DataFrame, order_by: str, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """``df`` with ``columns`` replaced by their sums over the rows of the same group up to and including each
+    one, in ``order_by`` order. Every value of ``order_by`` occurs once in its group.
+
+    A group of any size spreads over many tasks: each block of the sorted table is summed by itself, and what
+    comes before it is added from a table with one row per block and group. Adds ``block``, the block's number.
+    """
+    by = list(by)
+    sorted_rows = materialize(df.orderBy(*by, order_by).withColumn("block", F.spark_partition_id()), "running-sums")
+    totals = sorted_rows.groupBy(*by, "block").agg(*[F.sum(c).alias(c) for c in columns])
+    before = Window.partitionBy(*by).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*by, "block", *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"_before_{c}") for c in columns])
+    within = Window.partitionBy(*by, "block").orderBy(order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = sorted_rows.withColumns({c: F.sum(c).over(within) for c in columns})
+    others = [c for c in df.columns if c not in columns]
+    return summed.join(offsets, [*by, "block"]).select(*others, *[(F.col(c) + F.col(f"_before_{c}")).alias(c) for c in columns], "block")

@@ -78,14 +78,16 @@ def select_ranks(
     buckets: int = SELECT_BUCKETS,
     candidate_limit: int = CANDIDATE_LIMIT,
     min_rounds: int = 1,
+    count: str = "n",
 ) -> DataFrame:
     """Exact values at 0-based ascending ranks, per group.
 
     ``values`` holds the group columns ``by`` and a numeric ``value`` column; nulls are
     ignored and duplicates count. ``ranks`` maps an output column name to a function of the
     group's value count ``n`` giving the rank. Returns one row per group with at least one
-    value: ``by``, ``n`` and one column per rank name (null for a rank outside 0..n-1). Nulls
-    in group columns form groups too. NaN and infinite values raise ``ValueError``.
+    value: ``by``, ``n`` and one column per rank name (null for a rank outside 0..n-1). ``count``
+    gives ``n`` another name, for groups that have a column ``n`` themselves. Nulls in group
+    columns form groups too. NaN and infinite values raise ``ValueError``.
 
     The input is read a few times (one pass per round), so it must be deterministic; it is
     persisted for the duration of the call. ``min_rounds`` keeps at least that many
@@ -94,6 +96,8 @@ def select_ranks(
     if buckets < 2:
         raise ValueError("buckets must be at least 2")
     by = list(by)
+    if count in by:
+        raise ValueError(f"{count} is a group column; name the number of values with count=")
     key = [_KEY]  # one struct: its name can't clash, and unlike a bare null, a null inside equals itself in joins
     group = F.struct(*[F.col(c) for c in by]) if by else F.struct(F.lit(0))
     vals = values.select(group.alias(_KEY), F.col(value).cast("double").alias("_v"))
@@ -208,7 +212,7 @@ def select_ranks(
         names = list(ranks)
         long = targets.join(found, [*key, "k"], "left")
         wide = long.groupBy(*key, "n").pivot("name", names).agg(F.first("value"))
-        result, _ = pin(wide.select(*[F.col(_KEY)[c].alias(c) for c in by], "n", *names), "select-result")
+        result, _ = pin(wide.select(*[F.col(_KEY)[c].alias(c) for c in by], F.col("n").alias(count), *names), "select-result")
     finally:
         vals.unpersist()
     return result
@@ -219,14 +223,14 @@ def _median_ranks() -> dict[str, RankFn]:
 
 
 def grouped_median(values: DataFrame, by: Sequence[str], value: str, out: str = "median",
-                   **kwargs) -> DataFrame:
+                   count: str = "n", **kwargs) -> DataFrame:
     """Exact median per group: ``by``, ``n``, ``out``.
 
     For even ``n`` the two middle values are averaged without overflow. Groups without a
     non-null value produce no row.
     """
-    sel = select_ranks(values, by, value, _median_ranks(), **kwargs)
-    return sel.select(*by, "n", midpoint(F.col("_lower"), F.col("_upper")).alias(out))
+    sel = select_ranks(values, by, value, _median_ranks(), count=count, **kwargs)
+    return sel.select(*by, count, midpoint(F.col("_lower"), F.col("_upper")).alias(out))
 
 
 def median_exact(df: DataFrame, col: str, buckets: int = SELECT_BUCKETS, **kwargs) -> DataFrame:
@@ -257,12 +261,12 @@ def interpolate(n: Column, p: float, vf: Column, vc: Column) -> Column:
 
 
 def grouped_quantiles(values: DataFrame, by: Sequence[str], value: str,
-                      fractions: Sequence[float], **kwargs) -> DataFrame:
+                      fractions: Sequence[float], count: str = "n", **kwargs) -> DataFrame:
     """Exact interpolated quantiles: one row per group and fraction: ``by``, ``n``, ``p``, ``value``."""
-    sel = select_ranks(values, by, value, quantile_ranks(fractions), **kwargs)
+    sel = select_ranks(values, by, value, quantile_ranks(fractions), count=count, **kwargs)
     parts = [
-        sel.select(*by, "n", F.lit(float(p)).alias("p"),
-                   interpolate(F.col("n"), p, F.col(f"_f{i}"), F.col(f"_c{i}")).alias("value"))
+        sel.select(*by, count, F.lit(float(p)).alias("p"),
+                   interpolate(F.col(count), p, F.col(f"_f{i}"), F.col(f"_c{i}")).alias("value"))
         for i, p in enumerate(fractions)
     ]
     out = parts[0]

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankwise.operators import matrix as M
+from rankwise.operators.exact_gram import exact_gram
 from rankwise.operators.selection import grouped_median
 from rankwise.session import scratch_path
 from rankwise.sources.tables import distinct_matrix_rows, read_table
@@ -21,7 +22,9 @@ KEY = ["matrix"]
 
 
 def _valid(spark: SparkSession, folder: str, *matrices: str) -> DataFrame:
-    return M.valid_rows(distinct_matrix_rows(spark, folder, *matrices), KEY).select("matrix", "row_id", "vec")
+    seen = read_table(spark, folder, "matrix_rows")
+    seen = seen.filter(F.col("matrix").isin(*matrices)) if matrices else seen
+    return M.valid_rows(distinct_matrix_rows(spark, folder, *matrices), KEY, seen=seen)
 
 
 def matrix_shape(spark: SparkSession, folder: str) -> DataFrame:
@@ -116,6 +119,19 @@ def top_singular_vector(spark: SparkSession, folder: str) -> DataFrame:
     return M.top_singular_vector(M.gram_matrix(_valid(spark, folder), KEY), KEY)
 
 
+def matrix_truncated_svd(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """The ``k`` leading singular values and directions of each valid matrix: ``matrix``, ``i``, ``sigma``, ``vec``."""
+    return M.truncated_svd(_valid(spark, folder), k, by=KEY)
+
+
+def gram_reproducible(spark: SparkSession, folder: str) -> DataFrame:
+    """AᵀA of each valid matrix, every cell the exact sum rounded once: ``matrix``, ``i``, ``j``, ``value``."""
+    real = F.forall("vec", lambda x: ~F.isnan(x) & (F.abs(x) < float("inf")))
+    rows = _valid(spark, folder)
+    endless = rows.filter(~real).select("matrix").distinct()
+    return exact_gram(rows.join(endless, "matrix", "left_anti"), KEY)
+
+
 def matrix_ridge_fit(spark: SparkSession, folder: str, penalty: float = 1.0) -> DataFrame:
     """Ridge regression of each valid matrix's last column on its others: ``matrix``, ``j``, ``weight``."""
     return M.ridge_weights(_valid(spark, folder), penalty, KEY)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rankwise.functions.numbers import require_finite
 from rankwise.operators import buckets as B
+from rankwise.operators.matrix import sparse_gram
 from rankwise.operators.ranking import median_sorted as _median_sorted
 from rankwise.operators.ranking import row_positions
 from rankwise.operators.selection import grouped_median, median_exact
@@ -82,6 +83,14 @@ def customer_balance_median_by_nation(spark: SparkSession, folder: str) -> DataF
     return grouped_median(joined, ["n_nationkey", "n_name"], "c_acctbal")
 
 
+def order_part_gram(spark: SparkSession, folder: str) -> DataFrame:
+    """Parts bought together: AᵀA of the sparse matrix of quantities by order and part: ``part_i`` <= ``part_j``,
+    ``n_orders`` that contain both, ``value``."""
+    cells = _column(spark, folder, "lineitem", "l_quantity", "l_orderkey", "l_partkey").filter("l_partkey is not null and l_quantity is not null")
+    found = sparse_gram(cells, "l_orderkey", "l_partkey", "l_quantity")
+    return found.select(F.col("i").alias("part_i"), F.col("j").alias("part_j"), F.col("n_rows").alias("n_orders"), "value")
+
+
 # Reference SQL (DuckDB) for the tests.
 
 LINEITEM_PRICE_MEDIAN_SQL = "SELECT count(l_extendedprice) AS n, median(l_extendedprice) AS median FROM lineitem"
@@ -121,3 +130,8 @@ WHERE c_acctbal IS NOT NULL GROUP BY n_nationkey, n_name
 MEDIAN_AGG_SQL = LINEITEM_DISCOUNT_MEDIAN_SQL
 
 MEDIAN_SORTED_SQL = "SELECT count(c_acctbal) AS n, median(c_acctbal) AS median FROM customer"
+
+ORDER_PART_GRAM_SQL = """
+WITH c AS (SELECT l_orderkey AS o, l_partkey AS p, sum(l_quantity) AS x FROM lineitem WHERE l_partkey IS NOT NULL AND l_quantity IS NOT NULL GROUP BY 1, 2)
+SELECT a.p AS part_i, b.p AS part_j, count(*) AS n_orders, sum(a.x * b.x) AS value FROM c a JOIN c b ON a.o = b.o AND a.p <= b.p GROUP BY 1, 2
+"""

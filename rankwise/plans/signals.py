@@ -52,13 +52,13 @@ def series_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """
     hour = F.floor(F.unix_micros("taken_at") / F.lit(HOUR))
     medians = grouped_median(reading_values(spark, folder, "taken_at").withColumn("hour", hour), ["series", "hour"], "value", out="x")
-    # Correlation ignores scale; dividing by the largest median keeps squares of extreme values finite.
-    largest = medians.groupBy("series").agg(F.max(F.abs("x")).alias("top"))
-    scaled = medians.join(largest, "series").select(
-        "series", "hour", F.when(F.col("top") > 0, F.col("x") / F.col("top")).otherwise(F.lit(0.0)).alias("x"))
-    a = scaled.select(F.col("series").alias("series_a"), "hour", F.col("x").alias("a"))
-    b = scaled.select(F.col("series").alias("series_b"), "hour", F.col("x").alias("b"))
+    a = medians.select(F.col("series").alias("series_a"), "hour", F.col("x").alias("a"))
+    b = medians.select(F.col("series").alias("series_b"), "hour", F.col("x").alias("b"))
     pairs = a.join(b, "hour").filter(F.col("series_a") < F.col("series_b"))
+    # Correlation ignores scale; dividing by the largest median of the shared hours keeps squares of extreme values finite.
+    tops = pairs.groupBy("series_a", "series_b").agg(F.max(F.abs("a")).alias("top_a"), F.max(F.abs("b")).alias("top_b"))
+    scaled = lambda x: F.coalesce(F.try_divide(F.col(x), F.col(f"top_{x}")), F.lit(0.0)).alias(x)
+    pairs = pairs.join(tops, ["series_a", "series_b"]).select("series_a", "series_b", scaled("a"), scaled("b"))
     varies = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
     r = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
     return pairs.groupBy("series_a", "series_b").agg(F.count("*").alias("n"), F.when(varies, r).alias("r"))
@@ -78,8 +78,7 @@ SELECT reading_id, series, CASE WHEN replaced THEN m ELSE value END AS value, re
 
 SERIES_CORRELATION_SQL = f"""
 WITH h AS (SELECT series, epoch_us(taken_at) // {HOUR} AS hour, median(value) AS x FROM ({_VALUES}) GROUP BY 1, 2),
-s AS (SELECT series, hour, x / greatest(max(abs(x)) OVER (PARTITION BY series), 1e-300) AS x FROM h)
-SELECT a.series AS series_a, b.series AS series_b, count(*) AS n,
-       CASE WHEN min(a.x) < max(a.x) AND min(b.x) < max(b.x) THEN corr(a.x, b.x) END AS r
-FROM s a JOIN s b ON a.hour = b.hour AND a.series < b.series GROUP BY 1, 2
+p AS (SELECT a.series AS series_a, b.series AS series_b, a.x / greatest(max(abs(a.x)) OVER w, 1e-300) AS a, b.x / greatest(max(abs(b.x)) OVER w, 1e-300) AS b
+      FROM h a JOIN h b ON a.hour = b.hour AND a.series < b.series WINDOW w AS (PARTITION BY a.series, b.series))
+SELECT series_a, series_b, count(*) AS n, CASE WHEN min(a) < max(a) AND min(b) < max(b) THEN corr(a, b) END AS r FROM p GROUP BY 1, 2
 """

@@ -7,10 +7,10 @@ single-node restatements used as test oracles, not execution paths.
 
 from __future__ import annotations
 
-from rankwise.plans import exports, ingest_reports, matrices, readings, shared, signals, text_matrices, text_series
+from rankwise.plans import exports, ingest_reports, matrices, readings, shared, signals, summaries, text_matrices, text_series, trends
 from rankwise.streaming import matrix_stream, readings_stream, text_stream
 
-_MODULES = (readings, exports, signals, shared, matrices, text_series, text_matrices, ingest_reports,
+_MODULES = (readings, exports, signals, shared, matrices, text_series, text_matrices, ingest_reports, summaries, trends,
             readings_stream, text_stream, matrix_stream)
 
 

@@ -7,8 +7,7 @@ products never shuffle the rows:
   inside ``mapInArrow`` and emits d partial rows per matrix; a second pass adds these up as
   they arrive, per (matrix, row of G). The transpose is never formed and no n × n object exists.
 * ``multiply_rows`` (A·M for a small M): M, whose size depends on A's width alone, is sent to
-  the tasks as a broadcast variable, and each Arrow batch is multiplied in one BLAS call. Many
-  matrices are served by several broadcasts of bounded size.
+  the tasks as a broadcast variable, and each Arrow batch is multiplied in one BLAS call.
 * ``aata`` evaluates A·Aᵀ·A as A·(AᵀA): two passes over A and an intermediate of d² cells.
 
 Validity (no null or empty rows, no null cells, one width) is computed per matrix with one
@@ -19,7 +18,6 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -35,9 +33,10 @@ from rankwise.session import broadcast_if_small, materialize, pin
 # path, so this module's functions travel by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Cells of small matrices (G, Gᵏ) that one broadcast holds: 16 M doubles, 128 MB. Any number of
-# matrices is served by several broadcasts; one wider than 4,000 columns gets a broadcast of its own.
+# Cells of small matrices (G, Gᵏ) that a broadcast may hold: 16 M doubles, 128 MB.
 BROADCAST_CELLS = 16_000_000
+# Cells of a matrix that one task multiplies where rows move to meet their AᵀA.
+PART_CELLS = 4_000_000
 
 # ---------------------------------------------------------------------------------------
 # Shape and validity
@@ -138,8 +137,8 @@ def _list_column(rows: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, pa.array(rows.ravel(), type=pa.float64()))
 
 
-def _gram_partials(key_cols: Sequence[str], vec: str, centers: Mapping | None):
-    """Per-partition XᵀX (optionally of centered rows) per matrix, as d partial rows each."""
+def _gram_partials(key_cols: Sequence[str], vec: str):
+    """Per-partition XᵀX per matrix, as d partial rows each."""
     key_cols = list(key_cols)
 
     def run(batches):
@@ -163,8 +162,6 @@ def _gram_partials(key_cols: Sequence[str], vec: str, centers: Mapping | None):
                 if (widths != d).any() or (kv in acc and acc[kv].shape[0] != d):
                     raise ValueError(f"matrix {kv} has rows of different widths")
                 x = flat[(starts[:, None] + np.arange(d)[None, :])]
-                if centers is not None:
-                    x = x - centers.value[kv]
                 g = x.T @ x
                 if kv in acc:
                     acc[kv] += g
@@ -247,27 +244,24 @@ def _key_fields(df: DataFrame, by: Sequence[str]) -> list[T.StructField]:
     return [df.schema[c] for c in by]
 
 
-def gram_rows(rows: DataFrame, by: Sequence[str] = ("matrix",), vec: str = "vec",
-              centers: Mapping | None = None) -> DataFrame:
+def gram_rows(rows: DataFrame, by: Sequence[str] = ("matrix",), vec: str = "vec") -> DataFrame:
     """AᵀA per matrix in row form: ``by``, ``i``, ``row`` (array of d sums).
 
-    ``rows`` must hold valid matrices only (see ``valid_rows``). With ``centers`` (a
-    broadcast mapping from key tuple to a mean vector) the rows are centered first.
+    ``rows`` must hold valid matrices only (see ``valid_rows``).
     """
     by = list(by)
     part_schema = T.StructType(
         _key_fields(rows, by) + [T.StructField("i", T.IntegerType()),
                                  T.StructField("part", T.ArrayType(T.DoubleType()))]
     )
-    partials = rows.select(*by, vec).mapInArrow(_gram_partials(by, vec, centers), part_schema)
+    partials = rows.select(*by, vec).mapInArrow(_gram_partials(by, vec), part_schema)
     row_schema = T.StructType(part_schema.fields[:-1] + [T.StructField("row", T.ArrayType(T.DoubleType()))])
     return partials.repartition(*by, "i").mapInArrow(_add_partials(by), row_schema)
 
 
-def gram_matrix(rows: DataFrame, by: Sequence[str] = ("matrix",), vec: str = "vec",
-                centers: Mapping | None = None) -> DataFrame:
+def gram_matrix(rows: DataFrame, by: Sequence[str] = ("matrix",), vec: str = "vec") -> DataFrame:
     """AᵀA per matrix as cells: ``by``, ``i``, ``j``, ``value`` (zero cells included)."""
-    g = gram_rows(rows, by, vec, centers)
+    g = gram_rows(rows, by, vec)
     return g.select(*by, "i", F.posexplode("row").alias("j", "value")).select(
         *by, "i", F.col("j").cast("int").alias("j"), "value"
     )
@@ -309,29 +303,41 @@ def multiply_rows(rows: DataFrame, factors: Mapping, by: Sequence[str] = ("matri
     return rows.select(*by, id_col, vec).mapInArrow(_row_products(by, id_col, vec, bc), schema)
 
 
+def _rows_by_gram(by: Sequence[str], id_col: str, vec: str, power: int):
+    """A part of one matrix's rows times the power of its AᵀA, which arrives as rows beside them."""
+
+    def run(rows: pa.Table, gram: pa.Table) -> pa.Table:
+        out = rows.select([*by, id_col])
+        if not rows.num_rows:
+            return out.append_column(vec, pa.array([], pa.list_(pa.float64())))
+        g = np.array(gram.sort_by("i").column("row").to_pylist(), dtype=np.float64)
+        x = rows.column(vec).combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(rows.num_rows, -1)
+        return out.append_column(vec, _list_column(np.ascontiguousarray(x @ np.linalg.matrix_power(g, power))))
+
+    return run
+
+
 def aata(rows: DataFrame, by: Sequence[str] = ("matrix",), id_col: str = "row_id",
          vec: str = "vec", power: int = 1) -> DataFrame:
-    """A·(AᵀA)ᵏ per valid matrix, one output row per input row (``power`` = k >= 1)."""
+    """A·(AᵀA)ᵏ per valid matrix, one output row per input row (``power`` = k >= 1).
+
+    A is read twice, once for AᵀA and once for the products, however many matrices there are. If all AᵀA fit
+    into one broadcast, the rows stay where they are; otherwise bounded parts of each matrix's rows move to
+    meet their AᵀA.
+    """
     if power < 1:
         raise ValueError("power must be at least 1")
     by = list(by)
     grams = materialize(gram_rows(rows, by, vec), "gram")
-    groups, cells = [[]], 0
-    for r in grams.groupBy(*by).agg(F.sum(F.size("row")).alias("_cells")).collect():
-        if groups[-1] and cells + r["_cells"] > BROADCAST_CELLS:
-            groups.append([])
-            cells = 0
-        groups[-1].append(tuple(r[c] for c in by))
-        cells += r["_cells"]
-    products = []
-    for keys in groups:
-        own, g = rows, grams
-        if len(groups) > 1:
-            chosen = F.broadcast(rows.sparkSession.createDataFrame(keys, T.StructType(_key_fields(rows, by))))
-            own, g = rows.join(chosen, by, "left_semi"), grams.join(chosen, by, "left_semi")
-        factors = {kv: np.linalg.matrix_power(m, power) for kv, m in collect_small(g, by, "AᵀA", square=True).items()}
-        products.append(multiply_rows(own, factors, by, id_col, vec))
-    return reduce(DataFrame.unionByName, products)
+    if (grams.agg(F.sum(F.size("row"))).first()[0] or 0) <= BROADCAST_CELLS:
+        factors = {kv: np.linalg.matrix_power(m, power) for kv, m in collect_small(grams, by, "AᵀA", square=True).items()}
+        return multiply_rows(rows, factors, by, id_col, vec)
+    cells = F.sum(F.size(vec).cast("long"))
+    parts = materialize(rows.groupBy(*by).agg(F.ceil(cells / PART_CELLS).cast("int").alias("_parts")), "matrix-parts")
+    own = rows.join(parts, by).withColumn("_part", F.pmod(F.xxhash64(id_col), F.col("_parts")).cast("int")).drop("_parts")
+    copies = grams.join(parts, by).withColumn("_part", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1))).drop("_parts")
+    schema = T.StructType([*_key_fields(rows, by), rows.schema[id_col], T.StructField(vec, T.ArrayType(T.DoubleType()))])
+    return own.groupBy(*by, "_part").cogroup(copies.groupBy(*by, "_part")).applyInArrow(_rows_by_gram(by, id_col, vec, power), schema)
 
 
 def _triangles(by: Sequence[str], vec: str):
@@ -460,31 +466,19 @@ def row_norms(rows: DataFrame, vec: str = "vec", out: str = "norm") -> DataFrame
     return rows.withColumn(out, F.sqrt(F.aggregate(F.col(vec), F.lit(0.0), lambda acc, x: acc + x * x)))
 
 
-def column_means(rows: DataFrame, by: Sequence[str] = ("matrix",), vec: str = "vec") -> dict:
-    """{key tuple: mean vector} of each matrix (d values per matrix, collected)."""
-    by = list(by)
-    sums = column_sums(rows, by, vec)
-    counts = rows.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
-    means = sums.join(counts, by).select(*by, "j", (F.col("value") / F.col("_n")).alias("m"))
-    out: dict = {}
-    for r in means.collect():
-        out.setdefault(tuple(r[c] for c in by), {})[r["j"]] = r["m"]
-    return {kv: np.array([v[j] for j in range(len(v))]) for kv, v in out.items()}
-
-
 def covariance(rows: DataFrame, by: Sequence[str] = ("matrix",), vec: str = "vec") -> DataFrame:
     """Sample covariance of the columns per matrix with n >= 2: ``by``, ``i``, ``j``, ``value``.
 
     Two passes: column means, then the Gram matrix of centered rows, which avoids the
-    cancellation of the one-pass formula.
+    cancellation of the one-pass formula. The means are a table with one row per matrix, broadcast if small.
     """
     by = list(by)
-    spark = rows.sparkSession
-    means = column_means(rows, by, vec)
-    bc = spark.sparkContext.broadcast(means)
     counts = rows.groupBy(*by).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= 2)
-    cells = gram_matrix(rows.join(counts.select(*by), by), by, vec, centers=bc)
-    return cells.join(counts, by).select(*by, "i", "j", (F.col("value") / (F.col("_n") - 1)).alias("value"))
+    ordered = F.array_sort(F.collect_list(F.struct("j", (F.col("value") / F.col("_n")).alias("m"))))  # one for each column
+    means = column_sums(rows, by, vec).join(counts, by).groupBy(*by, "_n").agg(F.transform(ordered, lambda c: c["m"]).alias("_mean"))
+    means, n = pin(means, "column-means")
+    centered = rows.join(broadcast_if_small(means, n), by).withColumn(vec, F.zip_with(vec, "_mean", lambda x, m: x - m))
+    return gram_matrix(centered, by, vec).join(means, by).select(*by, "i", "j", (F.col("value") / (F.col("_n") - 1)).alias("value"))
 
 
 def _eigen_kernel(by: Sequence[str], what: str, gap: float):
@@ -553,27 +547,31 @@ def _gram_shape_partials(key_cols: Sequence[str], vec: str):
             names = batch.schema.names
             ktypes = {k: batch.schema.field(k).type for k in key_cols}
             keys = [batch.column(names.index(k)).to_pylist() for k in key_cols]
-            vecs = batch.column(names.index(vec)).to_pylist()
+            column = batch.column(names.index(vec))
+            absent = column.is_null().to_numpy(zero_copy_only=False)
+            widths = np.where(absent, 0, column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+            offsets = column.offsets.to_numpy()[:-1]
+            missing = np.concatenate([[0], np.cumsum(column.values.is_null().to_numpy(zero_copy_only=False))])
+            nulls = missing[offsets + widths] - missing[offsets]
+            flat = column.values.to_numpy(zero_copy_only=False)
+            groups: dict = {}
             for r, kv in enumerate(zip(*keys)):
-                v = vecs[r]
+                groups.setdefault(kv, []).append(r)
+            for kv, own in groups.items():
+                own = np.array(own)
+                there = own[~absent[own]]
                 s = shape.setdefault(kv, [0, None, None, 0, 0])
-                s[0] += 1
-                if v is None:
-                    s[3] += 1
-                    continue
-                w = len(v)
-                s[1] = w if s[1] is None else min(s[1], w)
-                s[2] = w if s[2] is None else max(s[2], w)
-                nulls = sum(1 for x in v if x is None)
-                s[4] += nulls
-                if nulls == 0 and w > 0:
-                    x = np.asarray(v, dtype=np.float64)
-                    g = np.outer(x, x)
-                    k2 = (kv, w)
-                    if k2 in acc:
-                        acc[k2] += g
-                    else:
-                        acc[k2] = g
+                s[0] += len(own)
+                s[3] += len(own) - len(there)
+                s[4] += int(nulls[there].sum())
+                if len(there):
+                    low, high = int(widths[there].min()), int(widths[there].max())
+                    s[1] = low if s[1] is None else min(s[1], low)
+                    s[2] = high if s[2] is None else max(s[2], high)
+                clean = there[(nulls[there] == 0) & (widths[there] > 0)]
+                for w in np.unique(widths[clean]).tolist():
+                    x = flat[offsets[clean[widths[clean] == w]][:, None] + np.arange(w)].astype(np.float64)
+                    acc[kv, w] = acc[kv, w] + x.T @ x if (kv, w) in acc else x.T @ x
         out = {k: [] for k in key_cols}
         for name in ("i", "j", "value", "n_rows", "min_width", "max_width", "n_null_rows", "n_null_cells"):
             out[name] = []

@@ -186,3 +186,16 @@ def test_hourly_matrix_reads_back(spark, tmp_path):
     assert [r["vec"] for r in read_matrix(spark, str(tmp_path / "out/matrix")).orderBy("row_id").collect()] == [r["vec"] for r in rows]
     names = [json.loads(line) for f in Path(tmp_path, "out/columns").glob("part-*") for line in f.read_text().splitlines()]
     assert [n["series"] for n in names] == ["a", "b"]
+
+
+def test_many_matrices_meet_their_products_in_one_pass(spark, monkeypatch):
+    rng = np.random.default_rng(9)
+    made = {f"m{k}": rng.standard_normal((30 + k, 3 + k)) for k in range(6)}
+    frame = spark.createDataFrame([(name, i, v.tolist()) for name, m in made.items() for i, v in enumerate(m)], "matrix string, row_id long, vec array<double>")
+    monkeypatch.setattr(M, "BROADCAST_CELLS", 50)
+    monkeypatch.setattr(M, "PART_CELLS", 40)
+    found = M.aata(frame.repartition(4), power=2).collect()
+    assert len(found) == sum(map(len, made.values()))
+    for r in found:
+        a = made[r["matrix"]]
+        assert np.allclose(r["vec"], a[r["row_id"]] @ np.linalg.matrix_power(a.T @ a, 2))

@@ -5,7 +5,8 @@ Each stage takes (spark, docs, folder) and returns the documents it keeps, with
 scratch folder and reads it again, so a lost executor costs no more than the current stage.
 
 Every row is judged by itself, also if its ``doc_id`` is null or repeats another's. For that, the first
-stage gives each row a key of its own, ``_row``, which the documents carry from stage to stage.
+stage gives each row a key of its own, which the documents carry from stage to stage. The key's column is
+marked in the table's schema and takes a name that the documents don't use.
 """
 
 from __future__ import annotations
@@ -18,15 +19,25 @@ from rankwise.session import materialize
 from rankwise.sources.tables import read_table
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``_row``, a key of each row's own, unless an earlier stage gave them one. Keys are written
-    down with their rows, because numbering the rows once more could give them other keys."""
-    return docs if "_row" in docs.columns else materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "corpus-rows")
+ROW_KEY = {"row_key": True}  # marks the key's column
 
 
-def _without(rows: DataFrame, rejected: DataFrame) -> DataFrame:
+def _keyed(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a key of each row's own, and the key's name. Keys are written down with their rows, because
+    numbering the rows once more could give them other keys."""
+    for field in docs.schema:
+        if field.metadata == ROW_KEY:
+            return docs, field.name
+    name = "_row"
+    while name in docs.columns:
+        name += "_"
+    keyed = materialize(docs.withColumn(name, F.monotonically_increasing_id()), "corpus-rows")
+    return keyed.withMetadata(name, ROW_KEY), name
+
+
+def _without(rows: DataFrame, key: str, rejected: DataFrame) -> DataFrame:
     """The documents of ``rows`` whose key is not in ``rejected``."""
-    return rows.join(rejected.select("_row"), "_row", "left_anti").select(*rows.columns)
+    return rows.join(rejected.select(key), key, "left_anti").select(*rows.columns)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -36,33 +47,33 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     model = language.train(docs.select("text", "lang"))
     if not model[0]:  # nothing declares a language, so there is none to recognise
         return docs
-    rows = _keyed(docs)
+    rows, key = _keyed(docs)
     found = language.identify(rows.select(
-        "_row", "text", F.col("lang").alias("declared"), F.col("source").alias("host"), F.lit(None).cast("string").alias("suffix")), model)
-    return _without(rows, found.filter(~F.col("recognised") | (F.col("confidence") < 0.5)))
+        key, "text", F.col("lang").alias("declared"), F.col("source").alias("host"), F.lit(None).cast("string").alias("suffix")), model)
+    return _without(rows, key, found.filter(~F.col("recognised") | (F.col("confidence") < 0.5)))
 
 
 def not_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that the toxicity classifier flags."""
-    rows = _keyed(docs)
-    scored = toxicity.score(rows.select("_row", "text"), toxicity.train(toxicity.training_rows(spark, folder)), ["_row"])
-    return _without(rows, scored.filter(F.col("score") >= toxicity.THRESHOLD))
+    rows, key = _keyed(docs)
+    scored = toxicity.score(rows.select(key, "text"), toxicity.train(toxicity.training_rows(spark, folder)), [key])
+    return _without(rows, key, scored.filter(F.col("score") >= toxicity.THRESHOLD))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps one row of each near-duplicate group: one with the smallest id, or with none if all ids are null."""
-    rows = _keyed(docs)
-    found = simhash.near_duplicate_groups(rows.select(F.col("_row").alias("doc_id"), "text"))
-    groups = found.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
-    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")).alias("first"))
-    return rows.join(first.select("first._row"), "_row", "left_semi").select(*rows.columns)
+    rows, key = _keyed(docs)
+    found = simhash.near_duplicate_groups(rows.select(F.col(key).alias("doc_id"), "text"))
+    groups = found.select(F.col("doc_id").alias(key), "component_id").join(rows.select(key, "doc_id"), key)
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", key)).alias("first"))
+    return rows.join(first.select(F.col("first")[key].alias(key)), key, "left_semi").select(*rows.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that repeat benchmark items."""
-    rows = _keyed(docs)
-    found = decontamination.contamination(rows.select(F.col("_row").alias("doc_id"), "text"), read_table(spark, folder, "benchmark"))
-    return _without(rows, found.filter("contaminated").select(F.col("doc_id").alias("_row")))
+    rows, key = _keyed(docs)
+    found = decontamination.contamination(rows.select(F.col(key).alias("doc_id"), "text"), read_table(spark, folder, "benchmark"))
+    return _without(rows, key, found.filter("contaminated").select(F.col("doc_id").alias(key)))
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

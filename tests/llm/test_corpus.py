@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -51,3 +53,9 @@ def test_rows_are_rejected_one_by_one(spark, tmp_path):
     for stage, bad in ((corpus_pipeline.without_benchmarks, leaked), (corpus_pipeline.not_toxic, insult)):
         docs = documents(spark, [(i, t, "en") for i, t in [(1, clean), (1, bad), (None, bad), (None, clean), (2, clean), (2, clean)]])
         assert kept_texts(stage(spark, docs, str(tmp_path))) == Counter([(1, clean), (None, clean), (2, clean), (2, clean)])
+
+
+def test_documents_may_have_a_column_named_like_the_key(spark):
+    docs = documents(spark, [(1, "one two three four five", "en"), (2, "one two three four five", "en"), (3, "quite another text about it", "en")]).withColumn("_row", F.lit(None).cast("long"))
+    found = corpus_pipeline.near_duplicates(spark, docs, "")
+    assert sorted(r["doc_id"] for r in found.collect()) == [1, 3] and found.columns[:len(docs.columns)] == docs.columns

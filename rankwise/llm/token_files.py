@@ -27,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rankwise.llm.encoding import encoder, shared_tokenizer, text_groups
+from rankwise.llm.encoding import encoder, shared_tokenizer, text_groups, tokenizer_path
 from rankwise.session import materialize, scratch_path
 from rankwise.sources.tables import read_table
 
@@ -39,32 +39,36 @@ BLOCKS = ("part int, block int, first long, n_tokens long, payload binary, state
           "doc_ids array<long>, doc_tokens array<long>")
 
 
-def encode_documents(docs: DataFrame, end_id: int, tokenizer: str | None = None) -> DataFrame:
-    """``doc_id`` and ``ids`` (little-endian unsigned 16-bit, closed by ``end_id``) of every text."""
+def id_type(tokenizer: str | None = None) -> str:
+    """Ids take two bytes between the steps if the vocabulary allows it, else four."""
+    with open(tokenizer_path(tokenizer), encoding="utf-8") as file:
+        return "<u2" if encoder(file.read()).tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
+
+
+def encode_documents(docs: DataFrame, end_id: int, kind: str, tokenizer: str | None = None) -> DataFrame:
+    """``doc_id`` and ``ids`` (of the type ``kind``, closed by ``end_id``) of every text."""
     definition = shared_tokenizer(docs.sparkSession, tokenizer)
-    if encoder(definition.value).tokenizer.get_vocab_size() > 1 << 16:
-        raise ValueError("token files hold vocabularies of up to 65,536 ids")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = encoder(definition.value)
+        coder, end = encoder(definition.value), np.array(end_id, dtype=kind)
         for batch in batches:
             texts = batch.column("text").to_pylist()
             for i, j in text_groups(texts):
-                ids = [np.append(np.frombuffer(x, dtype="<u4").astype("<u2"), np.uint16(end_id)).tobytes() for x in coder.encode(texts[i:j])]
+                ids = [np.append(np.frombuffer(x, dtype="<u4").astype(kind), end).tobytes() for x in coder.encode(texts[i:j])]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(i, j - i), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(encode, "doc_id long, ids binary")
 
 
-def count_ids(encoded: DataFrame) -> DataFrame:
+def count_ids(encoded: DataFrame, kind: str) -> DataFrame:
     """``id`` and ``n``: how often each id occurs, added up within each task before the shuffle."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, dtype=np.int64)
         for batch in batches:
             for ids in batch.column("ids"):
-                more = np.bincount(np.frombuffer(ids.as_buffer(), dtype="<u2"), minlength=len(total))
+                more = np.bincount(np.frombuffer(ids.as_buffer(), dtype=kind), minlength=len(total))
                 more[:len(total)] += total
                 total = more
         seen = np.flatnonzero(total)
@@ -143,8 +147,10 @@ def decode_block(payload: bytes, states: bytes, n: int, table: Table) -> np.ndar
 def write_token_files(docs: DataFrame, path: str, end_id: int = 1, tokenizer: str | None = None) -> None:
     """Encodes every whole text of ``docs`` (``doc_id``, ``text``) into a new token folder at ``path``."""
     spark = docs.sparkSession
-    encoded = materialize(encode_documents(docs, end_id, tokenizer), "token-ids")
-    counts = count_ids(encoded).toPandas().sort_values("id")  # one row per vocabulary entry at most
+    kind = id_type(tokenizer)
+    width = np.dtype(kind).itemsize
+    encoded = materialize(encode_documents(docs, end_id, kind, tokenizer), "token-ids")
+    counts = count_ids(encoded, kind).toPandas().sort_values("id")  # one row per vocabulary entry at most
     ids = counts["id"].to_numpy(dtype=np.int64)
     share = shares(ids, counts["n"].to_numpy(dtype=np.int64))
     spark.createDataFrame([(int(i), int(s)) for i, s in zip(ids, share, strict=True)], "id long, share long") \
@@ -157,16 +163,16 @@ def write_token_files(docs: DataFrame, path: str, end_id: int = 1, tokenizer: st
         held: list[tuple[int | None, bytes]] = []
 
         def close() -> pa.RecordBatch:
-            ids = np.frombuffer(b"".join(ids for _, ids in held), dtype="<u2").astype("<u4")
+            ids = np.frombuffer(b"".join(ids for _, ids in held), dtype=kind).astype("<u4")
             payload, states = encode_block(ids, tables)
             row = {"part": part, "block": block, "first": first, "n_tokens": size, "payload": payload, "states": states,
-                   "crc32": zlib.crc32(ids), "doc_ids": [d for d, _ in held], "doc_tokens": [len(i) // 2 for _, i in held]}
+                   "crc32": zlib.crc32(ids), "doc_ids": [d for d, _ in held], "doc_tokens": [len(i) // width for _, i in held]}
             return pa.RecordBatch.from_pylist([row], schema=BLOCK_SCHEMA)
 
         for batch in batches:
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), batch.column("ids").to_pylist(), strict=True):
                 held.append((doc_id, ids))
-                size += len(ids) // 2
+                size += len(ids) // width
                 if size >= BLOCK_TOKENS:
                     yield close()
                     block, first, size = block + 1, first + size, 0

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
@@ -67,6 +69,24 @@ def test_token_files_read_back(spark, docs, plain, tmp_path):
     assert read_token_files(spark, f"{tmp_path}/none").count() == 0
 
 
+def test_large_vocabularies_are_written_too(spark, docs, plain, tmp_path):
+    with open(tokenizer_path(), encoding="utf-8") as file:
+        parts = json.load(file)
+    # Made up: the same vocabulary numbered down from 200,000, with as many unused entries as that takes.
+    new = lambda i: 199_999 - i
+    vocabulary = {t: new(i) for t, i in parts["model"]["vocab"].items()}
+    used = set(vocabulary.values()) | {new(t["id"]) for t in parts["added_tokens"]}
+    parts["model"]["vocab"] = vocabulary | {f"unused{i}": i for i in range(200_000) if i not in used}
+    for token in parts["added_tokens"]:
+        token["id"] = new(token["id"])
+    parts["post_processor"] = None
+    large = tmp_path / "large.json"
+    large.write_text(json.dumps(parts), encoding="utf-8")
+    write_token_files(docs, f"{tmp_path}/tokens", end_id=150_001, tokenizer=str(large))
+    found = sorted((r["doc_id"], bytes(r["ids"])) for r in read_token_files(spark, f"{tmp_path}/tokens").collect())
+    assert found == sorted((i, np.array([*map(new, plain(t).ids), 150_001], dtype="<u4").tobytes()) for i, t in [*enumerate(ODD), (3, "again")])
+
+
 def test_packing_keeps_every_piece_and_leaves_no_gap(docs, plain):
     rows = pack_documents(docs, 4096).collect()
     pieces = {}

@@ -8,7 +8,8 @@ few pages leans on its suffix. How far a declaration can be trusted is counted f
 
 A text counts as at most ``GRAMS`` trigrams, because neighbouring trigrams repeat each other. A text
 without letters (null and empty ones too) has no likelihood, its row is judged by the other evidence,
-and ``has_text`` is false. Unknown declarations and missing hosts count as none. Every row gets a result.
+and ``has_text`` is false. Unknown declarations and missing hosts count as none. Every row gets a result; if
+nothing was there to learn from, its language is null. Other columns are kept, but for those named like a result.
 
 The posterior only compares the known languages with each other. Whether a text is in any of them is told
 by ``recognised``: its trigrams must be likelier in some known language than if all were equally frequent.
@@ -112,9 +113,12 @@ def identify(rows: DataFrame, model: tuple[list[str], np.ndarray, np.ndarray]) -
     """``rows`` of ``text``, ``declared``, ``suffix``, ``host`` and any others, without ``text`` but with
     ``language``, its probability ``confidence``, ``text_language`` (by the text alone), ``has_text`` and
     ``recognised``, whether the text is in a known language at all."""
+    rows = rows.drop("language", "confidence", "text_language", "has_text", "recognised")
     languages = model[0]
     if not languages:
-        raise ValueError("the model knows no language")
+        letters = F.coalesce(F.col("text").rlike("[A-Za-z\\x{80}-\\x{10FFFF}]"), F.lit(False))
+        unknown = {"language": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double"), "text_language": F.lit(None).cast("string")}
+        return rows.withColumns(unknown | {"has_text": letters, "recognised": F.lit(False)}).drop("text")
     known = range(len(languages))
     best = lambda p: F.element_at(F.array(*map(F.lit, languages)), F.array_position(p, F.array_max(p)).cast("int"))
     seen = materialize(add_likelihoods(rows, model).withColumn("_text", shares(F.col("likelihood"))).drop("likelihood"), "language-likelihoods")

@@ -3,14 +3,16 @@
 Every vector is projected on ``PROJECTIONS`` random lines, one sorted array each. Around a query's own
 place on each line a window is opened; vectors inside collide with it. Those that collide on a share
 ``COLLISIONS`` of the lines are compared exactly. If too few do, all windows are widened (virtual
-rehashing) and counted again, at last over everything, so each query gets all it can.
+rehashing), and only the vectors that they newly reach are counted, at last all of them, so each query gets
+all it can.
 
 Nearness is the inner product. Vectors are scaled by the largest norm and lifted by one dimension to
 equal length, which makes the largest inner product the smallest distance. The table is searched in
 blocks of bounded size, queries against vectors, and each query's best of every block are merged.
 
-Vectors that are null, zero or hold null or non-finite components take no part. Rows that repeat a
-``vec_id`` are separate candidates, but never for a query of that id. Equal scores rank by ``vec_id``.
+Vectors that are null, zero or hold null or non-finite components take no part. Repeated rows count once.
+Rows that share a ``vec_id`` but not the vector are separate candidates, but never for a query of that id.
+Equal scores rank by ``vec_id``. Empty tables have no neighbours.
 """
 
 from __future__ import annotations
@@ -27,8 +29,9 @@ COLLISIONS = 0.7
 WIDTH = 0.7       # half a window, in units of the lifted vectors' length
 WIDEN = 1.25
 VERIFIED = 0.2    # share of a block to compare exactly before a query stops widening
-VECTOR_BLOCK = 50_000
-QUERY_BLOCK = 50_000
+VECTOR_BLOCK = 10_000
+QUERY_BLOCK = 20_000
+HALVES = WIDTH * WIDEN ** np.arange(12)  # the windows; the last one spans all vectors
 
 
 def search_block(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_ids: np.ndarray, k: int, largest: float) -> pd.DataFrame:
@@ -42,23 +45,24 @@ def search_block(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, quer
     order, places = np.ascontiguousarray(order.T), np.ascontiguousarray(places.T)
     centres = (queries / np.linalg.norm(queries, axis=1)[:, None]) @ lines[:-1]
     enough = min(n, 20 * k + int(VERIFIED * n))
-    found = [np.zeros(0, np.int64)] * len(queries)
-    open_, half = np.arange(len(queries)), WIDTH
-    while len(open_):
-        low = np.stack([np.searchsorted(p, c - half) for p, c in zip(places, centres[open_].T, strict=True)], axis=1)
-        high = np.stack([np.searchsorted(p, c + half, side="right") for p, c in zip(places, centres[open_].T, strict=True)], axis=1)
-        left = []
-        for q, a, b in zip(open_.tolist(), low.tolist(), high.tolist(), strict=True):
-            hits = np.bincount(np.concatenate([o[i:j] for o, i, j in zip(order, a, b, strict=True)]), minlength=n)
+    low, high = (np.stack([[np.searchsorted(p, c + sign * half, side=side).astype(np.int32) for half in HALVES] for p, c in zip(places, centres.T, strict=True)], axis=-1)
+                 for sign, side in ((-1, "left"), (1, "right")))  # (window, query, line)
+    low[-1], high[-1] = 0, n
+    found = []
+    for q in range(len(queries)):
+        hits = np.zeros(n, dtype=np.int64)
+        before, after = low[0, q], low[0, q]
+        for a, b in zip(low[:, q], high[:, q], strict=True):
+            reached = [o[i:j] for o, *ends in zip(order, a.tolist(), before.tolist(), after.tolist(), b.tolist(), strict=True) for i, j in (ends[:2], ends[2:])]
+            hits += np.bincount(np.concatenate(reached), minlength=n)
+            before, after = a, b
             near = np.flatnonzero(hits >= COLLISIONS * PROJECTIONS)
-            if len(near) < enough:
-                left.append(q)
-                continue
-            near = near[ids[near] != query_ids[q]]
-            scores = (vectors[near] * queries[q]).sum(axis=1)
-            best = np.lexsort((ids[near], -scores))[:k]
-            found[q] = np.stack([ids[near][best], scores[best].view(np.int64)])
-        open_, half = np.array(left, dtype=np.int64), half * WIDEN
+            if len(near) >= enough:
+                break
+        near = near[ids[near] != query_ids[q]]
+        scores = (vectors[near] * queries[q]).sum(axis=1)
+        best = np.lexsort((ids[near], -scores))[:k]
+        found.append(np.stack([ids[near][best], scores[best].view(np.int64)]))
     sizes = [f.shape[-1] for f in found]
     both = np.concatenate(found, axis=1) if found else np.zeros((2, 0), np.int64)
     return pd.DataFrame({"query_id": np.repeat(query_ids, sizes), "vec_id": both[0], "score": both[1].view(np.float64)})
@@ -68,7 +72,7 @@ def nearest(vectors: DataFrame, is_query, k: int = 20) -> DataFrame:
     """The ``k`` nearest vectors found for each row that ``is_query`` selects: ``query_id``, ``rank`` (from 1),
     ``vec_id``, ``score``. ``vectors`` has ``vec_id`` and ``vector``; all have the same width."""
     real = "vector is not null and forall(vector, x -> x is not null and not isnan(x) and abs(x) < double('infinity')) and exists(vector, x -> x != 0)"
-    rows = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<double>")).filter(real).withColumn("query", F.coalesce(is_query, F.lit(False)))
+    rows = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<double>")).filter(real).dropDuplicates().withColumn("query", F.coalesce(is_query, F.lit(False)))
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x))
     size = rows.agg(F.count("*").alias("n"), F.count_if("query").alias("q"), F.max(norm).alias("norm")).first()
     largest, of_vectors, of_queries = size["norm"] or 1.0, size["n"] // VECTOR_BLOCK + 1, size["q"] // QUERY_BLOCK + 1

@@ -83,6 +83,25 @@ def test_language_joins_its_evidence(spark):
     assert language.identify(frame.drop("confidence").limit(0), model).count() == 0
 
 
+def test_language_of_odd_tables(spark):
+    rows = spark.createDataFrame([(1, "the dog", "en", "a.org", "org", 1.5), (2, None, None, None, None, 1.5), (3, "1 2", None, None, None, 1.5)],
+                                 "id long, text string, declared string, host string, suffix string, confidence double")
+    nothing = language.train(spark.createDataFrame([(None, "en"), ("text", None)], "text string, lang string"))
+    found = {r["id"]: r for r in language.identify(rows, nothing).collect()}
+    assert all(r["language"] is None and r["confidence"] is None for r in found.values()) and [found[i]["has_text"] for i in (1, 2, 3)] == [True, False, False]
+    model = language.train(spark.createDataFrame([("the dog and the cat", "en")], "text string, lang string"))
+    clashing = language.identify(rows, model)
+    assert clashing.columns.count("confidence") == 1 and clashing.filter("id = 1").first()["confidence"] <= 1
+
+
+def test_repeated_query_rows_get_distinct_neighbours(spark):
+    rng = np.random.default_rng(2)
+    rows = [(i, v.tolist()) for i, v in enumerate(rng.standard_normal((60, 8)))]
+    found = neighbours.nearest(spark.createDataFrame(rows + rows[:5] + rows[:1], "vec_id long, vector array<double>"), F.col("vec_id") == 0, 10).collect()
+    assert len({r["vec_id"] for r in found}) == len(found) == 10 and sorted(r["rank"] for r in found) == list(range(1, 11))
+    assert neighbours.nearest(spark.createDataFrame([], "vec_id long, vector array<double>"), F.col("vec_id") == 0).count() == 0
+
+
 def test_chat_round_trip_and_mask(spark):
     # Made-up turns: control strings, escapes and empty texts.
     texts = ["<|end|>\n<|turn|>", "<\\|text|>", "", "ab", "a", "b<|", "</s>[INST] ok [/INST]", None, "é" * 3000]

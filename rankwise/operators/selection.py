@@ -5,11 +5,11 @@ ranks, and repeats the bucket step until few candidates are left:
 
 1. One aggregate gives each group's count ``n`` and range ``[lo, hi]``; the caller turns
    ``n`` into 0-based target ranks ``k``.
-2. Each round histograms the candidate values of every (group, k) into equal-width
-   buckets of its current range, with the count, minimum and maximum per bucket. Only
+2. Each round histograms the candidate values of every range that holds a target into
+   equal-width buckets, with the count, minimum and maximum per bucket. Only
    these counts are shuffled (partial aggregation), never the values.
-3. A running sum over the at most ``buckets + 1`` rows of one (group, k) locates the
-   bucket that holds rank ``k``; the target's new range is that bucket's *observed*
+3. A running sum over the at most ``buckets + 1`` rows of one range locates the
+   bucket that holds each rank ``k``; the target's new range is that bucket's *observed*
    minimum and maximum. Bucketing is monotone, so this is exact.
 4. Once a target has at most ``candidate_limit`` candidates (or a single distinct value
    left) its candidates are ranked inside one bounded window partition.
@@ -149,6 +149,7 @@ def select_ranks(
             )
         rounds = 0
         nk = len(key)
+        span = [*key, "lo", "hi"]
         while True:
             if state_rows is not None:
                 def needs(r):
@@ -170,17 +171,19 @@ def select_ranks(
                 n_active = active.count()
                 if n_active == 0:
                     break
-            cand = vals.join(broadcast_if_small(active, n_active), key).filter(
+            # Ranks that share a range share its histogram: each value is counted once, however many are asked.
+            ranges = active.select(*span, "base").distinct()
+            cand = vals.join(broadcast_if_small(ranges, n_active), key).filter(
                 F.col("_v").between(F.col("lo"), F.col("hi"))
             )
             hist = cand.groupBy(
-                *key, "k", "base", _round_bucket(F.col("_v"), F.col("lo"), F.col("hi"), buckets).alias("bucket")
+                *span, "base", _round_bucket(F.col("_v"), F.col("lo"), F.col("hi"), buckets).alias("bucket")
             ).agg(F.count("*").alias("bn"), F.min("_v").alias("blo"), F.max("_v").alias("bhi"))
-            running = Window.partitionBy(*key, "k").orderBy("bucket").rowsBetween(
+            running = Window.partitionBy(*span).orderBy("bucket").rowsBetween(
                 Window.unboundedPreceding, Window.currentRow
             )
             hist = hist.withColumn("start", F.col("base") + F.sum("bn").over(running) - F.col("bn"))
-            chosen = hist.filter(
+            chosen = hist.join(broadcast_if_small(active.select(*span, "k"), n_active), span).filter(
                 (F.col("start") <= F.col("k")) & (F.col("k") < F.col("start") + F.col("bn"))
             ).select(*key, "k", F.col("blo").alias("lo"), F.col("bhi").alias("hi"),
                      F.col("start").alias("base"), F.col("bn").alias("cnt"))
@@ -200,11 +203,12 @@ def select_ranks(
         n_state = len(state_rows) if state_rows is not None else state.count()
         single = state.filter(F.col("lo") == F.col("hi")).select(*key, "k", F.col("lo").alias("value"))
         several = state.filter(F.col("lo") < F.col("hi"))
-        local = Window.partitionBy(*key, "k").orderBy("_v")
+        local = Window.partitionBy(*span).orderBy("_v")
         ranked = (
-            vals.join(broadcast_if_small(several, n_state), key)
+            vals.join(broadcast_if_small(several.select(*span, "base").distinct(), n_state), key)
             .filter(F.col("_v").between(F.col("lo"), F.col("hi")))
             .withColumn("_pos", F.col("base") + F.row_number().over(local) - 1)
+            .join(broadcast_if_small(several.select(*span, "k"), n_state), span)
             .filter(F.col("_pos") == F.col("k"))
             .select(*key, "k", F.col("_v").alias("value"))
         )

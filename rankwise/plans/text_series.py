@@ -15,7 +15,7 @@ from rankwise.functions.buckets import DEFAULT_BUCKETS
 from rankwise.operators import buckets as B
 from rankwise.operators.selection import grouped_median, median_exact
 from rankwise.session import pin, scratch_path
-from rankwise.sources.landed import SERIES, files_of_kind, series_lines, series_quarantine, series_values, typed_lines
+from rankwise.sources.landed import SERIES, files_of_kind, series_lines, series_quarantine, series_values, valid_lines
 from rankwise.sources.tables import read_table
 from rankwise.sources.text import number_text, read_values, write_values
 
@@ -107,7 +107,7 @@ def median_scale_uniform(spark: SparkSession, folder: str, dataset: str = "grid_
     The median is also written as text to ``out_dir``, or to a fresh scratch folder.
     """
     files = read_table(spark, folder, "landed_files").filter(F.col("dataset") == dataset).select("file_id", "dataset")
-    values = typed_lines(read_table(spark, folder, "series_lines").join(files, "file_id")).select("value")
+    values = valid_lines(read_table(spark, folder, "series_lines"), files).select("value")
     return _written_median(values, out_dir or scratch_path(spark, "median-text"), "errorifexists")
 
 

@@ -32,6 +32,26 @@ def lake(spark, n: int) -> str:
     return folder
 
 
+def test_a_task_types_a_bounded_number_of_lines(spark, monkeypatch):
+    folder = lake(spark, 20_000)
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 1000, raising=False)
+    for lines in (landed.series_values(spark, folder), landed.series_lines(spark, folder)):
+        assert lines.count() == 20_000
+        assert most_rows(lines) < 1000
+
+
+def test_lines_find_their_file_without_moving(spark):
+    folder = lake(spark, 10)
+    files = landed.files_of_kind(spark, folder, landed.SERIES)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = spark.read.parquet(f"{folder}/series_lines.parquet").join(files, "file_id")._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin [file_id" in plan
+
+
 def test_seen_lines_are_kept_off_the_heap(spark):
     folder, out = lake(spark, 100), tempfile.mkdtemp(prefix="rankwise-out-")
     run_until_caught_up(text_stream.start_series_ingest(spark, folder, folder, f"{out}/s", f"{out}/state"))

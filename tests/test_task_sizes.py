@@ -58,3 +58,10 @@ def test_seen_lines_are_kept_off_the_heap(spark):
     with open(os.path.join(out, "state", "offsets", "0"), encoding="utf-8") as file:
         assert "RocksDBStateStoreProvider" in file.read()
     assert spark.read.parquet(f"{out}/s/values").count() == 100
+
+
+def test_values_are_counted_in_pieces():
+    parts = [np.arange(10.0) + 10 * i for i in range(25)]
+    pieces = list(kept_medians.in_pieces(iter(parts), size=40))
+    assert [len(p) for p in pieces] == [40] * 6 + [10]
+    assert np.array_equal(np.concatenate(pieces), np.arange(250.0))

@@ -37,6 +37,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 BROADCAST_CELLS = 16_000_000
 # Cells of a matrix that one task multiplies where rows move to meet their AᵀA.
 PART_CELLS = 4_000_000
+# Cells of a batch of rows that are multiplied at a time.
+SLICE_CELLS = 1_000_000
 
 # ---------------------------------------------------------------------------------------
 # Shape and validity
@@ -130,6 +132,15 @@ def _batch_rows(batch: pa.RecordBatch, vec_index: int):
     return flat, offsets
 
 
+def _in_slices(batches, vec: str):
+    """Record batches cut into slices of bounded cells: a batch of wide rows is large, and products copy it."""
+    for batch in batches:
+        cells = len(batch.column(batch.schema.names.index(vec)).flatten())
+        step = max(1, batch.num_rows * SLICE_CELLS // max(cells, SLICE_CELLS))
+        for start in range(0, batch.num_rows, step):
+            yield batch.slice(start, step)
+
+
 def _list_column(rows: np.ndarray) -> pa.ListArray:
     """A 2-D array as an Arrow list column (one list per row) without per-row objects."""
     n, width = rows.shape
@@ -144,9 +155,7 @@ def _gram_partials(key_cols: Sequence[str], vec: str):
     def run(batches):
         acc: dict = {}
         ktypes: dict = {}
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
+        for batch in _in_slices(batches, vec):
             names = batch.schema.names
             ktypes = {k: batch.schema.field(k).type for k in key_cols}
             keys = [batch.column(names.index(k)).to_pylist() for k in key_cols]
@@ -208,9 +217,7 @@ def _row_products(key_cols: Sequence[str], id_col: str, vec: str, factors):
 
     def run(batches):
         mats = factors.value
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
+        for batch in _in_slices(batches, vec):
             names = batch.schema.names
             keys = [batch.column(names.index(k)).to_pylist() for k in key_cols]
             ids = batch.column(names.index(id_col)).to_numpy(zero_copy_only=False)
@@ -541,9 +548,7 @@ def _gram_shape_partials(key_cols: Sequence[str], vec: str):
         shape: dict = {}
         acc: dict = {}
         ktypes: dict = {}
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
+        for batch in _in_slices(batches, vec):
             names = batch.schema.names
             ktypes = {k: batch.schema.field(k).type for k in key_cols}
             keys = [batch.column(names.index(k)).to_pylist() for k in key_cols]

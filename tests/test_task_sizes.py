@@ -65,3 +65,11 @@ def test_values_are_counted_in_pieces():
     pieces = list(kept_medians.in_pieces(iter(parts), size=40))
     assert [len(p) for p in pieces] == [40] * 6 + [10]
     assert np.array_equal(np.concatenate(pieces), np.arange(250.0))
+
+
+def test_wide_rows_are_multiplied_in_slices(monkeypatch):
+    monkeypatch.setattr(matrix, "SLICE_CELLS", 100)
+    batch = pa.RecordBatch.from_pydict({"id": np.arange(95), "vec": pa.array([[float(i)] * 20 for i in range(95)])})
+    slices = list(matrix._in_slices([batch, batch.slice(0, 0)], "vec"))
+    assert max(s.num_rows for s in slices) == 5
+    assert [x for s in slices for x in s.column("id").to_pylist()] == list(range(95))

@@ -73,3 +73,15 @@ def test_wide_rows_are_multiplied_in_slices(monkeypatch):
     slices = list(matrix._in_slices([batch, batch.slice(0, 0)], "vec"))
     assert max(s.num_rows for s in slices) == 5
     assert [x for s in slices for x in s.column("id").to_pylist()] == list(range(95))
+
+
+def test_names_of_data_sets_go_to_the_lines(spark):
+    sets = text_stream._everywhere(spark.createDataFrame([("a",)], "dataset string"))
+    lines = spark.range(10).selectExpr("'a' as dataset", "id as line_no")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = lines.join(sets, "dataset", "left_semi")._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin [dataset" in plan

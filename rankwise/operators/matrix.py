@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rankwise.operators.ranking import row_positions, top_k
-from rankwise.session import broadcast_if_small, materialize, pin
+from rankwise.session import broadcast_if_small, materialize, pin, spread
 
 # The NumPy kernels below run in Python workers that may not have this package on their
 # path, so this module's functions travel by value.
@@ -441,7 +441,7 @@ def sparse_gram(cells: DataFrame, row: str, column: str, value: str) -> DataFram
 
     Cells meet through their rows only, and the sums stay distributed, so the number of columns has no limit.
     """
-    summed = cells.groupBy(F.col(row).alias("r"), F.col(column).alias("c")).agg(F.sum(value).alias("x"))
+    summed = spread(cells, cells.count(), row).groupBy(F.col(row).alias("r"), F.col(column).alias("c")).agg(F.sum(value).alias("x"))
     a, b = summed.select("r", F.col("c").alias("i"), F.col("x").alias("a")), summed.select("r", F.col("c").alias("j"), F.col("x").alias("b"))
     return a.join(b, "r").filter(F.col("i") <= F.col("j")).groupBy("i", "j").agg(F.count("*").alias("n_rows"), F.sum(F.col("a") * F.col("b")).alias("value"))
 

@@ -75,6 +75,14 @@ def test_wide_rows_are_multiplied_in_slices(monkeypatch):
     assert [x for s in slices for x in s.column("id").to_pylist()] == list(range(95))
 
 
+def test_sparse_products_take_more_tasks_for_more_cells(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 10, raising=False)
+    cells = spark.range(600).selectExpr("id div 3 as r", "id % 3 as c", "1.0D as x")
+    product = matrix.sparse_gram(cells, "r", "c", "x")
+    assert "REPARTITION_BY_NUM" in product._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, product.collect())) == [(i, j, 200, 200.0) for i in range(3) for j in range(i, 3)]
+
+
 def test_names_of_data_sets_go_to_the_lines(spark):
     sets = text_stream._everywhere(spark.createDataFrame([("a",)], "dataset string"))
     lines = spark.range(10).selectExpr("'a' as dataset", "id as line_no")

@@ -6,24 +6,28 @@ These reports read both line tables in full, so every count is one partially agg
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankwise.functions.numbers import is_blank, line_is_vector, parse_number
+from rankwise.session import spread
 from rankwise.sources.tables import read_table
 
 
-def _all_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Both line tables, tagged with their source: ``source``, ``file_id``, ``line_no``, ``text``."""
-    s = read_table(spark, folder, "series_lines").select(F.lit("series").alias("source"), "file_id", "line_no", "text")
-    m = read_table(spark, folder, "matrix_lines").select(F.lit("matrix").alias("source"), "file_id", "line_no", "text")
-    return s.unionByName(m)
+def _all_lines(spark: SparkSession, folder: str, *cols: Column | str) -> DataFrame:
+    """Both line tables, tagged with their source: ``source``, ``file_id``, ``line_no`` and ``cols`` made of ``text``.
+
+    All copies of a line are in one task, and a task has a bounded number of lines.
+    """
+    series, matrix = (read_table(spark, folder, f"{kind}_lines") for kind in ("series", "matrix"))
+    both = series.withColumn("source", F.lit("series")).unionByName(matrix.withColumn("source", F.lit("matrix")))
+    return spread(both.select("source", "file_id", "line_no", *cols), both.count(), "file_id", "line_no")
 
 
 def reloaded_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines stored more than once: ``source``, ``file_id``, ``line_no``, ``copies``, ``differing``."""
     return (
-        _all_lines(spark, folder)
+        _all_lines(spark, folder, "text")
         .groupBy("source", "file_id", "line_no")
         .agg(F.count("*").alias("copies"), (F.count_distinct("text") > 1).alias("differing"))
         .filter(F.col("copies") > 1)
@@ -32,8 +36,9 @@ def reloaded_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def file_line_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per landed file: stored rows, distinct lines, blank lines, last line number and gaps."""
-    per_line = _all_lines(spark, folder).groupBy("file_id", "line_no").agg(
-        F.count("*").alias("_copies"), F.max(is_blank(F.col("text")).cast("int")).alias("_blank")
+    blank = is_blank(F.col("text")).cast("int").alias("_blank")
+    per_line = _all_lines(spark, folder, blank).groupBy("file_id", "line_no").agg(
+        F.count("*").alias("_copies"), F.max("_blank").alias("_blank")
     )
     per_file = per_line.groupBy("file_id").agg(
         F.sum("_copies").alias("n_rows"),
@@ -58,7 +63,7 @@ def ingest_report_by_dataset(spark: SparkSession, folder: str) -> DataFrame:
     catalog = read_table(spark, folder, "datasets").select("dataset", "kind")
     files = read_table(spark, folder, "landed_files").select("file_id", "dataset").join(catalog, "dataset", "left")
     per_line = (
-        _all_lines(spark, folder)
+        _all_lines(spark, folder, "text")
         .groupBy("file_id", "line_no")
         .agg(F.count("*").alias("_copies"), F.first("text").alias("text"))
     )

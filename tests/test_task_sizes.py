@@ -40,6 +40,13 @@ def test_a_task_types_a_bounded_number_of_lines(spark, monkeypatch):
         assert most_rows(lines) < 1000
 
 
+def test_a_task_reports_on_a_bounded_number_of_lines(spark, monkeypatch):
+    folder = lake(spark, 20_000)
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 1000, raising=False)
+    assert most_rows(ingest_reports._all_lines(spark, folder, "text")) < 2000
+    assert [r["n_rows"] for r in ingest_reports.file_line_report(spark, folder).collect()] == [40_000]
+
+
 def test_lines_find_their_file_without_moving(spark):
     folder = lake(spark, 10)
     files = landed.files_of_kind(spark, folder, landed.SERIES)

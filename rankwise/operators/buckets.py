@@ -1,9 +1,9 @@
 """Range statistics and the equal-width bucket family (normalize, assign, histogram, offsets).
 
 Every operator works per group (``by``, possibly empty). Group ranges come from one
-partially aggregated ``groupBy`` and are joined back; that table has one row per group,
-and adaptive execution broadcasts it once it has measured its size. No operator here
-gathers a group's values into one task.
+partially aggregated ``groupBy`` and are joined back; that table has one row per group
+and is sent to the values, so that a large group's values stay in many tasks. No operator
+here gathers a group's values into one task.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankwise.functions.buckets import DEFAULT_BUCKETS, bucket_of, normalized
+from rankwise.session import broadcast_if_small, pin
 
 
 def row_count(df: DataFrame) -> DataFrame:
@@ -35,7 +36,8 @@ def with_range(df: DataFrame, col: str, by: Sequence[str] = (), range_of: DataFr
     """
     stats = value_range(df if range_of is None else range_of, col, by)
     if by:
-        return df.join(stats, list(by))
+        stats, n_groups = pin(stats, "ranges")
+        return df.join(broadcast_if_small(stats, n_groups), list(by))
     return df.crossJoin(F.broadcast(stats))
 
 

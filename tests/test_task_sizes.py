@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from rankwise import session
-from rankwise.operators import matrix
+from rankwise.operators import buckets, matrix
 from rankwise.plans import ingest_reports
 from rankwise.sources import landed
 from rankwise.streaming import kept_medians, text_stream
@@ -59,6 +59,17 @@ def test_lines_find_their_file_without_moving(spark):
     assert "BroadcastHashJoin [file_id" in plan
 
 
+def test_values_meet_their_range_without_moving(spark):
+    values = spark.range(0, 20_000, 1, 4).selectExpr("cast(id div 20000 as string) as series", "cast(id as double) as value")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert most_rows(buckets.with_range(values, "value", ["series"])) == 5000
+        assert [r["n"] for r in buckets.bucket_histogram(values, "value", ["series"]).orderBy("bucket").collect()] == [2000] * 9 + [1999, 1]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_seen_lines_are_kept_off_the_heap(spark):
     folder, out = lake(spark, 100), tempfile.mkdtemp(prefix="rankwise-out-")
     run_until_caught_up(text_stream.start_series_ingest(spark, folder, folder, f"{out}/s", f"{out}/state"))

@@ -25,6 +25,8 @@ from pyspark.sql import SparkSession
 WORD_TABLE = "word_bpe_49k.json"  # the vocabulary file used when none is named
 TABLE_SIZE = 400_000              # pieces remembered per worker, about 100 MB
 LONGEST_KEPT = 48                 # longer pieces are encoded each time, so the table stays small
+# No token spans the border of a letter and a mark, so it can part two pieces. U+0130 ends in a mark of its own in lower case.
+WORD_END = r"([^\PL\x{130}])([[:punct:]])"
 
 
 def tokenizer_path(path: str | None = None) -> str:
@@ -65,6 +67,11 @@ def lower_case(piece: str) -> str:
     return lower if plain else piece
 
 
+def stays_whole(piece: str) -> bool:
+    """Whether ``piece`` reaches the merges as it is: lower-case letters only, in normal form."""
+    return piece.isalpha() and piece == piece.lower() and (piece.isascii() or is_normalized("NFC", piece))
+
+
 class ByteLetters(dict):
     """How byte-level tokenizers spell each character, by code point; asked of the library once each."""
 
@@ -81,11 +88,15 @@ class TextEncoder:
     def __init__(self, definition: str, table_size: int = TABLE_SIZE):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import WhitespaceSplit
 
         if not drops_white_space(definition):
             raise ValueError("this tokenizer keeps white space, so texts can't be encoded word by word")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # control strings inside a text are ordinary text
+        self.merges = Tokenizer(self.tokenizer.model)  # only the merges, for words that lie side by side
+        self.merges.pre_tokenizer = WhitespaceSplit()
+        [self.comma] = self.merges.encode(",", add_special_tokens=False).ids
         self.table_size = table_size
         self.stems: dict[str, bytes] = {}
         self.spans: dict[str, bytes] = {}
@@ -113,27 +124,33 @@ class TextEncoder:
         return (f if len(s) == len(p) else f + end(p) for f, s, p in zip(found, stems, pieces, strict=True))
 
     def _encode_ids(self, pieces: list[str]) -> Iterable[bytes]:
-        return self._by_stem(pieces, self.stems, self._encode_stems, lambda p: self.ends[p[-1]])
+        return self._encode_stems([p if p.isascii() else lower_case(p) for p in pieces])
 
     def _encode_spans(self, pieces: list[str]) -> Iterable[bytes]:
         end = lambda p: self.ends[p[-1]] + array("I", (len(p) - 1, len(p))).tobytes()
         return self._by_stem(pieces, self.span_stems, self._encode_span_stems, end)
 
-    def _merge(self, pieces: list[str], encode) -> Iterable:
-        """Tokens of pieces. One of lower-case letters only, in normal form, stays whole in every step
-        before the merges, so it can go to the merges at once."""
-        merge, letters = self.tokenizer.model.tokenize, self.letters
-        plain = [p.isalpha() and p == p.lower() and (p.isascii() or is_normalized("NFC", p)) for p in pieces]
-        rest = iter(encode([p for p, w in zip(pieces, plain, strict=True) if not w], add_special_tokens=False))
-        return ((merge(p if p.isascii() else p.translate(letters)), True) if whole else (next(rest), False)
-                for p, whole in zip(pieces, plain, strict=True))
+    def _merge_words(self, words: list[str], together: int = 1000) -> Iterable[bytes]:
+        """The ids of words that stay whole, spelled in byte letters. Commas part them, which no such word holds."""
+        for i in range(0, len(words), together):
+            [found] = self.merges.encode_batch_fast([" , ".join([*words[i:i + together], ""])], add_special_tokens=False)
+            ids, start = np.array(found.ids, dtype="<u4"), 0
+            data = ids.tobytes()
+            for end in (4 * np.flatnonzero(ids == self.comma)).tolist():
+                yield data[start:end]
+                start = end + 4
 
     def _encode_stems(self, pieces: list[str]) -> Iterable[bytes]:
-        for found, merged in self._merge(pieces, self.tokenizer.encode_batch_fast):
-            yield array("I", [t.id for t in found] if merged else found.ids).tobytes()
+        whole = list(map(stays_whole, pieces))
+        words = self._merge_words([p if p.isascii() else p.translate(self.letters) for p, w in zip(pieces, whole, strict=True) if w])
+        rest = iter(self.tokenizer.encode_batch_fast([p for p, w in zip(pieces, whole, strict=True) if not w], add_special_tokens=False))
+        return (next(words) if w else array("I", next(rest).ids).tobytes() for w in whole)
 
     def _encode_span_stems(self, pieces: list[str]) -> Iterable[bytes]:
-        for p, (found, merged) in zip(pieces, self._merge(pieces, self.tokenizer.encode_batch), strict=True):
+        whole, merge = list(map(stays_whole, pieces)), self.tokenizer.model.tokenize
+        rest = iter(self.tokenizer.encode_batch([p for p, w in zip(pieces, whole, strict=True) if not w], add_special_tokens=False))
+        for p, merged in zip(pieces, whole, strict=True):
+            found = merge(p if p.isascii() else p.translate(self.letters)) if merged else next(rest)
             if not merged:
                 rows = [(i, a, b) for i, (a, b) in zip(found.ids, found.offsets, strict=True)]
             elif p.isascii():
@@ -150,9 +167,11 @@ class TextEncoder:
     def encode(self, texts: Sequence[str | None]) -> list[bytes]:
         """The ids of each text as bytes; a null text has none."""
         blanks = pc.replace_substring(pc.fill_null(pa.array(texts, pa.large_string()), ""), "\n", " ")
-        split = pc.split_pattern(blanks, " ")
+        split = pc.split_pattern(pc.replace_substring_regex(blanks, WORD_END, r"\1 \2"), " ")
         pieces = split.flatten().dictionary_encode()
-        ids = pa.array(self._encode_ids(pieces.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary()).take(pieces.indices)
+        words = pc.if_else(pc.string_is_ascii(pieces.dictionary), pc.ascii_lower(pieces.dictionary), pieces.dictionary)
+        found = self._look_up(words.to_numpy(zero_copy_only=False).tolist(), self.stems, self._encode_ids)
+        ids = pa.array(found, pa.large_binary()).take(pieces.indices)
         _, ends, data = ids.buffers()  # the ids of all texts lie end to end: mark where each text begins
         begins = np.frombuffer(ends, dtype=np.int64)[split.offsets.to_numpy()]
         return pa.Array.from_buffers(pa.large_binary(), len(texts), [None, pa.py_buffer(begins), data]).to_pylist()
@@ -167,7 +186,7 @@ class TextEncoder:
         return rows[:, 0], rows[:, 1:].astype(np.int64) + shift[:, None]
 
 
-def text_groups(texts: Sequence[str | None], chars: int = 2_000_000) -> Iterable[tuple[int, int]]:
+def text_groups(texts: Sequence[str | None], chars: int = 5_000_000) -> Iterable[tuple[int, int]]:
     """Consecutive ranges of ``texts`` holding about ``chars`` characters, one text at least."""
     start = size = 0
     for i, t in enumerate(texts):

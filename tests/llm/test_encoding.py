@@ -45,6 +45,16 @@ def test_ids_and_spans_equal_the_tokenizers(definition, plain):
             assert ids.tolist() == plain(text).ids and [tuple(s) for s in spans.tolist()] == plain(text).offsets
 
 
+def test_words_are_encoded_once_whatever_follows_them(definition):
+    coder = TextEncoder(definition)
+    coder.encode(["Straw!! straw? STRAW. Öl, öl;;; straw"])
+    assert {k for k in coder.stems if k[:1].isalpha()} == {"straw", "Öl", "öl"}
+
+
+def test_marks_after_a_dotted_capital_stay_with_its_dot(definition, plain):
+    assert TextEncoder(definition).encode(["aİ, aİ!"]) == [np.array(plain("aİ, aİ!").ids, dtype="<u4").tobytes()]
+
+
 def test_blocks_round_trip():
     rng = np.random.default_rng(1)
     for n in (1, LANES - 1, LANES, 3 * LANES + 7):

@@ -103,7 +103,7 @@ def test_sparse_products_take_more_tasks_for_more_cells(spark, monkeypatch):
 
 def test_names_of_data_sets_go_to_the_lines(spark):
     sets = text_stream._everywhere(spark.createDataFrame([("a",)], "dataset string"))
-    lines = spark.range(10).selectExpr("'a' as dataset", "id as line_no")
+    lines = spark.range(10).selectExpr("cast(id as string) as dataset", "id as line_no")
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:

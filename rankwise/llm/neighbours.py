op6_nearest_neighbours: count collisions a whole block at a time

Symptom: The search spent most of its CPU in Python, about 5 ms for each query and block of vectors.
Evidence: Each widening gathered 96 slices of row numbers and counted them one by one, and every colliding vector was then scored and sorted in full.
Fix: Keep each vector's rank on every line and compare whole arrays of ranks with the windows. Start at the width the query before needed, and score exactly only those that a single-precision product leaves among the best.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 212 -> 150 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 13 -> 5 s, peak JVM execution memory of a task 70 -> 70 MB; at 6 GB of input CPU 11164 -> 2048 s, shuffle 2.49 -> 2.49 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 496 -> 90 s, peak JVM execution memory of a task 310 -> 310 MB; with hot keys, at 0.6 GB of input CPU 202 -> 181 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 70 -> 70 MB.

@@ -3,8 +3,8 @@
 Every vector is projected on ``PROJECTIONS`` random lines, one sorted array each. Around a query's own
 place on each line a window is opened; vectors inside collide with it. Those that collide on a share
 ``COLLISIONS`` of the lines are compared exactly. If too few do, all windows are widened (virtual
-rehashing), and only the vectors that they newly reach are counted, at last all of them, so each query gets
-all it can.
+rehashing), at last to all vectors, so each query gets all it can. Wider windows hold the narrower ones, so
+the search for the right width starts at the one that the query before needed.
 
 Nearness is the inner product. Vectors are scaled by the largest norm and lifted by one dimension to
 equal length, which makes the largest inner product the smallest distance. The table is searched in
@@ -31,6 +31,7 @@ WIDEN = 1.25
 VERIFIED = 0.2    # share of a block to compare exactly before a query stops widening
 VECTOR_BLOCK = 10_000
 QUERY_BLOCK = 20_000
+ROUNDING = 1e-6   # for each dimension, more than single precision can shift a product of two unit vectors against another
 HALVES = WIDTH * WIDEN ** np.arange(12)  # the windows; the last one spans all vectors
 
 
@@ -39,27 +40,39 @@ def search_block(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, quer
     n, width = vectors.shape
     lines = np.random.default_rng(width).standard_normal((width + 1, PROJECTIONS))
     lifted = np.sqrt(np.maximum(0, 1 - (vectors ** 2).sum(axis=1) / largest ** 2))
-    places = (vectors / largest) @ lines[:-1] + lifted[:, None] * lines[-1]
-    order = np.argsort(places, axis=0, kind="stable").astype(np.int32)
-    places = np.take_along_axis(places, order, axis=0)
-    order, places = np.ascontiguousarray(order.T), np.ascontiguousarray(places.T)
-    centres = (queries / np.linalg.norm(queries, axis=1)[:, None]) @ lines[:-1]
+    scaled = vectors / largest
+    places = (scaled @ lines[:-1] + lifted[:, None] * lines[-1]).T
+    order = np.argsort(places, axis=1, kind="stable")
+    places = np.take_along_axis(places, order, axis=1)
+    ranks = np.empty(order.shape, np.min_scalar_type(n))  # of each vector on each line; small numbers compare faster
+    np.put_along_axis(ranks, order, np.arange(n, dtype=ranks.dtype)[None], axis=1)
+    directions = queries / np.linalg.norm(queries, axis=1)[:, None]
+    centres = directions @ lines[:-1]
+    scaled, directions = scaled.astype(np.float32), directions.astype(np.float32)
     enough = min(n, 20 * k + int(VERIFIED * n))
-    low, high = (np.stack([[np.searchsorted(p, c + sign * half, side=side).astype(np.int32) for half in HALVES] for p, c in zip(places, centres.T, strict=True)], axis=-1)
+    low, high = (np.stack([np.searchsorted(p, c + sign * HALVES[:, None], side=side).astype(ranks.dtype) for p, c in zip(places, centres.T, strict=True)], axis=-1)
                  for sign, side in ((-1, "left"), (1, "right")))  # (window, query, line)
     low[-1], high[-1] = 0, n
-    found = []
+
+    def colliding(q: int, window: int) -> np.ndarray:
+        inside = (ranks >= low[window, q][:, None]) & (ranks < high[window, q][:, None])
+        hits = inside.view(np.uint8).sum(axis=0, dtype=np.min_scalar_type(PROJECTIONS))
+        return np.flatnonzero(hits >= COLLISIONS * PROJECTIONS)
+
+    found, window = [], 0
     for q in range(len(queries)):
-        hits = np.zeros(n, dtype=np.int64)
-        before, after = low[0, q], low[0, q]
-        for a, b in zip(low[:, q], high[:, q], strict=True):
-            reached = [o[i:j] for o, *ends in zip(order, a.tolist(), before.tolist(), after.tolist(), b.tolist(), strict=True) for i, j in (ends[:2], ends[2:])]
-            hits += np.bincount(np.concatenate(reached), minlength=n)
-            before, after = a, b
-            near = np.flatnonzero(hits >= COLLISIONS * PROJECTIONS)
-            if len(near) >= enough:
-                break
+        near = colliding(q, window)
+        if len(near) < enough:
+            while len(near) < enough:
+                window += 1
+                near = colliding(q, window)
+        else:
+            while window and len(fewer := colliding(q, window - 1)) >= enough:
+                window, near = window - 1, fewer
         near = near[ids[near] != query_ids[q]]
+        if len(near) > k:
+            rough = scaled.take(near, axis=0) @ directions[q]
+            near = near[~(rough < np.partition(rough, -k)[-k] - ROUNDING * width)]  # the k best are among them
         scores = (vectors[near] * queries[q]).sum(axis=1)
         best = np.lexsort((ids[near], -scores))[:k]
         found.append(np.stack([ids[near][best], scores[best].view(np.int64)]))

@@ -137,3 +137,23 @@ def test_neighbours_against_brute_force(spark, n):
         assert all(abs(r["score"] - x[r["vec_id"]] @ x[q]) < 1e-9 for r in own)
         hits, total = hits + len({r["vec_id"] for r in own} & set(best.tolist())), total + len(best)
     assert hits >= 0.9 * total
+
+
+@pytest.mark.parametrize("n", [5, 700])
+def test_compared_vectors_are_those_that_collide_often_enough(n):
+    rng = np.random.default_rng(n)
+    x = rng.standard_normal((n, 6)) * rng.uniform(0.1, 3, (n, 1))
+    x[n // 2:n // 2 + n // 5] = x[0]  # equal scores rank by id
+    ids, k, largest = rng.permutation(n), 8, float(np.linalg.norm(x, axis=1).max())
+    found = neighbours.search_block(x, ids, x[:20], ids[:20], k, largest)
+    lines = np.random.default_rng(6).standard_normal((7, neighbours.PROJECTIONS))
+    lifted = np.sqrt(np.maximum(0, 1 - (x ** 2).sum(axis=1) / largest ** 2))
+    places = (x / largest) @ lines[:-1] + lifted[:, None] * lines[-1]
+    for i, q in zip(ids[:20], x[:20], strict=True):
+        away = np.abs(places - q / np.linalg.norm(q) @ lines[:-1])
+        for half in [*neighbours.HALVES[:-1], np.inf]:
+            near = np.flatnonzero((away <= half).mean(axis=1) >= neighbours.COLLISIONS)
+            if len(near) >= min(n, 20 * k + int(neighbours.VERIFIED * n)):
+                break
+        best = sorted((-float((x[v] * q).sum()), int(ids[v])) for v in near if ids[v] != i)[:k]
+        assert found[found["query_id"] == i]["vec_id"].tolist() == [v for _, v in best]

@@ -21,8 +21,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rankwise.session import scratch_path
 
-PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-ROCKS = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Keeping a total of the stored rows would look up every key a second time before it is written.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def table_stream(spark: SparkSession, landing: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -78,18 +81,20 @@ def latest_version(spark: SparkSession, root: str, schema: str, before: int | No
 
 @contextmanager
 def rocksdb_state(spark: SparkSession):
-    """Queries started inside keep their state in RocksDB; the session's own setting is put back.
+    """Queries started inside keep their state in RocksDB; the session's own settings are put back.
 
     The default store keeps every key that a stream has seen on the executors' heap, which long streams outgrow."""
-    before = spark.conf.get(PROVIDER, None)
-    spark.conf.set(PROVIDER, ROCKS)
+    before = {name: spark.conf.get(name, None) for name in STATE_SETTINGS}
+    for name, value in STATE_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        if before is None:
-            spark.conf.unset(PROVIDER)
-        else:
-            spark.conf.set(PROVIDER, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def run_until_caught_up(query: StreamingQuery) -> None:

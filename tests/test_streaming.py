@@ -145,3 +145,18 @@ def test_an_empty_version_replaces_an_older_one(spark, tmp_path):
     common.write_version(spark.range(0), f"{tmp_path}/result", 2)
     assert common.latest_version(spark, f"{tmp_path}/result", "id BIGINT").count() == 0
     assert common.latest_version(spark, f"{tmp_path}/result", "id BIGINT", before=2).count() == 3
+
+
+def test_a_reading_is_looked_up_once(spark, sf0001, tmp_path):
+    query = RS.start_median_by_series(spark, sf0001, f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+    run_until_caught_up(query)
+    readings = pq.read_table(os.path.join(sf0001, "readings.parquet")).num_rows
+    lookups = [o["customMetrics"]["rocksdbGetCount"] for p in query.recentProgress for o in p["stateOperators"] if o["operatorName"] == "dedupe"]
+    assert 0 < sum(lookups) <= readings
+
+
+def test_state_settings_are_put_back(spark):
+    before = {name: spark.conf.get(name, None) for name in common.STATE_SETTINGS}
+    with common.rocksdb_state(spark):
+        assert {name: spark.conf.get(name) for name in common.STATE_SETTINGS} == common.STATE_SETTINGS
+    assert {name: spark.conf.get(name, None) for name in common.STATE_SETTINGS} == before

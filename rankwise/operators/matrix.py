aata_wide_text: sort the lines, not their products

Symptom: The job parsed its input three times, though its method needs two passes.
Evidence: The product was sorted into line order at the end. Spark computes whatever it sorts once to find the ranges and once more to move the rows, so every line was parsed and multiplied twice.
Fix: Sort the text lines first and multiply them where they then stand. Finding the ranges now only reads lines.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 510 -> 340 s, shuffle 0.90 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 4.45 -> 4.45 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 2178 -> 1496 s, shuffle 5.01 -> 2.60 GB, spill 0.00 -> 0.00 GB, read 26.66 -> 26.67 GB, longest task 28 -> 16 s, peak JVM execution memory of a task 67 -> 135 MB; with hot keys, at 1 GB of input CPU 522 -> 392 s, shuffle 0.90 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 4.45 -> 4.45 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -325,26 +325,31 @@ def _rows_by_gram(by: Sequence[str], id_col: str, vec: str, power: int):
 
 
 def aata(rows: DataFrame, by: Sequence[str] = ("matrix",), id_col: str = "row_id",
-         vec: str = "vec", power: int = 1) -> DataFrame:
+         vec: str = "vec", power: int = 1, unsorted: DataFrame | None = None) -> DataFrame:
     """A·(AᵀA)ᵏ per valid matrix, one output row per input row (``power`` = k >= 1).
 
     A is read twice, once for AᵀA and once for the products, however many matrices there are. If all AᵀA fit
     into one broadcast, the rows stay where they are; otherwise bounded parts of each matrix's rows move to
     meet their AᵀA.
+
+    If ``rows`` are sorted by ``id_col``, ``unsorted`` may give the same rows before the sort. AᵀA is then made
+    from those, and the result is sorted by ``id_col`` too.
     """
     if power < 1:
         raise ValueError("power must be at least 1")
     by = list(by)
-    grams = materialize(gram_rows(rows, by, vec), "gram")
+    any_order = rows if unsorted is None else unsorted
+    grams = materialize(gram_rows(any_order, by, vec), "gram")
     if (grams.agg(F.sum(F.size("row"))).first()[0] or 0) <= BROADCAST_CELLS:
         factors = {kv: np.linalg.matrix_power(m, power) for kv, m in collect_small(grams, by, "AᵀA", square=True).items()}
         return multiply_rows(rows, factors, by, id_col, vec)
     cells = F.sum(F.size(vec).cast("long"))
-    parts = materialize(rows.groupBy(*by).agg(F.ceil(cells / PART_CELLS).cast("int").alias("_parts")), "matrix-parts")
-    own = rows.join(parts, by).withColumn("_part", F.pmod(F.xxhash64(id_col), F.col("_parts")).cast("int")).drop("_parts")
+    parts = materialize(any_order.groupBy(*by).agg(F.ceil(cells / PART_CELLS).cast("int").alias("_parts")), "matrix-parts")
+    own = any_order.join(parts, by).withColumn("_part", F.pmod(F.xxhash64(id_col), F.col("_parts")).cast("int")).drop("_parts")
     copies = grams.join(parts, by).withColumn("_part", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1))).drop("_parts")
     schema = T.StructType([*_key_fields(rows, by), rows.schema[id_col], T.StructField(vec, T.ArrayType(T.DoubleType()))])
-    return own.groupBy(*by, "_part").cogroup(copies.groupBy(*by, "_part")).applyInArrow(_rows_by_gram(by, id_col, vec, power), schema)
+    result = own.groupBy(*by, "_part").cogroup(copies.groupBy(*by, "_part")).applyInArrow(_rows_by_gram(by, id_col, vec, power), schema)
+    return result if unsorted is None else result.orderBy(id_col)
 
 
 def _triangles(by: Sequence[str], vec: str):

@@ -76,9 +76,12 @@ def aata_wide_text(spark: SparkSession, folder: str, out_dir: str | None = None)
     still a text file, see ``aata_text``.
     """
     lines = read_table(spark, folder, "wide_lines").filter(~is_blank(F.col("text")))
-    rows = with_line_vectors(lines, "text", "vec", strict=True).select(F.lit(0).alias("matrix"), "line_id", "vec")
+    rows, in_order = (
+        with_line_vectors(some, "text", "vec", strict=True).select(F.lit(0).alias("matrix"), "line_id", "vec")
+        for some in (lines, lines.orderBy("line_id"))
+    )
     out = out_dir or scratch_path(spark, "wide-product")
-    write_matrix(M.aata(rows, ["matrix"], id_col="line_id"), out, id_col="line_id")
+    write_matrix(M.aata(in_order, ["matrix"], id_col="line_id", unsorted=rows), out, id_col="line_id", is_sorted=True)
     return read_matrix(spark, out, validate=False)
 
 

@@ -129,13 +129,14 @@ def write_values(df: DataFrame, col: str, path: str, mode: str = "errorifexists"
 
 
 def write_matrix(rows: DataFrame, path: str, id_col: str = "row_id", vec: str = "vec",
-                 mode: str = "errorifexists") -> None:
+                 mode: str = "errorifexists", is_sorted: bool = False) -> None:
     """Writes a matrix in the input format, one row per line in ``id_col`` order.
 
     The range-partitioned sort makes part file order equal row order, so reading the
-    folder back in path order restores the rows.
+    folder back in path order restores the rows. To find the ranges, Spark computes all rows
+    once more. Where rows are costly, sort what they are made from and pass ``is_sorted``.
     """
-    rows.orderBy(id_col).select(vector_text(F.col(vec)).alias("value")).write.mode(mode).text(path)
+    (rows if is_sorted else rows.orderBy(id_col)).select(vector_text(F.col(vec)).alias("value")).write.mode(mode).text(path)
 
 
 def matrix_lines(rows: DataFrame, by: Sequence[str] = ("matrix",), id_col: str = "row_id",

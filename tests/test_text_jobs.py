@@ -8,7 +8,9 @@ import tempfile
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from rankwise.operators import matrix
 from rankwise.operators.matrix import ridge_weights
 from rankwise.plans.text_matrices import aata_wide_text, run_matrix_ingest
 from rankwise.plans.text_series import median_text, run_series_ingest
@@ -53,6 +55,27 @@ def test_product_of_loaded_lines(spark):
     assert aata_wide_text(spark, wide_lines(spark, [(1, "")])).collect() == []
 
 
+def test_lines_are_sorted_before_they_are_multiplied(spark, monkeypatch):
+    written, write = [], DataFrameWriter.text
+    monkeypatch.setattr(DataFrameWriter, "text", lambda self, path, **options: (written.append(self._df), write(self, path, **options)))
+    aata_wide_text(spark, wide_lines(spark, [(2, "3 4"), (1, "1 2")]))
+    plan = written[0]._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 <= plan.find("MapInArrow") < plan.find("Sort")  # Spark computes what it sorts twice
+
+
+@pytest.mark.parametrize("broadcast_cells", [100, 0])
+def test_products_stand_in_line_order(spark, monkeypatch, broadcast_cells):
+    monkeypatch.setattr(matrix, "BROADCAST_CELLS", broadcast_cells)
+    monkeypatch.setattr(matrix, "PART_CELLS", 200)
+    rng = np.random.default_rng(4)
+    a, ids = rng.integers(-9, 9, (400, 3)), rng.permutation(5000)[:400]
+    folder = wide_lines(spark, [(int(i), " ".join(map(str, row))) for i, row in zip(ids, a.tolist(), strict=True)])
+    got = sorted(aata_wide_text(spark, folder, f"{folder}/out").collect())
+    a = a[np.argsort(ids)]
+    assert [r["row_id"] for r in got] == list(range(400))
+    assert np.array_equal([r["vec"] for r in got], a @ a.T @ a)
+
+
 @pytest.mark.parametrize("bad", ["5", "1 2 3", "1 x", "1 NaN"])
 def test_product_refuses_uneven_or_invalid_lines(spark, bad):
     folder = wide_lines(spark, [(1, "1 2"), (2, bad), (3, "4 5")])

aata_wide_text: tell blank lines by their start

Symptom: Passes over wide lines cost clearly more than parsing their numbers.
Evidence: Every pass asks whether a line is blank, and the parser asks again. Each time Spark trimmed both ends and counted the characters, which walks over the whole line. That took about 1 of 7 CPU seconds for 4,000 lines of 1,000 long numbers.
Fix: Trim the left end only, which stops at the first character that is not white space. All readers of text lines share this.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 510 -> 340 s, shuffle 0.90 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 4.45 -> 4.45 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 2178 -> 1496 s, shuffle 5.01 -> 2.60 GB, spill 0.00 -> 0.00 GB, read 26.66 -> 26.67 GB, longest task 28 -> 16 s, peak JVM execution memory of a task 67 -> 135 MB; with hot keys, at 1 GB of input CPU 522 -> 392 s, shuffle 0.90 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 4.45 -> 4.45 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -34,8 +34,11 @@ def trimmed(text: Column) -> Column:
 
 
 def is_blank(text: Column) -> Column:
-    """True when nothing but spaces, tabs and CRs is on the line."""
-    return F.length(trimmed(text)) == 0
+    """True when nothing but spaces, tabs and CRs is on the line.
+
+    Trimming the left end stops at the first other character; the right end would cost a walk over the whole line.
+    """
+    return F.ltrim(text, F.lit(TRIM_CHARS)) == ""
 
 
 def is_literal(token: Column) -> Column:
@@ -100,7 +103,7 @@ def with_line_vectors(df: DataFrame, text: str = "text", out: str = "vec", stric
     staged = (
         df.withColumn("_tok", split_tokens(t))
         .withColumn("_raw", F.col("_tok").try_cast("array<double>"))
-        .withColumn("_alpha", t.rlike(LITERAL_ALPHABET) & (F.length(trimmed(t)) > 0))
+        .withColumn("_alpha", t.rlike(LITERAL_ALPHABET) & ~is_blank(t))
     )
     ok = F.col("_alpha") & F.arrays_overlap(
         F.col("_raw"), F.array(F.lit(float("inf")), F.lit(float("-inf")))
@@ -119,4 +122,4 @@ def line_is_vector(text: Column) -> Column:
     the verdict is needed; the cast is referenced once)."""
     raw = split_tokens(text).try_cast("array<double>")
     clean = F.arrays_overlap(raw, F.array(F.lit(float("inf")), F.lit(float("-inf")))).eqNullSafe(F.lit(False))
-    return text.rlike(LITERAL_ALPHABET) & (F.length(trimmed(text)) > 0) & clean
+    return text.rlike(LITERAL_ALPHABET) & ~is_blank(text) & clean

@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from rankwise.functions.numbers import invalid_reason, parse_number
+from rankwise.functions.numbers import invalid_reason, is_blank, parse_number, with_line_vectors
 from rankwise.sources.text import read_matrix, read_values, write_matrix, write_values
 
 
@@ -76,3 +76,11 @@ def test_line_validation_reasons(spark):
     assert got["1e400"] == (None, "non_finite") and got["-1e400"] == (None, "non_finite")
     for bad in ["abc", "1,5", "NaN", "inf", "5d", "0x1A", "−5", "1 ", "12.3.4", "1 2"]:
         assert got[bad] == (None, "malformed")
+
+
+def test_blank_lines_hold_only_spaces_tabs_and_returns(spark):
+    blank = {"": True, " \t\r ": True, "\r": True, " 1": False, "1 ": False, "\n": False, "\u00a0": False, "\v": False, "  \t é \r": False, None: None}
+    rows = spark.createDataFrame([(text,) for text in blank], "text string")
+    assert {r["text"]: r["blank"] for r in rows.select("text", is_blank(F.col("text")).alias("blank")).collect()} == blank
+    vectors = {r["text"]: r["vec"] for r in with_line_vectors(rows, "text", "vec").collect()}
+    assert vectors == dict.fromkeys(blank) | {" 1": [1.0], "1 ": [1.0]}
